@@ -98,3 +98,8 @@ def checkpoint_root(spark: SparkSession) -> str:
             "write their intermediate tables there"
         )
     return root.rstrip("/")
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file at ``path``, replacing one of the same name."""
+    _fs(spark, path).create(_path(spark, path), True).close()
