@@ -14,6 +14,7 @@ from graphpeel.functions.columns import (
     is_valid_id,
     low_end,
     parse_id,
+    utc_date,
     utc_stamp,
 )
 
@@ -31,5 +32,6 @@ __all__ = [
     "is_valid_id",
     "low_end",
     "parse_id",
+    "utc_date",
     "utc_stamp",
 ]

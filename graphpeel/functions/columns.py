@@ -77,6 +77,11 @@ def utc_stamp(ts: Column, session_time_zone: str) -> Column:
     return F.date_format(F.to_utc_timestamp(ts, session_time_zone), STAMP_FORMAT)
 
 
+def utc_date(ts: Column, session_time_zone: str) -> Column:
+    """The UTC calendar date of an instant, whatever the session time zone."""
+    return F.to_date(F.to_utc_timestamp(ts, session_time_zone))
+
+
 def check_k(k) -> int:
     """Return ``k`` when it is an integer of at least 1, else raise ``ValueError``."""
     if isinstance(k, bool) or not isinstance(k, int):
