@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from graphpeel.operators.steps import StepStore
+from graphpeel.operators.steps import StepStore, observed
 
 
 def _large_star(edges: DataFrame, by: Sequence[str], obs: Observation) -> DataFrame:
@@ -54,6 +54,18 @@ def _large_star(edges: DataFrame, by: Sequence[str], obs: Observation) -> DataFr
     )
 
 
+def _unsettled(edges: DataFrame, by: Sequence[str]) -> int:
+    """Vertices not yet a star centre or leaf, counted directly."""
+    arcs = edges.select(*by, F.col("hi").alias("a"), F.col("lo").alias("b")).unionByName(
+        edges.select(*by, F.col("lo").alias("a"), F.col("hi").alias("b"))
+    )
+    low = F.col("b") < F.col("a")
+    per = arcs.groupBy(*by, "a").agg(
+        F.count(F.when(low, 1)).alias("n_lo"), F.count(F.when(~low, 1)).alias("n_hi")
+    )
+    return per.where((F.col("n_lo") >= 1) & ((F.col("n_hi") >= 1) | (F.col("n_lo") >= 2))).count()
+
+
 def _small_star(edges: DataFrame, by: Sequence[str]) -> DataFrame:
     """Join a vertex and all its smaller neighbours to the smallest of them."""
     best = edges.groupBy(*by, "hi").agg(F.min("lo").alias("m"))
@@ -96,7 +108,7 @@ def connected_components(
         obs = Observation()
         name = f"stars-{step:05d}"
         store.write(_large_star(cur, by, obs), name)
-        unsettled = obs.get["unsettled"]
+        unsettled = observed(obs, lambda: {"unsettled": _unsettled(cur, by)})["unsettled"]
         prev = state["edges"]
         if unsettled:
             step += 1

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from graphpeel.functions import check_k, edge_ends
 from graphpeel.operators.graph import k_column
-from graphpeel.operators.steps import StepStore
+from graphpeel.operators.steps import StepStore, observed
 
 # Largest dead set, in vertex rows, that a pass broadcasts to every task.
 # At 16-24 bytes per key this stays far below an executor's broadcast budget.
@@ -109,11 +109,12 @@ def k_core(
     state = store.load_state()
     if state is None:
         obs = Observation()
-        store.write(
+        first = store.write(
             edges.select(*by, *carry, "src", "dst").observe(obs, F.count(F.lit(1)).alias("n")),
             "edges-00000",
         )
-        state = {"base": "edges-00000", "base_rows": obs.get["n"], "dead": [], "dead_rows": 0,
+        rows = observed(obs, lambda: {"n": first.count()})["n"]
+        state = {"base": "edges-00000", "base_rows": rows, "dead": [], "dead_rows": 0,
                  "passes": [], "done": False}
         store.save_state(state)
 
@@ -126,10 +127,11 @@ def k_core(
             # Compaction: write the live edges as the new base table.
             obs = Observation()
             name = f"edges-{i:05d}"
-            store.write(_live(store.read(state["base"]), dead, by, small).observe(
+            compacted = store.write(_live(store.read(state["base"]), dead, by, small).observe(
                 obs, F.count(F.lit(1)).alias("n")), name)
+            rows = observed(obs, lambda: {"n": compacted.count()})["n"]
             old = [state["base"], *state["dead"]]
-            state.update(base=name, base_rows=obs.get["n"], dead=[], dead_rows=0)
+            state.update(base=name, base_rows=rows, dead=[], dead_rows=0)
             store.save_state(state)
             for t in old:
                 store.release(t)
@@ -137,21 +139,23 @@ def k_core(
             small = True
 
         live_obs, deg_obs = Observation(), Observation()
-        live = _live(store.read(state["base"]), dead, by, small).observe(
-            live_obs, F.count(F.lit(1)).alias("alive_edges"))
+        live = _live(store.read(state["base"]), dead, by, small)
         deg = (
-            live.select(*by, kcol.alias("_k"), edge_ends().alias("id"))
+            live.observe(live_obs, F.count(F.lit(1)).alias("alive_edges"))
+            .select(*by, kcol.alias("_k"), edge_ends().alias("id"))
             .groupBy(*by, "_k", "id")
             .agg(F.count(F.lit(1)).alias("degree"))
-            .observe(
-                deg_obs,
-                F.count(F.when(F.col("degree") >= F.col("_k"), 1)).alias("survivors"),
-                F.count(F.when(F.col("degree") < F.col("_k"), 1)).alias("low"),
-            )
         )
+        deg_metrics = [
+            F.count(F.when(F.col("degree") >= F.col("_k"), 1)).alias("survivors"),
+            F.count(F.when(F.col("degree") < F.col("_k"), 1)).alias("low"),
+        ]
         name = f"dead-{i:05d}"
-        store.write(deg.where(F.col("degree") < F.col("_k")).select(*by, "id"), name)
-        metrics = {**live_obs.get, **deg_obs.get}
+        store.write(deg.observe(deg_obs, *deg_metrics).where(F.col("degree") < F.col("_k")).select(*by, "id"), name)
+        metrics = {
+            **observed(live_obs, lambda: {"alive_edges": live.count()}),
+            **observed(deg_obs, lambda: deg.agg(*deg_metrics).first().asDict()),
+        }
         state["passes"].append(metrics)
         if metrics["low"] == 0:
             store.release(name)
@@ -246,16 +250,15 @@ def core_numbers(edges: DataFrame, state_dir: str | None = None) -> DataFrame:
             .agg(F.max(F.least(F.col("v"), F.col("reach"))).alias("h"))
         )
         obs = Observation()
-        new = (
-            est.join(h.withColumnRenamed("a", "id"), "id", "left")
-            .select("id", F.least(F.col("est"), F.coalesce(F.col("h"), F.lit(0))).alias("new"), "est")
-            .observe(obs, F.count(F.when(F.col("new") != F.col("est"), 1)).alias("changed"))
-            .select("id", F.col("new").alias("est"))
+        changed = F.count(F.when(F.col("new") != F.col("est"), 1)).alias("changed")
+        update = est.join(h.withColumnRenamed("a", "id"), "id", "left").select(
+            "id", F.least(F.col("est"), F.coalesce(F.col("h"), F.lit(0))).alias("new"), "est"
         )
         name = f"est-{r:05d}"
-        store.write(new, name)
+        store.write(update.observe(obs, changed).select("id", F.col("new").alias("est")), name)
+        metrics = observed(obs, lambda: update.agg(changed).first().asDict())
         prev = state["est"]
-        state.update(est=name, round=r, done=obs.get["changed"] == 0)
+        state.update(est=name, round=r, done=metrics["changed"] == 0)
         store.save_state(state)
         if prev != "est-00000" or not store.resumable:
             store.release(prev)

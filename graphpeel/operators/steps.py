@@ -10,8 +10,9 @@ last finished step when the caller names a state folder.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from graphpeel.sources import fs
 
@@ -69,3 +70,16 @@ class StepStore:
     def save_state(self, state: dict) -> None:
         if self.resumable:
             fs.write_json(self.spark, self.path("_state.json"), state)
+
+
+def observed(obs: Observation, fallback: Callable[[], dict]) -> dict:
+    """Metrics an ``observe`` collected during a job, or ``fallback()`` if none came.
+
+    Adaptive execution replaces a subtree whose input turns out empty at run
+    time with an empty relation, and the metrics node goes with it; the
+    fallback then counts directly.
+    """
+    try:
+        return dict(obs.get)
+    except Exception:
+        return fallback()
