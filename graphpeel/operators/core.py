@@ -7,16 +7,19 @@ vertex is removed.
 
 Peeling loop, designed for edge tables far larger than memory:
 
-* The edge table is written once.  A pass does not rewrite it: the vertices
-  removed so far (the *dead set*) are kept as small per-pass tables, and a
-  pass reads ``edges anti-join dead`` to get the live edges.  While the dead
-  set is below a counted row bound it is broadcast, so the pass is a scan,
-  a map-side partial count of edge ends and one vertex-sized shuffle.
-* When the dead set outgrows the bound, or the live edges have fallen to
-  half of the stored table, the live edges are written as the new base
-  (compaction) and the dead set starts again empty.
-* Each pass is one Spark job; the counts that drive the loop come back
-  through ``observe`` on that same job.
+* The edges are written once, as arcs in both directions, hash-bucketed by
+  their first end (``bucket=<n>`` folders).  Degrees are counted once.
+* A pass only touches the neighbourhood of the vertices removed in the
+  previous pass: it reads the arc buckets holding those vertices (partition
+  pruning), counts how many edge ends each neighbour loses, and writes the
+  neighbours' new degrees to a small per-pass state table.  Vertices whose
+  degree did not change cannot be removed, so nothing else is read.  After
+  the first passes the frontier is small, and a pass costs far less than a
+  scan of the edges.
+* The removal rule is applied to all vertices of a pass at once, so the
+  passes, and the trace of what each removes, are those of plain peeling.
+* Each pass is one Spark job; the counts that drive the loop, and the
+  buckets the next pass must read, come back through ``observe``.
 * The loop state is saved after every pass, so a job given a state folder
   resumes from the last finished pass.
 """
@@ -26,16 +29,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from graphpeel.functions import check_k, edge_ends
 from graphpeel.operators.graph import k_column
 from graphpeel.operators.steps import StepStore, observed
 
-# Largest dead set, in vertex rows, that a pass broadcasts to every task.
-# At 16-24 bytes per key this stays far below an executor's broadcast budget.
-BROADCAST_ROWS = 2_000_000
 
 
 @dataclass
@@ -73,14 +74,8 @@ class PeelResult:
         return rows
 
 
-def _live(base: DataFrame, dead: DataFrame | None, by: Sequence[str], small: bool) -> DataFrame:
-    if dead is None:
-        return base
-    if small:
-        dead = F.broadcast(dead)
-    return base.join(dead.withColumnRenamed("id", "src"), [*by, "src"], "left_anti").join(
-        dead.withColumnRenamed("id", "dst"), [*by, "dst"], "left_anti"
-    )
+def _bucket(by: Sequence[str], col: str, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*[F.col(c) for c in by], F.col(col)), F.lit(buckets)).cast("int")
 
 
 def k_core(
@@ -88,7 +83,7 @@ def k_core(
     k: int | str,
     by: Sequence[str] = (),
     state_dir: str | None = None,
-    broadcast_rows: int = BROADCAST_ROWS,
+    buckets: int | None = None,
 ) -> PeelResult:
     """Peel a simple undirected graph to its k-core and return the core's edges.
 
@@ -97,86 +92,123 @@ def k_core(
     gives two edge ends.  ``k`` is an integer of at least 1, or the name of a
     column of ``edges`` holding each graph's own ``k``.  Since ``k >= 1``,
     the core's vertices are exactly the ends of its edges.  There is no cap on
-    the number of passes.
+    the number of passes.  The returned edges keep the input's columns.
+
+    ``buckets`` is the number of hash buckets of the arc table (default: the
+    session's shuffle partitions, which are sized for the data).  A pass reads
+    the buckets of the vertices the previous pass removed, so more buckets
+    make late passes read less.
     """
     spark = edges.sparkSession
+    if buckets is None:
+        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     if not isinstance(k, str):
         check_k(k)
     kcol = k_column(k)
     carry = [k] if isinstance(k, str) else []
     store = StepStore(spark, "k-core", state_dir)
+    keys = [*by, "id"]
 
     state = store.load_state()
     if state is None:
-        obs = Observation()
-        first = store.write(
-            edges.select(*by, *carry, "src", "dst").observe(obs, F.count(F.lit(1)).alias("n")),
-            "edges-00000",
-        )
-        rows = observed(obs, lambda: {"n": first.count()})["n"]
-        state = {"base": "edges-00000", "base_rows": rows, "dead": [], "dead_rows": 0,
-                 "passes": [], "done": False}
+        e = edges.select(*by, *carry, "src", "dst")
+        arcs = e.select(*by, *carry, F.col("src").alias("a"), F.col("dst").alias("b"), F.lit(True).alias("fwd"))
+        arcs = arcs.unionByName(
+            e.select(*by, *carry, F.col("dst").alias("a"), F.col("src").alias("b"), F.lit(False).alias("fwd"))
+        ).withColumn("bucket", _bucket(by, "a", buckets))
+        store.write(arcs.repartition(buckets, "bucket"), "arcs", partition_by=["bucket"])
+        state = {"passes": [], "frontier": [], "done": False}
         store.save_state(state)
 
+    arcs = store.read("arcs")
+    cur_schema = T.StructType(
+        [*[arcs.schema[c] for c in by],
+         T.StructField("_k", T.IntegerType()),
+         T.StructField("id", arcs.schema["a"].dataType),
+         T.StructField("degree", T.LongType()),
+         T.StructField("removed", T.BooleanType()),
+         T.StructField("pass", T.IntegerType())]
+    )
+
     while not state["done"]:
-        i = len(state["passes"]) + 1
-        last_alive = state["passes"][-1]["alive_edges"] if state["passes"] else state["base_rows"]
-        dead = store.read(*state["dead"]) if state["dead"] else None
-        small = state["dead_rows"] <= broadcast_rows
-        if dead is not None and (not small or 2 * last_alive < state["base_rows"]):
-            # Compaction: write the live edges as the new base table.
-            obs = Observation()
-            name = f"edges-{i:05d}"
-            compacted = store.write(_live(store.read(state["base"]), dead, by, small).observe(
-                obs, F.count(F.lit(1)).alias("n")), name)
-            rows = observed(obs, lambda: {"n": compacted.count()})["n"]
-            old = [state["base"], *state["dead"]]
-            state.update(base=name, base_rows=rows, dead=[], dead_rows=0)
-            store.save_state(state)
-            for t in old:
-                store.release(t)
-            dead = None
-            small = True
-
-        live_obs, deg_obs = Observation(), Observation()
-        live = _live(store.read(state["base"]), dead, by, small)
-        deg = (
-            live.observe(live_obs, F.count(F.lit(1)).alias("alive_edges"))
-            .select(*by, kcol.alias("_k"), edge_ends().alias("id"))
-            .groupBy(*by, "_k", "id")
-            .agg(F.count(F.lit(1)).alias("degree"))
-        )
-        deg_metrics = [
-            F.count(F.when(F.col("degree") >= F.col("_k"), 1)).alias("survivors"),
-            F.count(F.when(F.col("degree") < F.col("_k"), 1)).alias("low"),
-        ]
-        name = f"dead-{i:05d}"
-        store.write(deg.observe(deg_obs, *deg_metrics).where(F.col("degree") < F.col("_k")).select(*by, "id"), name)
-        metrics = {
-            **observed(live_obs, lambda: {"alive_edges": live.count()}),
-            **observed(deg_obs, lambda: deg.agg(*deg_metrics).first().asDict()),
-        }
-        state["passes"].append(metrics)
-        if metrics["low"] == 0:
-            store.release(name)
-            state["done"] = True
+        p = len(state["passes"]) + 1
+        obs = Observation()
+        if p == 1:
+            deg = (
+                arcs.groupBy(*by, kcol.cast("int").alias("_k"), F.col("a").alias("id"))
+                .agg(F.count(F.lit(1)).alias("degree"))
+                .withColumn("removed", F.col("degree") < F.col("_k"))
+            )
+            removed = F.col("removed")
+            metrics = [
+                F.count(F.when(~removed, 1)).alias("survivors"),
+                F.count(F.when(removed, 1)).alias("low"),
+                F.coalesce(F.sum("degree"), F.lit(0)).alias("ends"),
+                F.collect_set(F.when(removed, _bucket(by, "id", buckets))).alias("frontier"),
+            ]
+            measured = deg
+            rows = deg.observe(obs, *metrics).select(*keys, "_k", "degree", "removed")
         else:
-            state["dead"].append(name)
-            state["dead_rows"] += metrics["low"]
+            cur = store.read_all("cur", cur_schema)
+            prev = cur.where((F.col("pass") == p - 1) & F.col("removed")).select(*by, F.col("id").alias("a"))
+            out_arcs = arcs.where(F.col("bucket").isin(state["frontier"])).join(prev, [*by, "a"], "left_semi")
+            dec = out_arcs.groupBy(*by, F.col("b").alias("id")).agg(F.count(F.lit(1)).alias("d"))
+            latest = (
+                cur.join(dec.select(*keys), keys, "left_semi")
+                .groupBy(*keys)
+                .agg(F.max_by(F.struct("_k", "degree", "removed", "pass"), F.col("pass")).alias("s"))
+            )
+            alive = ~F.col("removed")
+            just_removed = F.col("removed") & (F.col("pass") == p - 1)
+            joined = (
+                dec.join(latest, keys)
+                .select(*keys, "d", "s.*")
+                .withColumn("new_degree", F.col("degree") - F.col("d"))
+                .withColumn("now_removed", alive & (F.col("new_degree") < F.col("_k")))
+            )
+            now = F.col("now_removed")
+            metrics = [
+                F.count(F.when(now, 1)).alias("low"),
+                F.collect_set(F.when(now, _bucket(by, "id", buckets))).alias("frontier"),
+                # Edges lost in the previous pass: those between two vertices it
+                # removed (seen from both ends) and those to a surviving neighbour.
+                F.coalesce(F.sum(F.when(just_removed, F.col("d"))), F.lit(0)).alias("inner"),
+                F.coalesce(F.sum(F.when(alive, F.col("d"))), F.lit(0)).alias("outer"),
+            ]
+            measured = joined
+            rows = joined.observe(obs, *metrics).where(alive).select(
+                *keys, "_k", F.col("new_degree").alias("degree"), F.col("now_removed").alias("removed")
+            )
+        store.write(rows, f"cur/pass={p}")
+        m = observed(obs, lambda: measured.agg(*metrics).first().asDict())
+        frontier = sorted(b for b in m["frontier"] if b is not None)
+        if p == 1:
+            record = {"alive_edges": m["ends"] // 2, "survivors": m["survivors"], "low": m["low"]}
+        else:
+            last = state["passes"][-1]
+            record = {
+                "alive_edges": last["alive_edges"] - (m["inner"] // 2 + m["outer"]),
+                "survivors": last["survivors"] - m["low"],
+                "low": m["low"],
+            }
+        state["passes"].append(record)
+        state["frontier"] = frontier
+        state["done"] = m["low"] == 0
         store.save_state(state)
 
-    if state["dead"]:
-        # The last pass removed nothing, but earlier ones since the last
-        # compaction did: write the core so callers read a flat table.
-        dead = store.read(*state["dead"])
-        core = _live(store.read(state["base"]), dead, by, state["dead_rows"] <= broadcast_rows)
+    if "core" not in state:
+        cur = store.read_all("cur", cur_schema)
+        dead = cur.where(F.col("removed")).select(*keys)
+        core = (
+            arcs.where(F.col("fwd"))
+            .join(dead.withColumnRenamed("id", "a"), [*by, "a"], "left_anti")
+            .join(dead.withColumnRenamed("id", "b"), [*by, "b"], "left_anti")
+            .select(*by, *carry, F.col("a").alias("src"), F.col("b").alias("dst"))
+        )
         store.write(core, "core")
-        old = [state["base"], *state["dead"]]
-        state.update(base="core", base_rows=state["passes"][-1]["alive_edges"], dead=[], dead_rows=0)
+        state["core"] = "core"
         store.save_state(state)
-        for t in old:
-            store.release(t)
-    return PeelResult(edges=store.read(state["base"]), passes=state["passes"], store=store)
+    return PeelResult(edges=store.read("core"), passes=state["passes"], store=store)
 
 
 def peel_once(edges: DataFrame, k: int, by: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:

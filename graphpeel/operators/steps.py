@@ -37,21 +37,31 @@ class StepStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def write(self, df: DataFrame, name: str) -> DataFrame:
+    def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` as the table ``name`` and return a DataFrame reading it."""
         path = self.path(name)
-        df.write.mode("overwrite").parquet(path)
+        writer = df.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
         self._made.add(path)
         self._schemas[name] = df.schema
         return self.read(name)
 
+    def read_all(self, name: str, schema) -> DataFrame:
+        """Read a table written in ``<name>/<column>=<value>`` folders as one table."""
+        return self.spark.read.schema(schema).option("basePath", self.path(name)).parquet(self.path(name))
+
     def read(self, *names: str) -> DataFrame:
         """Read one table, or the union of several with the same schema."""
         reader = self.spark.read
         schema = self._schemas.get(names[0])
         if schema is not None:
-            # The schema is known from the write: skip footer inference.
+            # The schema is known from the write: skip footer inference (and
+            # read an empty table, which has no footer to infer from).
             reader = reader.schema(schema)
+        if len(names) == 1:
+            reader = reader.option("basePath", self.path(names[0]))
         return reader.parquet(*[self.path(n) for n in names])
 
     def release(self, name: str) -> None:
