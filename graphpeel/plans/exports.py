@@ -90,7 +90,7 @@ def edge_line_errors(spark: SparkSession, folder: str) -> DataFrame:
 def read_vertices(spark: SparkSession, folder: str) -> DataFrame:
     """Parsed vertex rows of every export whose vertex lines all parse.
 
-    Failed reads are logged per export (see :func:`read_failures`).
+    Failed reads are reported per export by :func:`export_read_failures`.
     """
     vertices, _ = _parsed(spark, folder)
     return good_rows(vertices, BY).select("export_id", "line_id", "id", "name")
@@ -102,7 +102,7 @@ def read_edges(spark: SparkSession, folder: str) -> DataFrame:
     return good_rows(edges, BY).select("export_id", "line_id", "src", "dst", "rel")
 
 
-def read_failures(spark: SparkSession, folder: str) -> DataFrame:
+def export_read_failures(spark: SparkSession, folder: str) -> DataFrame:
     """One row per export and kind whose read failed: bad line count and first bad line."""
     vertices, edges = _parsed(spark, folder)
     return (
@@ -472,3 +472,18 @@ SELECT e.export_id, s.stamp || '-edges.csv', CAST(e.src AS VARCHAR) || ',' || CA
 FROM core_edges e JOIN status s USING (export_id)
 """
 )
+EXPORT_READ_FAILURES_SQL = (
+    _LINES
+    + """
+SELECT kind, export_id, count(*) AS bad_lines,
+  min(struct_pack(file_name := file_name, line_no := line_no, value := value, reason := reason)).file_name AS first_file,
+  min(struct_pack(file_name := file_name, line_no := line_no, value := value, reason := reason)).line_no AS first_line_no,
+  min(struct_pack(file_name := file_name, line_no := line_no, value := value, reason := reason)).value AS first_value,
+  min(struct_pack(file_name := file_name, line_no := line_no, value := value, reason := reason)).reason AS first_reason
+FROM (
+  SELECT 'nodes' AS kind, * FROM nl_checked WHERE reason IS NOT NULL
+  UNION ALL BY NAME
+  SELECT 'edges' AS kind, * FROM el_checked WHERE reason IS NOT NULL)
+GROUP BY kind, export_id
+"""
+)

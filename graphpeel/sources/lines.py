@@ -85,11 +85,19 @@ def good_rows(parsed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def read_report(parsed: DataFrame, by: Sequence[str]) -> DataFrame:
     """One row per failed group: how many lines failed and the first failing line."""
-    return (
+    first = (
         line_errors(parsed)
         .groupBy(*by)
         .agg(
             F.count(F.lit(1)).alias("bad_lines"),
-            F.min(F.struct("file_name", "line_no", "value", "reason")).alias("first_bad"),
+            F.min(F.struct("file_name", "line_no", "value", "reason")).alias("_first"),
         )
     )
+    return first.select(
+        *by,
+        "bad_lines",
+        F.col("_first.file_name").alias("first_file"),
+        F.col("_first.line_no").alias("first_line_no"),
+        F.col("_first.value").alias("first_value"),
+        F.col("_first.reason").alias("first_reason"),
+    )
