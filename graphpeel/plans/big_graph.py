@@ -25,7 +25,7 @@ from graphpeel.operators import (
     component_sizes as sizes_of,
     connected_components as label_components,
     core_degrees,
-    core_numbers as h_index_cores,
+    core_numbers as peel_levels,
     degrees as degree_table,
     graph_vertex_ids,
     k_core as peel,
@@ -364,7 +364,7 @@ def core_numbers(spark: SparkSession, folder: str) -> DataFrame:
     """Every vertex's core number: the largest k whose k-core holds it (0 without links)."""
     nodes, links = load_graph(spark, folder)
     edges = checked_edges(links).select("src", "dst")
-    cores = h_index_cores(edges)
+    cores = peel_levels(edges)
     return graph_vertex_ids(nodes, links).join(cores, "id", "left").select(
         "id", F.coalesce(F.col("core"), F.lit(0)).cast("int").alias("core")
     )
@@ -374,13 +374,13 @@ def k_core_profile(spark: SparkSession, folder: str) -> DataFrame:
     """For every k from 1 to the deepest non-empty core: vertices, edges, number
     of components and the largest component of the k-core.
 
-    Core numbers come from one h-index iteration.  The k-cores are nested, so
+    Core numbers come from one level-by-level peeling run.  The k-cores are nested, so
     each vertex and edge is repeated once per level it reaches, and a single
     connected-components run keyed by ``k`` labels all the cores at once.
     """
     _, links = load_graph(spark, folder)
     edges = checked_edges(links).select("src", "dst")
-    cores = h_index_cores(edges)
+    cores = peel_levels(edges)
     levels = F.explode(F.sequence(F.lit(1), F.col("level"))).alias("k")
     vk = cores.where(F.col("core") >= 1).select("id", F.col("core").alias("level")).select(levels, "id")
     ek = (
