@@ -29,7 +29,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -74,6 +74,11 @@ class PeelResult:
         return rows
 
 
+# Largest frontier, in rows, that a pass broadcasts to every task: the
+# vertices the previous pass removed, and the neighbour counts they give.
+BROADCAST_ROWS = 2_000_000
+
+
 def _bucket(by: Sequence[str], col: str, buckets: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(c) for c in by], F.col(col)), F.lit(buckets)).cast("int")
 
@@ -84,6 +89,7 @@ def k_core(
     by: Sequence[str] = (),
     state_dir: str | None = None,
     buckets: int | None = None,
+    broadcast_rows: int = BROADCAST_ROWS,
 ) -> PeelResult:
     """Peel a simple undirected graph to its k-core and return the core's edges.
 
@@ -121,6 +127,7 @@ def k_core(
          T.StructField("_k", T.IntegerType()),
          T.StructField("id", arcs.schema["a"].dataType),
          T.StructField("degree", T.LongType()),
+         T.StructField("deg0", T.LongType()),
          T.StructField("removed", T.BooleanType()),
          T.StructField("pass", T.IntegerType())]
     )
@@ -139,19 +146,29 @@ def k_core(
                 F.count(F.when(~removed, 1)).alias("survivors"),
                 F.count(F.when(removed, 1)).alias("low"),
                 F.coalesce(F.sum("degree"), F.lit(0)).alias("ends"),
+                F.coalesce(F.sum(F.when(removed, F.col("degree"))), F.lit(0)).alias("reach"),
                 F.collect_set(F.when(removed, _bucket(by, "id", buckets))).alias("frontier"),
             ]
             measured = deg
-            rows = deg.observe(obs, *metrics).select(*keys, "_k", "degree", "removed")
+            rows = deg.observe(obs, *metrics).select(
+                *keys, "_k", "degree", F.col("degree").alias("deg0"), "removed"
+            )
         else:
             cur = store.read_all("cur", cur_schema)
             prev = cur.where((F.col("pass") == p - 1) & F.col("removed")).select(*by, F.col("id").alias("a"))
+            # Both frontier tables have a counted bound: the vertices removed
+            # last pass, and at most the sum of their original degrees.
+            if state["passes"][-1]["low"] <= broadcast_rows:
+                prev = F.broadcast(prev)
             out_arcs = arcs.where(F.col("bucket").isin(state["frontier"])).join(prev, [*by, "a"], "left_semi")
             dec = out_arcs.groupBy(*by, F.col("b").alias("id")).agg(F.count(F.lit(1)).alias("d"))
+            wanted = dec.select(*keys)
+            if state["reach"] <= broadcast_rows:
+                wanted = F.broadcast(wanted)
             latest = (
-                cur.join(dec.select(*keys), keys, "left_semi")
+                cur.join(wanted, keys, "left_semi")
                 .groupBy(*keys)
-                .agg(F.max_by(F.struct("_k", "degree", "removed", "pass"), F.col("pass")).alias("s"))
+                .agg(F.max_by(F.struct("_k", "degree", "deg0", "removed", "pass"), F.col("pass")).alias("s"))
             )
             alive = ~F.col("removed")
             just_removed = F.col("removed") & (F.col("pass") == p - 1)
@@ -164,6 +181,7 @@ def k_core(
             now = F.col("now_removed")
             metrics = [
                 F.count(F.when(now, 1)).alias("low"),
+                F.coalesce(F.sum(F.when(now, F.col("deg0"))), F.lit(0)).alias("reach"),
                 F.collect_set(F.when(now, _bucket(by, "id", buckets))).alias("frontier"),
                 # Edges lost in the previous pass: those between two vertices it
                 # removed (seen from both ends) and those to a surviving neighbour.
@@ -172,9 +190,9 @@ def k_core(
             ]
             measured = joined
             rows = joined.observe(obs, *metrics).where(alive).select(
-                *keys, "_k", F.col("new_degree").alias("degree"), F.col("now_removed").alias("removed")
+                *keys, "_k", F.col("new_degree").alias("degree"), "deg0", F.col("now_removed").alias("removed")
             )
-        store.write(rows, f"cur/pass={p}")
+        store.write(rows, f"cur/pass={p}", read_back=False)
         m = observed(obs, lambda: measured.agg(*metrics).first().asDict())
         frontier = sorted(b for b in m["frontier"] if b is not None)
         if p == 1:
@@ -188,6 +206,7 @@ def k_core(
             }
         state["passes"].append(record)
         state["frontier"] = frontier
+        state["reach"] = m["reach"]
         state["done"] = m["low"] == 0
         store.save_state(state)
 
@@ -245,103 +264,57 @@ def _write_arcs(store: StepStore, edges: DataFrame, by: Sequence[str], carry: li
     store.write(arcs.repartition(buckets, "bucket"), "arcs", partition_by=["bucket"])
 
 
-def core_numbers(
-    edges: DataFrame, by: Sequence[str] = (), state_dir: str | None = None, buckets: int | None = None
-) -> DataFrame:
-    """Core number of every edge end, ``(…by, id, core)``: the largest k whose
-    k-core holds the vertex.
-
-    Peeling by levels: at level ``L`` every vertex whose current degree is
-    below ``L`` is removed with core ``L - 1``, pass after pass, until none is
-    left below ``L``; then the level rises.  Within a level, a pass reads only
-    the arc buckets of the vertices the previous pass removed and updates
-    their neighbours' degrees, as in :func:`k_core`.  When a level is
-    exhausted, one vertex-sized pass takes a snapshot of the surviving
-    vertices' degrees, so later lookups never reach back before it.  A
-    self-loop gives its vertex two edge ends.
+def core_numbers(edges: DataFrame, state_dir: str | None = None) -> DataFrame:
+    """Core number of every edge end, ``(id, core)``, by h-index iteration.
+
+    Each vertex starts at its degree; each round sets it to the smaller of
+    its value and the h-index of its neighbours' values, until nothing
+    changes (Lü et al., 2016; Montresor et al., 2013).  A self-loop gives
+    the vertex itself as a neighbour twice.
+
+    The h-index is computed without gathering a neighbour list: neighbour
+    values are counted per ``(vertex, value)`` (combined map-side), a
+    running count from the top value down gives how many neighbours reach
+    each value, and the h-index is the largest ``min(value, running count)``.
+    A vertex's group has at most one row per distinct neighbour value, so a
+    hub costs no more than its number of distinct values.
     """
     spark = edges.sparkSession
-    if buckets is None:
-        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     store = StepStore(spark, "core-numbers", state_dir)
-    keys = [*by, "id"]
     state = store.load_state()
     if state is None:
-        _write_arcs(store, edges, by, [], buckets)
-        state = {"passes": 0, "level": 2, "frontier": [], "snapshot": None, "next": "snapshot", "done": False}
+        arcs = edges.select(F.col("src").alias("a"), F.col("dst").alias("b")).unionByName(
+            edges.select(F.col("dst").alias("a"), F.col("src").alias("b"))
+        )
+        store.write(arcs, "arcs")
+        est = arcs.groupBy("a").agg(F.count(F.lit(1)).alias("est")).withColumnRenamed("a", "id")
+        store.write(est, "est-00000")
+        state = {"est": "est-00000", "round": 0, "done": False}
         store.save_state(state)
 
     arcs = store.read("arcs")
-    cur_schema = T.StructType(
-        [*[arcs.schema[c] for c in by],
-         T.StructField("id", arcs.schema["a"].dataType),
-         T.StructField("degree", T.LongType()),
-         T.StructField("removed", T.BooleanType()),
-         T.StructField("core", T.IntegerType()),
-         T.StructField("pass", T.IntegerType())]
-    )
-
-    def since_snapshot() -> DataFrame:
-        return store.read_all("cur", cur_schema).where(F.col("pass") >= state["snapshot"])
-
-    def latest(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*keys).agg(
-            F.max_by(F.struct("degree", "removed", "pass"), F.col("pass")).alias("s")
-        ).select(*keys, "s.*")
-
     while not state["done"]:
-        p = state["passes"] + 1
-        level = state["level"]
+        r = state["round"] + 1
+        est = store.read(state["est"])
+        nb = arcs.join(est.select(F.col("id").alias("b"), F.col("est").alias("v")), "b")
+        counts = nb.groupBy("a", "v").agg(F.count(F.lit(1)).alias("n"))
+        w = Window.partitionBy("a").orderBy(F.desc("v")).rowsBetween(Window.unboundedPreceding, 0)
+        h = (
+            counts.withColumn("reach", F.sum("n").over(w))
+            .groupBy("a")
+            .agg(F.max(F.least(F.col("v"), F.col("reach"))).alias("h"))
+        )
         obs = Observation()
-        removed = F.col("removed")
-        if state["next"] == "snapshot":
-            if state["snapshot"] is None:
-                base = arcs.groupBy(*by, F.col("a").alias("id")).agg(F.count(F.lit(1)).alias("degree"))
-            else:
-                base = latest(since_snapshot()).where(~F.col("removed")).select(*keys, "degree")
-            measured = base.withColumn("removed", F.col("degree") < level)
-            metrics = [
-                F.count(F.lit(1)).alias("alive"),
-                F.count(F.when(removed, 1)).alias("low"),
-                F.collect_set(F.when(removed, _bucket(by, "id", buckets))).alias("frontier"),
-            ]
-            rows = measured.observe(obs, *metrics).select(
-                *keys, "degree", "removed", F.when(removed, F.lit(level - 1)).alias("core")
-            )
-        else:
-            cur = since_snapshot()
-            prev = cur.where((F.col("pass") == p - 1) & removed).select(*by, F.col("id").alias("a"))
-            out_arcs = arcs.where(F.col("bucket").isin(state["frontier"])).join(prev, [*by, "a"], "left_semi")
-            dec = out_arcs.groupBy(*by, F.col("b").alias("id")).agg(F.count(F.lit(1)).alias("d"))
-            found = latest(cur.join(dec.select(*keys), keys, "left_semi"))
-            measured = (
-                dec.join(found, keys)
-                .where(~removed)
-                .select(*keys, (F.col("degree") - F.col("d")).alias("degree"))
-                .withColumn("removed", F.col("degree") < level)
-            )
-            metrics = [
-                F.count(F.when(removed, 1)).alias("low"),
-                F.collect_set(F.when(removed, _bucket(by, "id", buckets))).alias("frontier"),
-            ]
-            rows = measured.observe(obs, *metrics).select(
-                *keys, "degree", "removed", F.when(removed, F.lit(level - 1)).alias("core")
-            )
-        store.write(rows, f"cur/pass={p}")
-        m = observed(obs, lambda: measured.agg(*metrics).first().asDict())
-        if state["next"] == "snapshot":
-            state["snapshot"] = p
-            if m["alive"] == 0:
-                state["done"] = True
-        if m["low"] == 0:
-            state.update(level=level + 1, next="snapshot")
-        else:
-            state["next"] = "frontier"
-        state.update(passes=p, frontier=sorted(b for b in m["frontier"] if b is not None))
+        changed = F.count(F.when(F.col("new") != F.col("est"), 1)).alias("changed")
+        update = est.join(h.withColumnRenamed("a", "id"), "id", "left").select(
+            "id", F.least(F.col("est"), F.coalesce(F.col("h"), F.lit(0))).alias("new"), "est"
+        )
+        name = f"est-{r:05d}"
+        store.write(update.observe(obs, changed).select("id", F.col("new").alias("est")), name)
+        metrics = observed(obs, lambda: update.agg(changed).first().asDict())
+        prev = state["est"]
+        state.update(est=name, round=r, done=metrics["changed"] == 0)
         store.save_state(state)
-
-    return (
-        store.read_all("cur", cur_schema)
-        .where(F.col("removed"))
-        .select(*keys, F.col("core").cast("int").alias("core"))
-    )
+        if prev != "est-00000" or not store.resumable:
+            store.release(prev)
+    return store.read(state["est"]).select("id", F.col("est").cast("int").alias("core"))

@@ -37,8 +37,11 @@ class StepStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-        """Write ``df`` as the table ``name`` and return a DataFrame reading it."""
+    def write(
+        self, df: DataFrame, name: str, partition_by: list[str] | None = None, read_back: bool = True
+    ) -> DataFrame | None:
+        """Write ``df`` as the table ``name``; return a DataFrame reading it
+        (``read_back=False`` skips listing the new files)."""
         path = self.path(name)
         writer = df.write.mode("overwrite")
         if partition_by:
@@ -46,7 +49,7 @@ class StepStore:
         writer.parquet(path)
         self._made.add(path)
         self._schemas[name] = df.schema
-        return self.read(name)
+        return self.read(name) if read_back else None
 
     def read_all(self, name: str, schema) -> DataFrame:
         """Read a table written in ``<name>/<column>=<value>`` folders as one table."""
