@@ -261,7 +261,9 @@ def _write_arcs(store: StepStore, edges: DataFrame, by: Sequence[str], carry: li
     arcs = arcs.unionByName(
         e.select(*by, *carry, F.col("dst").alias("a"), F.col("src").alias("b"), F.lit(False).alias("fwd"))
     ).withColumn("bucket", _bucket(by, "a", buckets))
-    store.write(arcs.repartition(buckets, "bucket"), "arcs", partition_by=["bucket"])
+    # Range partitioning on (bucket, a, b) keeps each write task to a run of
+    # consecutive buckets (few files) and splits a hub's bucket over tasks.
+    store.write(arcs.repartitionByRange(buckets, "bucket", "a", "b"), "arcs", partition_by=["bucket"])
 
 
 def core_numbers(edges: DataFrame, state_dir: str | None = None) -> DataFrame:
