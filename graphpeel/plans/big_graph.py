@@ -10,7 +10,6 @@ check that no unordered pair is written twice, and fail otherwise.
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -24,7 +23,6 @@ from graphpeel.operators import (
     component_edges as edges_of,
     component_sizes as sizes_of,
     connected_components as label_components,
-    core_degrees,
     core_numbers as h_index_cores,
     degrees as degree_table,
     graph_vertex_ids,
@@ -38,9 +36,7 @@ from graphpeel.operators import (
     vertex_names,
 )
 from graphpeel.sources import fs, load_table
-from graphpeel.sources.text import vertex_lines, write_edges as save_edges, write_vertices as save_vertices
-
-log = logging.getLogger(__name__)
+from graphpeel.sources.text import write_edges as save_edges, write_vertices as save_vertices
 
 # Default minimum degree of the big-graph core jobs.
 DEFAULT_K = 5
@@ -443,12 +439,6 @@ def write_edges(
     return spark.read.text(path).select(F.col("value").alias("line"))
 
 
-def vertex_text_lines(vertices: DataFrame) -> DataFrame:
-    """The ``id,name`` lines a vertex file holds, one column ``line``."""
-    lines, _ = vertex_lines(vertices)
-    return lines
-
-
 def largest_k_core_job(
     spark: SparkSession,
     folder: str,

@@ -28,7 +28,6 @@ from graphpeel.sources import fs, load_table
 from graphpeel.sources.lines import (
     drop_header as drop_header_lines,
     good_rows,
-    header_lines,
     headers,
     line_errors,
     parse_edge_lines,
