@@ -80,8 +80,10 @@ def largest_k_core(
     Peeling comes first; the component is then chosen inside the core (most
     vertices, ties to the smallest id).  An empty core gives two empty frames.
     """
-    core = k_core_graph(links, k, state_dir)
-    members, edges = largest_component(core.ids, core.edges)
+    peel_dir = f"{state_dir}/peel" if state_dir else None
+    components_dir = f"{state_dir}/components" if state_dir else None
+    core = k_core_graph(links, k, peel_dir)
+    members, edges = largest_component(core.ids, core.edges, state_dir=components_dir)
     return label_vertices(members, nodes), edges
 
 
@@ -454,7 +456,8 @@ def largest_k_core_job(
     ``<stamp>-nodes.csv`` and ``<stamp>-edges.csv`` (one file each, no
     header, same-named files replaced) in ``out_dir``.  ``stamp`` defaults to
     the start time as yyyyMMdd_HHmmss.  Returns the component's labelled
-    vertices.  With ``state_dir``, a stopped run resumes its peeling.
+    vertices.  With ``state_dir``, a stopped run resumes its peeling and its
+    component search from their last finished steps.
     """
     import datetime
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from graphpeel.operators import k_core
+from graphpeel.operators import connected_components, k_core
 from graphpeel.operators import steps
 
 from tests import model
@@ -32,3 +32,38 @@ def test_peeling_resumes_from_last_finished_pass(spark, scratch, monkeypatch):
     resumed = k_core(e, 2, state_dir=f"{scratch}/state")
     assert resumed.passes == whole.passes
     assert {tuple(r) for r in resumed.edges.collect()} == model.k_core(path, 2)[1]
+
+
+def test_components_resume_from_last_finished_step(spark, scratch, monkeypatch):
+    edges = [(i, i + 1) for i in range(1, 40)] + [(100, 101), (101, 102)]
+    verts = sorted({v for e in edges for v in e} | {500})
+    v = spark.createDataFrame([(x,) for x in verts], "id bigint")
+    e = spark.createDataFrame(edges, "src bigint, dst bigint")
+    saves = {"n": 0}
+    original = steps.StepStore.save_state
+
+    def stop_after_three(self, state):
+        original(self, state)
+        saves["n"] += 1
+        if saves["n"] == 3:
+            raise Stop()
+
+    monkeypatch.setattr(steps.StepStore, "save_state", stop_after_three)
+    with pytest.raises(Stop):
+        connected_components(v, e, state_dir=f"{scratch}/cc")
+    monkeypatch.setattr(steps.StepStore, "save_state", original)
+    got = {r.id: r.component for r in connected_components(v, e, state_dir=f"{scratch}/cc").collect()}
+    assert got == model.components(verts, edges)
+
+
+def test_largest_k_core_job_resumes_with_same_result(spark, data_dir, scratch):
+    from graphpeel.plans import big_graph
+
+    folder = f"{data_dir}/sf0.001"
+    first = {tuple(r) for r in big_graph.largest_k_core_job(
+        spark, folder, k=5, out_dir=f"{scratch}/out", stamp="s", state_dir=f"{scratch}/job").collect()}
+    again = {tuple(r) for r in big_graph.largest_k_core_job(
+        spark, folder, k=5, out_dir=f"{scratch}/out", stamp="s", state_dir=f"{scratch}/job").collect()}
+    assert first == again and first
+    lines = {r.value for r in spark.read.text(f"{scratch}/out/s-nodes.csv").collect()}
+    assert lines == {f"{i},{n}" for i, n in first if n is not None and not any(c in n for c in ",\r\n")}
