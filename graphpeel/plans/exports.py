@@ -86,18 +86,29 @@ def edge_line_errors(spark: SparkSession, folder: str) -> DataFrame:
     return line_errors(edges).select(*_ERROR_COLUMNS)
 
 
+def _report_failures(parsed: DataFrame, kind: str) -> None:
+    """Log each failed read: the exports whose lines do not all parse (bounded sample)."""
+    report = read_report(parsed, BY)
+    failed = report.count()
+    if failed:
+        sample = [(r.export_id, r.bad_lines, r.first_reason) for r in report.orderBy(*BY).limit(10).collect()]
+        log.warning("%d export(s) failed the %s read and give no rows: %s", failed, kind, sample)
+
+
 def read_vertices(spark: SparkSession, folder: str) -> DataFrame:
     """Parsed vertex rows of every export whose vertex lines all parse.
 
     Failed reads are reported per export by :func:`export_read_failures`.
     """
     vertices, _ = _parsed(spark, folder)
+    _report_failures(vertices, "vertex")
     return good_rows(vertices, BY).select("export_id", "line_id", "id", "name")
 
 
 def read_edges(spark: SparkSession, folder: str) -> DataFrame:
     """Parsed, directed edge rows of every export whose edge lines all parse."""
     _, edges = _parsed(spark, folder)
+    _report_failures(edges, "edge")
     return good_rows(edges, BY).select("export_id", "line_id", "src", "dst", "rel")
 
 
@@ -210,16 +221,6 @@ def export_run_status(spark: SparkSession, folder: str) -> DataFrame:
     return ExportRun(spark, folder).status()
 
 
-def export_core_vertices(spark: SparkSession, folder: str) -> DataFrame:
-    """Per good export: labelled vertices of the largest connected component of its k-core."""
-    return ExportRun(spark, folder).vertices
-
-
-def export_core_edges(spark: SparkSession, folder: str) -> DataFrame:
-    """Per good export: canonical edges of the largest connected component of its k-core."""
-    return ExportRun(spark, folder).edges
-
-
 def _output_dir(spark: SparkSession, out_dir: str | None) -> str:
     if out_dir:
         return out_dir.rstrip("/")
@@ -235,31 +236,25 @@ def _finished(spark: SparkSession, out: str, stamps: dict[int, str]) -> list[int
     return done
 
 
-def save_graph(
-    spark: SparkSession, folder: str, out_dir: str | None = None, resume: bool = False
-) -> DataFrame:
-    """Save each good export's result as ``<out>/<export_id>/<stamp>-nodes.csv``
-    and ``<stamp>-edges.csv`` (headerless, one file each) and list the lines written.
+def _save_run(spark: SparkSession, run: ExportRun, out: str, resume: bool) -> list[str]:
+    """Write ``<out>/<export_id>/<stamp>-nodes.csv`` and ``-edges.csv`` for every
+    good export of ``run``; with ``resume``, exports whose two files are already
+    in place are not written again.  Returns the paths of all good exports' files.
 
-    Same-named files are replaced; an empty result writes two empty files.
-    All exports are written by one partitioned write and then moved into
-    place; a file that cannot be moved raises.  With ``resume``, exports whose
-    two files already exist are skipped, so a stopped run does not redo them.
-    Vertices whose names cannot be written as one field are logged and left out.
+    All exports are written by one partitioned write (one task per export and
+    file) and then moved into place; a file that cannot be moved raises.  An
+    empty result gets two empty files.  Vertices whose names cannot be written
+    as one field are logged and left out.
     """
-    out = _output_dir(spark, out_dir)
-    skip = None
-    if resume:
-        # One row per export request: a bounded list of stamps.
-        stamps = {r.export_id: r.stamp for r in ExportRun(spark, folder).checks
-                  .where(F.col("status") == "ok").select(*BY, "stamp").collect()}
-        done = _finished(spark, out, stamps)
-        if done:
-            skip = spark.createDataFrame([(d,) for d in done], "export_id bigint")
-    run = ExportRun(spark, folder, skip)
-    ok = run.checks.where(F.col("status") == "ok").select(*BY, "stamp")
-    targets = {r.export_id: r.stamp for r in ok.collect()}
-
+    # One row per export request: a bounded list of stamps.
+    stamps = {r.export_id: r.stamp for r in run.checks.where(F.col("status") == "ok")
+              .select(*BY, "stamp").collect()}
+    done = set(_finished(spark, out, stamps)) if resume else set()
+    todo = {e: st for e, st in stamps.items() if e not in done}
+    paths = [f"{out}/{e}/{st}-{kind}.csv" for e, st in stamps.items() for kind in ("nodes", "edges")]
+    if not todo:
+        return paths
+    ok = spark.createDataFrame(list(todo.items()), "export_id bigint, stamp string")
     named = run.vertices.join(ok, BY)
     _, rejected = render_vertices(named)
     nodes = named.where(writable_name("name")).select(
@@ -274,12 +269,12 @@ def save_graph(
     )
     bad = rejected.count()
     if bad:
-        log.warning("%d export vertices not written: unwritable names", bad)
+        sample = [(r.export_id, r.id) for r in rejected.limit(5).collect()]
+        log.warning("%d export vertices not written (unwritable names), e.g. %s", bad, sample)
 
     tmp = f"{out}/_tmp-{uuid.uuid4().hex}"
     nodes.unionByName(edges).repartition(*BY, "file").write.partitionBy(*BY, "file").text(tmp)
-    written = []
-    for export_id, stamp in targets.items():
+    for export_id, stamp in todo.items():
         fs.mkdirs(spark, f"{out}/{export_id}")
         for kind in ("nodes", "edges"):
             name = f"{stamp}-{kind}.csv"
@@ -292,12 +287,49 @@ def save_graph(
                 fs.rename(spark, f"{part_dir}/{parts[0]}", final)
             else:
                 fs.touch(spark, final)
-            written.append(final)
     fs.delete(spark, tmp)
-    if not written:
+    return paths
+
+
+def export_core_vertices(
+    spark: SparkSession, folder: str, out_dir: str | None = None, resume: bool = True
+) -> DataFrame:
+    """Per good export: labelled vertices of the largest connected component of its k-core.
+
+    Each good export's result is also saved as its two headerless files
+    (see :func:`save_graph`); a rerun does not write again the exports whose
+    files are already in place.  Failed exports write nothing.
+    """
+    run = ExportRun(spark, folder)
+    _save_run(spark, run, _output_dir(spark, out_dir), resume)
+    return run.vertices
+
+
+def export_core_edges(
+    spark: SparkSession, folder: str, out_dir: str | None = None, resume: bool = True
+) -> DataFrame:
+    """Per good export: canonical edges of the largest connected component of its k-core,
+    saved with the vertices as in :func:`export_core_vertices`."""
+    run = ExportRun(spark, folder)
+    _save_run(spark, run, _output_dir(spark, out_dir), resume)
+    return run.edges
+
+
+def save_graph(
+    spark: SparkSession, folder: str, out_dir: str | None = None, resume: bool = False
+) -> DataFrame:
+    """Save each good export's result as ``<out>/<export_id>/<stamp>-nodes.csv``
+    and ``<stamp>-edges.csv`` (headerless, one file each) and list the lines
+    written: ``(export_id, file, line)``.
+
+    Same-named files are replaced.  With ``resume``, exports whose two files
+    already exist are not written again, so a stopped run does not redo them.
+    """
+    paths = _save_run(spark, ExportRun(spark, folder), _output_dir(spark, out_dir), resume)
+    if not paths:
         return spark.createDataFrame([], "export_id bigint, file string, line string")
     path = F.col("_metadata.file_path")
-    return spark.read.text(written).select(
+    return spark.read.text(paths).select(
         F.element_at(F.split(path, "/"), -2).cast("bigint").alias("export_id"),
         F.element_at(F.split(path, "/"), -1).alias("file"),
         F.col("value").alias("line"),
