@@ -36,7 +36,7 @@ from graphpeel.operators import (
     vertex_names,
 )
 from graphpeel.sources import fs, load_table
-from graphpeel.sources.text import write_edges as save_edges, write_vertices as save_vertices
+from graphpeel.sources.text import save_graph, write_edges as save_edges, write_vertices as save_vertices
 
 # Default minimum degree of the big-graph core jobs.
 DEFAULT_K = 5
@@ -459,16 +459,10 @@ def largest_k_core_job(
     vertices.  With ``state_dir``, a stopped run resumes its peeling and its
     component search from their last finished steps.
     """
-    import datetime
-
     check_k(k)
-    if stamp is None:
-        stamp = datetime.datetime.now().strftime("%Y%m%d_%H%M%S")
     nodes, links = load_graph(spark, folder)
     vertices, edges = largest_k_core(nodes, links, k, state_dir)
-    out = _output_dir(spark, out_dir, "largest_k_core_job")
-    save_vertices(vertices, f"{out}/{stamp}-nodes.csv")
-    save_edges(edges, f"{out}/{stamp}-edges.csv")
+    save_graph(vertices, edges, _output_dir(spark, out_dir, "largest_k_core_job"), stamp)
     return vertices
 
 

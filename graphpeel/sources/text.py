@@ -131,3 +131,25 @@ def write_edges(edges: DataFrame, path: str, single_file: bool = True) -> None:
         write_single_text(lines, path)
     else:
         lines.select(F.col("line").alias("value")).write.mode("overwrite").text(path)
+
+
+def save_graph(
+    vertices: DataFrame, edges: DataFrame, out_dir: str, stamp: str | None = None, single_file: bool = True
+) -> tuple[str, str, DataFrame]:
+    """Save a graph as ``<out_dir>/<stamp>-nodes.csv`` and ``<stamp>-edges.csv``.
+
+    Headerless ``id,name`` and ``src,dst`` lines; same-named files are
+    replaced.  ``stamp`` defaults to the current local time as
+    yyyyMMdd_HHmmss.  With ``single_file=False`` each name is a folder of part
+    files, which keeps the write parallel for large results.  Returns the two
+    paths and the vertices left out for their names.
+    """
+    import datetime
+
+    if stamp is None:
+        stamp = datetime.datetime.now().strftime("%Y%m%d_%H%M%S")
+    out = out_dir.rstrip("/")
+    nodes_path, edges_path = f"{out}/{stamp}-nodes.csv", f"{out}/{stamp}-edges.csv"
+    rejected = write_vertices(vertices, nodes_path, single_file)
+    write_edges(edges, edges_path, single_file)
+    return nodes_path, edges_path, rejected
