@@ -467,7 +467,7 @@ def largest_k_core_job(
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the tables registered as views ``nodes`` and
+# Expected-result SQL (DuckDB) over the tables registered as views ``nodes`` and
 # ``links``.  Tests compare the jobs above with these statements.
 
 _GRAPH = """

@@ -95,7 +95,7 @@ def brand_graph_components(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the tables registered as views ``part`` and
+# Expected-result SQL (DuckDB) over the tables registered as views ``part`` and
 # ``lineitem``.  Tests compare the jobs above with these statements.
 
 _ITEMS = """

@@ -337,7 +337,7 @@ def save_graph(
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the tables registered as views ``exports``,
+# Expected-result SQL (DuckDB) over the tables registered as views ``exports``,
 # ``node_lines`` and ``edge_lines``.  Tests compare the jobs above with these.
 
 _PARSE = """

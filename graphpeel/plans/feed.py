@@ -231,7 +231,7 @@ def daily_window_k_core(
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, session time zone UTC) over the tables registered as
+# Expected-result SQL (DuckDB, session time zone UTC) over the tables registered as
 # views ``link_feed``, ``links`` and ``nodes``.  Tests compare the jobs above
 # with these statements.
 
