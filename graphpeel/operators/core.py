@@ -90,6 +90,8 @@ def k_core(
     state_dir: str | None = None,
     buckets: int | None = None,
     broadcast_rows: int = BROADCAST_ROWS,
+    arcs: DataFrame | None = None,
+    degree: DataFrame | None = None,
 ) -> PeelResult:
     """Peel a simple undirected graph to its k-core and return the core's edges.
 
@@ -104,8 +106,14 @@ def k_core(
     session's shuffle partitions, which are sized for the data).  A pass reads
     the buckets of the vertices the previous pass removed, so more buckets
     make late passes read less.
+
+    A caller that keeps the graph as a bucketed arc table (columns ``a``,
+    ``b``, ``fwd``, ``bucket``, as :func:`arc_table` builds) and its vertex
+    degrees ``(id, degree)`` can pass both as ``arcs`` and ``degree``; the
+    job then neither rewrites the arcs nor counts degrees from them.  This
+    form takes one graph and an integer ``k``.
     """
-    spark = edges.sparkSession
+    spark = edges.sparkSession if edges is not None else arcs.sparkSession
     if buckets is None:
         buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     if not isinstance(k, str):
@@ -115,13 +123,18 @@ def k_core(
     store = StepStore(spark, "k-core", state_dir)
     keys = [*by, "id"]
 
+    given = arcs is not None
+    if given and (degree is None or by or carry):
+        raise ValueError("a given arc table needs its degrees, one graph and an integer k")
     state = store.load_state()
     if state is None:
-        _write_arcs(store, edges, by, carry, buckets)
+        if not given:
+            _write_arcs(store, edges, by, carry, buckets)
         state = {"passes": [], "frontier": [], "done": False}
         store.save_state(state)
 
-    arcs = store.read("arcs")
+    if not given:
+        arcs = store.read("arcs")
     cur_schema = T.StructType(
         [*[arcs.schema[c] for c in by],
          T.StructField("_k", T.IntegerType()),
@@ -136,11 +149,13 @@ def k_core(
         p = len(state["passes"]) + 1
         obs = Observation()
         if p == 1:
-            deg = (
-                arcs.groupBy(*by, kcol.cast("int").alias("_k"), F.col("a").alias("id"))
-                .agg(F.count(F.lit(1)).alias("degree"))
-                .withColumn("removed", F.col("degree") < F.col("_k"))
-            )
+            if given:
+                counted = degree.select(kcol.cast("int").alias("_k"), "id", F.col("degree").cast("bigint"))
+            else:
+                counted = arcs.groupBy(*by, kcol.cast("int").alias("_k"), F.col("a").alias("id")).agg(
+                    F.count(F.lit(1)).alias("degree")
+                )
+            deg = counted.withColumn("removed", F.col("degree") < F.col("_k"))
             removed = F.col("removed")
             metrics = [
                 F.count(F.when(~removed, 1)).alias("survivors"),
@@ -222,6 +237,9 @@ def k_core(
         store.write(core, "core")
         state["core"] = "core"
         store.save_state(state)
+        # The per-pass state tables are no longer read once the core is written.
+        for p in range(1, len(state["passes"]) + 1):
+            store.release(f"cur/pass={p}")
     return PeelResult(edges=store.read("core"), passes=state["passes"], store=store)
 
 
@@ -255,12 +273,18 @@ def core_degrees(core_edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def _write_arcs(store: StepStore, edges: DataFrame, by: Sequence[str], carry: list[str], buckets: int) -> None:
+def arc_table(edges: DataFrame, buckets: int, by: Sequence[str] = (), carry: Sequence[str] = ()) -> DataFrame:
+    """Both directions of every edge, ``(…by, a, b, fwd, bucket)``: ``fwd`` marks the
+    input's own direction and ``bucket`` hashes the first end."""
     e = edges.select(*by, *carry, "src", "dst")
     arcs = e.select(*by, *carry, F.col("src").alias("a"), F.col("dst").alias("b"), F.lit(True).alias("fwd"))
-    arcs = arcs.unionByName(
+    return arcs.unionByName(
         e.select(*by, *carry, F.col("dst").alias("a"), F.col("src").alias("b"), F.lit(False).alias("fwd"))
     ).withColumn("bucket", _bucket(by, "a", buckets))
+
+
+def _write_arcs(store: StepStore, edges: DataFrame, by: Sequence[str], carry: list[str], buckets: int) -> None:
+    arcs = arc_table(edges, buckets, by, carry)
     # Range partitioning on (bucket, a, b) keeps each write task to a run of
     # consecutive buckets (few files) and splits a hub's bucket over tasks.
     store.write(arcs.repartitionByRange(buckets, "bucket", "a", "b"), "arcs", partition_by=["bucket"])

@@ -27,6 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from graphpeel.functions import check_k, edge_ends
 from graphpeel.operators import k_core
+from graphpeel.operators.core import arc_table
 from graphpeel.sources import fs
 
 FEED_SCHEMA = T.StructType(
@@ -260,26 +261,52 @@ CHANGE_SCHEMA = T.StructType(
 )
 
 
-def stream_k_core(stream: DataFrame, k: int, target: str, checkpoint: str) -> StreamingQuery:
+def stream_k_core(
+    stream: DataFrame, k: int, target: str, checkpoint: str, buckets: int | None = None
+) -> StreamingQuery:
     """Keep the k-core of the simple graph of distinct feed pairs current.
 
-    New distinct pairs are appended to ``<target>/pairs``; after each batch
-    the core is peeled again from all pairs seen so far and written as
-    ``<target>/core/batch=<id>``, and the vertices that entered or left the
-    core since the previous batch are appended to ``<target>/changes``.
-    The feed only adds pairs, so a vertex never leaves; the log still
-    records leaves should pairs ever be retracted.
+    The feed only adds pairs, so each batch only adds to the graph: its new
+    distinct pairs are appended to a bucketed arc table
+    (``<target>/arcs/batch=<id>/bucket=<n>``) and their edge ends to the
+    vertex degrees (``<target>/degrees/batch=<id>``, one full table per
+    batch).  The core is then peeled again from those degrees, reading arc
+    buckets only along the removal frontier, and written as
+    ``<target>/core/batch=<id>``; the vertices that entered or left it since
+    the previous batch go to ``<target>/changes``.  Every output of a batch
+    sits in that batch's own folders, so a replayed batch replaces them.
     """
     check_k(k)
     new_pairs = stream_pairs(stream).dropDuplicates(["src", "dst"]).select("src", "dst")
+    spark = stream.sparkSession
+    if buckets is None:
+        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def refresh(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
-        df.write.mode("overwrite").parquet(f"{target}/pairs/batch={batch_id}")
-        pairs = spark.read.parquet(f"{target}/pairs").where(F.col("batch") <= batch_id).select("src", "dst")
-        core = k_core(pairs, k).edges
-        degree = core.select(edge_ends().alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("core_degree"))
-        degree.write.mode("overwrite").parquet(f"{target}/core/batch={batch_id}")
+        pairs = df.persist()
+        arc_table(pairs, buckets).repartitionByRange(buckets, "bucket", "a", "b").write.mode(
+            "overwrite"
+        ).partitionBy("bucket").parquet(f"{target}/arcs/batch={batch_id}")
+        delta = pairs.select(edge_ends().alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("d"))
+        earlier = [b for b in _batches(spark, f"{target}/degrees") if b < batch_id]
+        if earlier:
+            before = spark.read.schema(DEGREE_SCHEMA).parquet(f"{target}/degrees/batch={max(earlier)}")
+            degree = before.join(delta, "id", "full").select(
+                "id", (F.coalesce("degree", F.lit(0)) + F.coalesce("d", F.lit(0))).alias("degree")
+            )
+        else:
+            degree = delta.select("id", F.col("d").alias("degree"))
+        degree.write.mode("overwrite").parquet(f"{target}/degrees/batch={batch_id}")
+        pairs.unpersist()
+        arcs = spark.read.parquet(f"{target}/arcs").where(F.col("batch") <= batch_id)
+        degrees = spark.read.schema(DEGREE_SCHEMA).parquet(f"{target}/degrees/batch={batch_id}")
+        peeled = k_core(None, k, buckets=buckets, arcs=arcs, degree=degrees)
+        core_degree = peeled.edges.select(edge_ends().alias("id")).groupBy("id").agg(
+            F.count(F.lit(1)).alias("core_degree")
+        )
+        core_degree.write.mode("overwrite").parquet(f"{target}/core/batch={batch_id}")
+        peeled.store.release("core")
         now = spark.read.parquet(f"{target}/core/batch={batch_id}").select("id")
         before_batches = [b for b in _batches(spark, f"{target}/core") if b < batch_id]
         if before_batches:
