@@ -10,6 +10,7 @@ graphs at once, and one bad export never stops the others.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import uuid
 
@@ -221,10 +222,13 @@ def export_run_status(spark: SparkSession, folder: str) -> DataFrame:
     return ExportRun(spark, folder).status()
 
 
-def _output_dir(spark: SparkSession, out_dir: str | None) -> str:
+def _output_dir(spark: SparkSession, out_dir: str | None, folder: str) -> str:
+    """``out_dir``, or a default folder of its own for each input folder, so a
+    resumed run never takes another input's files for finished ones."""
     if out_dir:
         return out_dir.rstrip("/")
-    return f"{fs.checkpoint_root(spark)}/graphpeel-output/exports"
+    key = hashlib.sha1(folder.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return f"{fs.checkpoint_root(spark)}/graphpeel-output/exports/{key}"
 
 
 def _finished(spark: SparkSession, out: str, stamps: dict[int, str]) -> list[int]:
@@ -301,7 +305,7 @@ def export_core_vertices(
     files are already in place.  Failed exports write nothing.
     """
     run = ExportRun(spark, folder)
-    _save_run(spark, run, _output_dir(spark, out_dir), resume)
+    _save_run(spark, run, _output_dir(spark, out_dir, folder), resume)
     return run.vertices
 
 
@@ -311,7 +315,7 @@ def export_core_edges(
     """Per good export: canonical edges of the largest connected component of its k-core,
     saved with the vertices as in :func:`export_core_vertices`."""
     run = ExportRun(spark, folder)
-    _save_run(spark, run, _output_dir(spark, out_dir), resume)
+    _save_run(spark, run, _output_dir(spark, out_dir, folder), resume)
     return run.edges
 
 
@@ -325,7 +329,7 @@ def save_graph(
     Same-named files are replaced.  With ``resume``, exports whose two files
     already exist are not written again, so a stopped run does not redo them.
     """
-    paths = _save_run(spark, ExportRun(spark, folder), _output_dir(spark, out_dir), resume)
+    paths = _save_run(spark, ExportRun(spark, folder), _output_dir(spark, out_dir, folder), resume)
     if not paths:
         return spark.createDataFrame([], "export_id bigint, file string, line string")
     path = F.col("_metadata.file_path")
