@@ -15,11 +15,14 @@ import numpy as np
 
 BASE = 0x9E3779B97F4A7C15 | 1
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]  # of BASE and of its inverse
-_is_space = np.zeros(256, bool)
-_is_space[[0x20, *range(0x09, 0x0E)]] = True
+#: Which bytes stand between words.
+SPACES = np.zeros(256, bool)
+SPACES[[0x20, *range(0x09, 0x0E)]] = True
+#: The same with all other ASCII characters that are neither letters nor digits.
+PUNCTUATION = np.array([i < 128 and not chr(i).isalnum() for i in range(256)])
 
 
-def _power_tables(size: int) -> list[np.ndarray]:
+def power_tables(size: int) -> list[np.ndarray]:
     if len(_powers[0]) < size:
         for i, base in enumerate((BASE, pow(BASE, -1, 2**64))):
             steps = np.full(max(size, 1 << 20), base, np.uint64)
@@ -49,30 +52,32 @@ class Words:
     offsets: np.ndarray
 
 
-def hash_words(texts: list[bytes]) -> Words:
-    """All words of ``texts``."""
+def hash_words(texts: list[bytes], between: np.ndarray = SPACES) -> Words:
+    """All words of ``texts``; ``between`` tells which bytes separate them."""
     data = (b"\n".join([b"", *texts, b""])).lower()
     values = np.frombuffer(data, np.uint8)
-    space = _is_space[values]
+    space = between[values]
     edges = np.flatnonzero(space[1:] != space[:-1]) + 1  # data starts and ends with white space
     starts, ends = edges[::2], edges[1::2]
-    powers, inverses = _power_tables(len(data) + 1)
+    powers, inverses = power_tables(len(data) + 1)
     running = np.cumsum((values.astype(np.uint64) + np.uint64(1)) * powers[: len(data)])
     hashes = mix((running[ends - 1] - running[starts - 1]) * inverses[starts])
     offsets = 1 + np.concatenate([[0], np.cumsum([len(t) + 1 for t in texts], dtype=np.int64)])
     return Words(data, starts, ends, hashes, np.searchsorted(starts, offsets), offsets[:-1])
 
 
-def in_groups(texts: Iterable[str | None], bytes_at_once: int = 2_000_000) -> Iterator[Words]:
+def in_groups(
+    texts: Iterable[str | None], between: np.ndarray = SPACES, bytes_at_once: int = 2_000_000
+) -> Iterator[Words]:
     """The words of all texts, in groups of bounded size; a longer text is a group of its own."""
     group: list[bytes] = []
     size = 0
     for text in texts:
         own = (text or "").encode("utf-8", "replace")
         if group and size + len(own) > bytes_at_once:
-            yield hash_words(group)
+            yield hash_words(group, between)
             group, size = [], 0
         group.append(own)
         size += len(own)
     if group:
-        yield hash_words(group)
+        yield hash_words(group, between)
