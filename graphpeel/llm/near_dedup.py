@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from graphpeel.llm.repeats import RepeatFilter
 from graphpeel.llm.shingles import shingle_sets
 from graphpeel.llm.tables import keep
-from graphpeel.llm.words import in_groups, mix
+from graphpeel.llm.words import in_groups, mix, texts_of
 from graphpeel.operators.components import connected_components
 from graphpeel.sources.tables import load_table
 
@@ -66,7 +66,7 @@ def _sign(docs: DataFrame, key: str, text: str, size: int) -> DataFrame:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts, digests, numbers = [], [], []
-            for words in in_groups(batch.column("text").to_pylist()):
+            for words in in_groups(texts_of(batch.column("text"))):
                 for own in shingle_sets(words, size):
                     counts.append(len(own))
                     digests.append(hashlib.blake2b(own.tobytes(), digest_size=16).digest())
@@ -186,7 +186,7 @@ def _confirm(size: int, percent: int):
 
         for batch in batches:
             keys = zip(*[batch.column(c).to_pylist() for c in ("cluster", "low", "high", "node")], strict=True)
-            texts = (s for words in in_groups(batch.column("text").to_pylist()) for s in shingle_sets(words, size))
+            texts = (s for words in in_groups(texts_of(batch.column("text"))) for s in shingle_sets(words, size))
             for (*group, node), own in zip(keys, texts, strict=True):
                 if group != current:
                     if nodes:

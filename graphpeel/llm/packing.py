@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from graphpeel.llm.tables import keep
 from graphpeel.llm.tokens import WordEncoder, encode_texts
+from graphpeel.llm.words import texts_of
 from graphpeel.sources.tables import load_table
 
 SEQUENCE_LENGTH = 4096
@@ -56,7 +57,7 @@ def cut_pieces(
         encoder = WordEncoder.of(tokenizer_file)
         for batch in batches:
             keys, rows = [], []
-            for at, ids in enumerate(encode_texts(encoder, batch.column(1).to_pylist())):
+            for at, ids in enumerate(encode_texts(encoder, texts_of(batch.column(1)))):
                 ids = np.append(ids, np.uint32(END_ID)).astype("<u4")
                 for piece, start in enumerate(range(0, len(ids), length)):
                     own = ids[start : start + length]

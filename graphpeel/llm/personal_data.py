@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphpeel.llm.tables import keep
-from graphpeel.llm.words import PUNCTUATION, Words, hash_words, in_groups, mix
+from graphpeel.llm.words import PUNCTUATION, Words, hash_words, in_groups, mix, texts_of
 from graphpeel.sources.tables import load_table
 
 KINDS = ("email", "ip", "card", "phone", "remove", "generalise")
@@ -121,7 +121,7 @@ def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """
     for batch in batches:
         rows = []
-        for text in batch.column(0).to_pylist():
+        for text in texts_of(batch.column(0)):
             if not text or not (spans := base_spans(text)):
                 continue
             words = hash_words([text.encode("utf-8", "replace")], PUNCTUATION)

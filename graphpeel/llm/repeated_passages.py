@@ -30,20 +30,21 @@ from math import ceil, log2
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphpeel.llm.repeats import RepeatFilter
 from graphpeel.llm.suffix_arrays import common_prefixes, leading_words, suffix_array
 from graphpeel.llm.tables import keep
-from graphpeel.llm.words import mix, power_tables
+from graphpeel.llm.words import mix, power_tables, texts_of
 from graphpeel.sources.tables import load_table
 
 LENGTH = 50
 #: Long enough that unrelated texts hardly share one.
 ANCHOR = 26
 #: Bytes of text that are hashed together, and that one suffix array holds.
-TEXT_AT_ONCE, SHARD = 2_000_000, 2_000_000
+TEXT_AT_ONCE, SHARD = 1_000_000, 1_000_000
 #: Bytes of text per bucket, before anything is ruled out.
 BUCKET = 4_000_000
 #: 64 MB, the most that is broadcast; when it is full, more windows travel.
@@ -84,7 +85,7 @@ def _runs(texts: list[bytes]) -> Runs:
     starts = np.arange(len(text)) + (offsets[:-1] - np.cumsum(np.maximum(sizes - LENGTH + 1, 0)))[text] + np.maximum(
         sizes - LENGTH + 1, 0
     )[text]
-    low = low[starts]
+    low = mix(low[starts])  # minima are small; buckets want even hashes
     new = np.ones(len(low), bool)
     new[1:] = (low[1:] != low[:-1]) | (text[1:] != text[:-1])
     at = np.flatnonzero(new)
@@ -95,7 +96,7 @@ def _runs(texts: list[bytes]) -> Runs:
 def _grouped(column: pa.Array) -> Iterator[tuple[int, list[bytes]]]:
     """Texts of a column in groups of bounded size, with the place of the first."""
     group, size, first = [], 0, 0
-    for at, text in enumerate(column.to_pylist()):
+    for at, text in enumerate(texts_of(column)):
         own = (text or "").encode("utf-8", "replace")
         if group and size + len(own) > TEXT_AT_ONCE:
             yield first, group
@@ -145,7 +146,7 @@ def _by_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[di
     """Rows of each bucket of a partition sorted by bucket."""
     current, rows = None, []
     for batch in batches:
-        for row in batch.to_pylist():
+        for row in (row for at in range(batch.num_rows) for row in batch.slice(at, 1).to_pylist()):
             if row["bucket"] != current and rows:
                 yield current, rows
                 rows = []
@@ -199,11 +200,12 @@ def _windows(shared, bucket_bits: int):
                 one, hashes = which[order[new]], hashes[order[new]]
                 buckets = (runs.anchors[one] >> np.uint64(64 - bucket_bits)).astype(np.int64)
                 lengths = runs.last[one] + LENGTH - runs.first[one]
+                pack = zstandard.ZstdCompressor().compress
                 rows = [
                     (
                         bucket,
-                        np.stack([hashes[p].view(np.int64), low[p], high[p], lengths[p]]).astype("<i8").tobytes(),
-                        runs.data[_gather(runs.first[one[p]], lengths[p])].tobytes(),
+                        pack(np.stack([hashes[p].view(np.int64), low[p], high[p], lengths[p]]).astype("<i8").tobytes()),
+                        pack(runs.data[_gather(runs.first[one[p]], lengths[p])].tobytes()),
                     )
                     for bucket, p in _split(np.argsort(buckets, kind="stable"), buckets)
                 ]
@@ -270,9 +272,10 @@ def earliest(data: np.ndarray, lengths: np.ndarray, low: np.ndarray) -> np.ndarr
 
 def _earlier_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``window``, and runs ``first`` to ``last`` of its strings that stand in document ``earlier``."""
+    unpack = zstandard.ZstdDecompressor().decompress
     for _, rows in _by_bucket(batches):
-        about = np.concatenate([np.frombuffer(r["about"], "<i8").reshape(4, -1) for r in rows], axis=1)
-        data = np.frombuffer(b"".join(r["text"] for r in rows), np.uint8)
+        about = np.concatenate([np.frombuffer(unpack(r["about"]), "<i8").reshape(4, -1) for r in rows], axis=1)
+        data = np.frombuffer(b"".join(unpack(r["text"]) for r in rows), np.uint8)
         del rows
         hashes, low, high, lengths = about
         order = np.argsort(hashes, kind="stable")

@@ -12,6 +12,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 
 BASE = 0x9E3779B97F4A7C15 | 1
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]  # of BASE and of its inverse
@@ -66,6 +67,12 @@ def hash_words(texts: list[bytes], between: np.ndarray = SPACES) -> Words:
     return Words(data, starts, ends, hashes, np.searchsorted(starts, offsets), offsets[:-1])
 
 
+def texts_of(column: pa.Array, rows_at_once: int = 256) -> Iterator[str | None]:
+    """The texts of an Arrow column, of which few are Python objects at a time."""
+    for at in range(0, len(column), rows_at_once):
+        yield from column.slice(at, rows_at_once).to_pylist()
+
+
 def in_groups(
     texts: Iterable[str | None], between: np.ndarray = SPACES, bytes_at_once: int = 2_000_000
 ) -> Iterator[Words]:
