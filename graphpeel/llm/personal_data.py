@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphpeel.llm.tables import keep
-from graphpeel.llm.words import PUNCTUATION, Words, hash_words, in_groups, mix, texts_of
+from graphpeel.llm.words import PUNCTUATION, code_points, hash_words, in_groups, mix, texts_of
 from graphpeel.sources.tables import load_table
 
 KINDS = ("email", "ip", "card", "phone", "remove", "generalise")
@@ -94,18 +94,6 @@ def _entity(kind: int, value: str) -> bytes:
     return f"{kind}:{value.lower() if kind < 2 else NO_DIGIT.sub('', value)}".encode()
 
 
-def _in_code_points(words: Words, at: int) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and ends of the words of text ``at``, in code points of it."""
-    own = slice(words.bounds[at], words.bounds[at + 1])
-    first = words.offsets[at]
-    if first == len(words.data) or own.start == own.stop:
-        return np.empty(0, np.int64), np.empty(0, np.int64)
-    last = words.ends[own.stop - 1]
-    heads = (np.frombuffer(words.data, np.uint8)[first:last] & 0xC0) != 0x80
-    points = np.concatenate([[0], np.cumsum(heads)])
-    return points[words.starts[own] - first], points[words.ends[own] - first]
-
-
 def _covered(starts: np.ndarray, ends: np.ndarray, spans: list[tuple[int, int, int]]) -> np.ndarray:
     """Which words touch a span."""
     inside = np.zeros(len(starts), bool)
@@ -125,7 +113,7 @@ def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             if not text or not (spans := base_spans(text)):
                 continue
             words = hash_words([text.encode("utf-8", "replace")], PUNCTUATION)
-            starts, ends = _in_code_points(words, 0)
+            starts, ends = code_points(words, 0)
             free = np.flatnonzero(~_covered(starts, ends, spans))
             entities = hash_words([_entity(kind, text[a:b]) for a, kind, b in spans], np.arange(256) == 10).hashes
             found: dict[tuple[int, int], int] = {}
@@ -172,7 +160,7 @@ def _find(filter_):
                 texts_hit = np.searchsorted(words.bounds, hits, "right") - 1
                 for text in np.unique(texts_hit).tolist():
                     own = hits[texts_hit == text] - words.bounds[text]
-                    starts, ends = _in_code_points(words, text)
+                    starts, ends = code_points(words, text)
                     own = own[~_covered(starts, ends, spans[at + text])[own]]
                     terms = words.hashes[own + words.bounds[text]].view(np.int64)
                     places[at + text] = list(zip(terms.tolist(), starts[own].tolist(), ends[own].tolist(), strict=True))

@@ -67,6 +67,18 @@ def hash_words(texts: list[bytes], between: np.ndarray = SPACES) -> Words:
     return Words(data, starts, ends, hashes, np.searchsorted(starts, offsets), offsets[:-1])
 
 
+def code_points(words: Words, at: int) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the words of text ``at``, in code points of it."""
+    own = slice(words.bounds[at], words.bounds[at + 1])
+    first = words.offsets[at]
+    if first == len(words.data) or own.start == own.stop:
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    last = words.ends[own.stop - 1]
+    heads = (np.frombuffer(words.data, np.uint8)[first:last] & 0xC0) != 0x80
+    points = np.concatenate([[0], np.cumsum(heads)])
+    return points[words.starts[own] - first], points[words.ends[own] - first]
+
+
 def texts_of(column: pa.Array, rows_at_once: int = 256) -> Iterator[str | None]:
     """The texts of an Arrow column, of which few are Python objects at a time."""
     for at in range(0, len(column), rows_at_once):
