@@ -4,7 +4,6 @@ from graphpeel.functions.columns import (
     DEFAULT_LABEL,
     EDGE_ATTRIBUTE,
     ID_PATTERN,
-    STAMP_FORMAT,
     check_k,
     csv_fields,
     distinct_edge_ends,
@@ -22,7 +21,6 @@ __all__ = [
     "DEFAULT_LABEL",
     "EDGE_ATTRIBUTE",
     "ID_PATTERN",
-    "STAMP_FORMAT",
     "check_k",
     "csv_fields",
     "distinct_edge_ends",

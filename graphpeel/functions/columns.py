@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 # (``\z`` is the very end of the text; ``$`` would also accept a final line break).
 ID_PATTERN = r"^[+-]?[0-9]+\z"
 
-# Stamp that names saved files, in the format yyyyMMdd_HHmmss.
-STAMP_FORMAT = "yyyyMMdd_HHmmss"
-
 # Label given to an edge end that has no vertex row.
 DEFAULT_LABEL = "default"
 
@@ -50,7 +47,7 @@ def distinct_edge_ends(src: str = "src", dst: str = "dst") -> Column:
 def csv_fields(value: str = "value") -> Column:
     """Split a line on every comma, with no quoting or trimming, dropping trailing
     empty fields (a blank line keeps one empty field)."""
-    return F.split(F.regexp_replace(F.col(value), ",+$", ""), ",", -1)
+    return F.split(F.regexp_replace(F.col(value), r",+\z", ""), ",", -1)
 
 
 def field(fields: Column, position: int) -> Column:
@@ -72,14 +69,24 @@ def parse_id(text: Column) -> Column:
     return F.when(is_valid_id(text), text.try_cast("bigint"))
 
 
-def utc_stamp(ts: Column, session_time_zone: str) -> Column:
+def utc_time(ts: Column) -> Column:
+    """Clock and calendar in UTC at an instant, to the second, as a time without a zone.
+
+    Counted from the epoch: a detour over the session's local time would
+    move instants in the hour that a clock change leaves out.
+    """
+    seconds = F.make_dt_interval(secs=F.unix_seconds(ts).cast("decimal(18, 6)"))
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + seconds
+
+
+def utc_stamp(ts: Column) -> Column:
     """Format an instant as yyyyMMdd_HHmmss in UTC, whatever the session time zone."""
-    return F.date_format(F.to_utc_timestamp(ts, session_time_zone), STAMP_FORMAT)
+    return F.translate(utc_time(ts).cast("string"), " -:", "_")
 
 
-def utc_date(ts: Column, session_time_zone: str) -> Column:
+def utc_date(ts: Column) -> Column:
     """The UTC calendar date of an instant, whatever the session time zone."""
-    return F.to_date(F.to_utc_timestamp(ts, session_time_zone))
+    return utc_time(ts).cast("date")
 
 
 def check_k(k) -> int:

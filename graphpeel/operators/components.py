@@ -21,17 +21,17 @@ from pyspark.sql import functions as F
 from graphpeel.operators.steps import StepStore, observed
 
 
-def _large_star(edges: DataFrame, by: Sequence[str], obs: Observation) -> DataFrame:
-    """Join every larger neighbour of a vertex to the vertex's smallest neighbour.
+def _smallest_neighbours(edges: DataFrame, by: Sequence[str], obs: Observation) -> DataFrame:
+    """The smallest of each vertex and its neighbours, ``(…by, a, m)``.
 
     ``obs`` counts the vertices that are not yet a star centre or leaf; zero
-    means the input was already made of stars rooted at component minima.
+    means the input is already made of stars rooted at component minima.
     """
     arcs = edges.select(*by, F.col("hi").alias("a"), F.col("lo").alias("b")).unionByName(
         edges.select(*by, F.col("lo").alias("a"), F.col("hi").alias("b"))
     )
     low = F.col("b") < F.col("a")
-    best = (
+    return (
         arcs.groupBy(*by, "a")
         .agg(
             F.min("b").alias("mb"),
@@ -46,8 +46,16 @@ def _large_star(edges: DataFrame, by: Sequence[str], obs: Observation) -> DataFr
         )
         .select(*by, "a", F.least(F.col("a"), F.col("mb")).alias("m"))
     )
+
+
+def _large_star(edges: DataFrame, best: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Join every larger neighbour of a vertex to the vertex's smallest neighbour.
+
+    ``best`` is a written table, so both sides of the join are plain shuffles
+    and adaptive execution can split a vertex with very many neighbours.
+    """
     return (
-        arcs.where(F.col("b") > F.col("a"))
+        edges.select(*by, F.col("lo").alias("a"), F.col("hi").alias("b"))
         .join(best, [*by, "a"])
         .select(*by, F.col("b").alias("hi"), F.col("m").alias("lo"))
         .distinct()
@@ -66,9 +74,9 @@ def _unsettled(edges: DataFrame, by: Sequence[str]) -> int:
     return per.where((F.col("n_lo") >= 1) & ((F.col("n_hi") >= 1) | (F.col("n_lo") >= 2))).count()
 
 
-def _small_star(edges: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Join a vertex and all its smaller neighbours to the smallest of them."""
-    best = edges.groupBy(*by, "hi").agg(F.min("lo").alias("m"))
+def _small_star(edges: DataFrame, best: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Join a vertex and all its smaller neighbours to the smallest of them
+    (``best``, written like that of :func:`_large_star`)."""
     joined = edges.join(best, [*by, "hi"])
     moved = joined.where(F.col("lo") != F.col("m")).select(
         *by, F.col("lo").alias("hi"), F.col("m").alias("lo")
@@ -91,7 +99,7 @@ def connected_components(
     """
     spark = edges.sparkSession
     store = StepStore(spark, "components", state_dir)
-    state = store.load_state()
+    state = store.load_state(edges, job="components", by=list(by))
     if state is None:
         start = (
             edges.where(F.col("src") != F.col("dst"))
@@ -106,19 +114,23 @@ def connected_components(
         step = state["step"] + 1
         cur = store.read(state["edges"])
         obs = Observation()
-        name = f"stars-{step:05d}"
-        store.write(_large_star(cur, by, obs), name)
+        best = store.write(_smallest_neighbours(cur, by, obs), f"smallest-{step:05d}")
         unsettled = observed(obs, lambda: {"unsettled": _unsettled(cur, by)})["unsettled"]
-        prev = state["edges"]
+        prev = name = state["edges"]
         if unsettled:
+            large = store.write(_large_star(cur, best, by), f"stars-{step:05d}")
+            lowest = large.groupBy(*by, "hi").agg(F.min("lo").alias("m"))
+            lowest = store.write(lowest, f"lowest-{step:05d}")
+            name = f"stars-{step + 1:05d}"
+            store.write(_small_star(large, lowest, by), name)
+            store.release(f"stars-{step:05d}")
+            store.release(f"lowest-{step:05d}")
             step += 1
-            nxt = f"stars-{step:05d}"
-            store.write(_small_star(store.read(name), by), nxt)
-            store.release(name)
-            name = nxt
+        store.release(f"smallest-{step - bool(unsettled):05d}")
         state.update(edges=name, step=step, done=unsettled == 0)
         store.save_state(state)
-        store.release(prev)
+        if name != prev:
+            store.release(prev)
 
     stars = store.read(state["edges"])
     labels = (

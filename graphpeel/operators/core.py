@@ -126,12 +126,15 @@ def k_core(
     given = arcs is not None
     if given and (degree is None or by or carry):
         raise ValueError("a given arc table needs its degrees, one graph and an integer k")
-    state = store.load_state()
+    state = store.load_state(edges, job="k-core", k=k, by=list(by))
     if state is None:
         if not given:
             _write_arcs(store, edges, by, carry, buckets)
-        state = {"passes": [], "frontier": [], "done": False}
+        state = {"passes": [], "frontier": [], "done": False, "buckets": buckets}
         store.save_state(state)
+    elif "core" in state:
+        return PeelResult(edges=store.read("core"), passes=state["passes"], store=store)
+    buckets = state["buckets"]  # those the arcs were written with
 
     if not given:
         arcs = store.read("arcs")
@@ -240,6 +243,7 @@ def k_core(
         # The per-pass state tables are no longer read once the core is written.
         for p in range(1, len(state["passes"]) + 1):
             store.release(f"cur/pass={p}")
+        store.release("arcs")
     return PeelResult(edges=store.read("core"), passes=state["passes"], store=store)
 
 
@@ -318,7 +322,7 @@ def core_numbers(
     if buckets is None:
         buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     store = StepStore(spark, "core-numbers", state_dir)
-    state = store.load_state()
+    state = store.load_state(edges.select("src", "dst"), job="core-numbers")
     if state is None:
         _write_arcs(store, edges.select("src", "dst"), [], [], buckets)
         arcs = store.read("arcs")
@@ -326,8 +330,10 @@ def core_numbers(
             "id", F.col("deg").alias("est"), "deg", F.lit(True).alias("changed")
         )
         store.write(est, "est-00000")
-        state = {"est": "est-00000", "round": 0, "done": False, "changed": None, "reach": None, "frontier": None}
+        state = {"est": "est-00000", "round": 0, "done": False, "changed": None, "reach": None, "frontier": None,
+                 "buckets": buckets}
         store.save_state(state)
+    buckets = state["buckets"]  # those the arcs were written with
 
     arcs = store.read("arcs")
     while not state["done"]:
@@ -345,10 +351,12 @@ def core_numbers(
                 .join(changed_ids, "a", "left_semi")
                 .select(F.col("b").alias("a"))
                 .distinct()
+                # The bucket is a partition of the arcs: only those in use are read.
+                .withColumn("bucket", _bucket([], "a", buckets))
             )
             if state["reach"] <= broadcast_rows:
                 active = F.broadcast(active)
-            active_arcs = arcs.join(active, "a", "left_semi")
+            active_arcs = arcs.join(active, ["bucket", "a"], "left_semi")
         nb = active_arcs.join(est.select(F.col("id").alias("b"), F.col("est").alias("v")), "b")
         counts = nb.groupBy("a", "v").agg(F.count(F.lit(1)).alias("n"))
         w = Window.partitionBy("a").orderBy(F.desc("v")).rowsBetween(Window.unboundedPreceding, 0)

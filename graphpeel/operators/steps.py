@@ -13,10 +13,21 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from graphpeel.sources import fs
 
 
+class ResumeError(ValueError):
+    """A state folder holds the steps of another job, input or parameter."""
+
+
+def fingerprint(rows: DataFrame) -> list[str]:
+    """Row count and sum of row hashes: tells inputs apart whatever their order."""
+    digest = F.sum(F.xxhash64(*rows.columns).cast("decimal(20, 0)"))
+    return [str(x) for x in rows.agg(F.count(F.lit(1)), digest).first()]
+
+
 class StepStore:
     """Folder of per-step tables plus a small JSON document of loop state.
 
@@ -33,6 +44,7 @@ class StepStore:
         self.root = state_dir.rstrip("/")
         self._made: set[str] = set()
         self._schemas: dict = {}
+        self.identity: dict | None = None
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -74,15 +86,26 @@ class StepStore:
             fs.delete(self.spark, path)
             self._made.discard(path)
 
-    def load_state(self) -> dict | None:
-        """Saved loop state, if this store may resume and one was saved."""
+    def load_state(self, rows: DataFrame | None = None, **parameters) -> dict | None:
+        """Saved loop state, if this store may resume and one was saved.
+
+        The state must come from the same input ``rows`` and ``parameters``;
+        :class:`ResumeError` tells which of them differ.
+        """
         if not self.resumable:
             return None
-        return fs.read_json(self.spark, self.path("_state.json"))
+        self.identity = {**parameters, "input": None if rows is None else fingerprint(rows)}
+        state = fs.read_json(self.spark, self.path("_state.json"))
+        if state is not None:
+            saved = state.pop("identity", {})
+            other = [name for name, value in self.identity.items() if saved.get(name) != value]
+            if other:
+                raise ResumeError(f"{self.root} holds a run with another {', '.join(other)}")
+        return state
 
     def save_state(self, state: dict) -> None:
         if self.resumable:
-            fs.write_json(self.spark, self.path("_state.json"), state)
+            fs.write_json(self.spark, self.path("_state.json"), {**state, "identity": self.identity})
 
 
 def observed(obs: Observation, fallback: Callable[[], dict]) -> dict:

@@ -10,6 +10,7 @@ check that no unordered pair is written twice, and fail otherwise.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -36,7 +37,9 @@ from graphpeel.operators import (
     vertex_names,
 )
 from graphpeel.sources import fs, load_table
-from graphpeel.sources.text import save_graph, write_edges as save_edges, write_vertices as save_vertices
+from graphpeel.sources.text import local_stamp, save_graph, vertex_lines
+from graphpeel.sources.text import write_edges as save_edges
+from graphpeel.sources.text import write_vertices as save_vertices
 
 # Default minimum degree of the big-graph core jobs.
 DEFAULT_K = 5
@@ -413,7 +416,7 @@ def k_core_profile(spark: SparkSession, folder: str) -> DataFrame:
 def _output_dir(spark: SparkSession, out_dir: str | None, job: str) -> str:
     if out_dir:
         return out_dir.rstrip("/")
-    return f"{fs.checkpoint_root(spark)}/graphpeel-output/{job}"
+    return f"{fs.checkpoint_root(spark)}/graphpeel-output/{job}-{uuid.uuid4().hex[:12]}"
 
 
 def write_vertices(
@@ -429,6 +432,14 @@ def write_vertices(
     return spark.read.text(path).select(F.col("value").alias("line"))
 
 
+def unwritable_vertices(spark: SparkSession, folder: str, k: int = DEFAULT_K) -> DataFrame:
+    """Vertices of the largest k-core component that :func:`write_vertices` leaves
+    out for their names: ``(id, name)``."""
+    nodes, links = load_graph(spark, folder)
+    vertices, _ = largest_k_core(nodes, links, k)
+    return vertex_lines(vertices)[1]
+
+
 def write_edges(
     spark: SparkSession, folder: str, k: int = DEFAULT_K, out_dir: str | None = None
 ) -> DataFrame:
@@ -460,6 +471,7 @@ def largest_k_core_job(
     component search from their last finished steps.
     """
     check_k(k)
+    stamp = stamp or local_stamp()
     nodes, links = load_graph(spark, folder)
     vertices, edges = largest_k_core(nodes, links, k, state_dir)
     save_graph(vertices, edges, _output_dir(spark, out_dir, "largest_k_core_job"), stamp)
@@ -608,4 +620,9 @@ SELECT CAST(id AS VARCHAR) || ',' || name AS line FROM big_vertices
 WHERE name IS NOT NULL AND NOT regexp_matches(name, '[,\\r\\n]')
 """
 )
+UNWRITABLE_VERTICES_SQL = (
+    _CORED + """
+SELECT id, name FROM big_vertices WHERE name IS NULL OR regexp_matches(name, '[,\\r\\n]')
+"""
+)
 WRITE_EDGES_SQL = _CORED + "SELECT CAST(src AS VARCHAR) || ',' || CAST(dst AS VARCHAR) AS line FROM big_edges"

@@ -35,8 +35,6 @@ from graphpeel.sources.lines import (
     parse_vertex_lines,
     read_report,
 )
-from graphpeel.sources.text import vertex_lines as render_vertices
-from graphpeel.sources.text import writable_name
 
 log = logging.getLogger(__name__)
 
@@ -173,7 +171,6 @@ class ExportRun:
         vrows = good_rows(vparsed, BY).select(*BY, "id", "name")
         erows = good_rows(eparsed, BY).select(*BY, "src", "dst")
         multi = parallel_edges(erows, BY).select(*BY).distinct().withColumn("_multi", F.lit(True))
-        tz = spark.conf.get("spark.sql.session.timeZone")
         status = (
             requests.join(ebad, BY, "left").join(multi, BY, "left").join(vbad, BY, "left")
             .select(
@@ -185,7 +182,7 @@ class ExportRun:
                 .when(F.col("_vbad").isNotNull(), F.lit("bad_vertex_line"))
                 .otherwise(F.lit("ok"))
                 .alias("status"),
-                utc_stamp(F.col("requested_at"), tz).alias("stamp"),
+                utc_stamp(F.col("requested_at")).alias("stamp"),
             )
         )
         self.checks = status
@@ -247,8 +244,7 @@ def _save_run(spark: SparkSession, run: ExportRun, out: str, resume: bool) -> li
 
     All exports are written by one partitioned write (one task per export and
     file) and then moved into place; a file that cannot be moved raises.  An
-    empty result gets two empty files.  Vertices whose names cannot be written
-    as one field are logged and left out.
+    empty result gets two empty files.
     """
     # One row per export request: a bounded list of stamps.
     stamps = {r.export_id: r.stamp for r in run.checks.where(F.col("status") == "ok")
@@ -260,8 +256,9 @@ def _save_run(spark: SparkSession, run: ExportRun, out: str, resume: bool) -> li
         return paths
     ok = spark.createDataFrame(list(todo.items()), "export_id bigint, stamp string")
     named = run.vertices.join(ok, BY)
-    _, rejected = render_vertices(named)
-    nodes = named.where(writable_name("name")).select(
+    # Names come from single fields of lines, so only a CR can be in them; it is
+    # written as it is.
+    nodes = named.where(F.col("name").isNotNull()).select(
         *BY,
         F.concat(F.col("stamp"), F.lit("-nodes.csv")).alias("file"),
         F.concat_ws(",", F.col("id").cast("string"), F.col("name")).alias("value"),
@@ -271,10 +268,6 @@ def _save_run(spark: SparkSession, run: ExportRun, out: str, resume: bool) -> li
         F.concat(F.col("stamp"), F.lit("-edges.csv")).alias("file"),
         F.concat_ws(",", F.col("src").cast("string"), F.col("dst").cast("string")).alias("value"),
     )
-    bad = rejected.count()
-    if bad:
-        sample = [(r.export_id, r.id) for r in rejected.limit(5).collect()]
-        log.warning("%d export vertices not written (unwritable names), e.g. %s", bad, sample)
 
     tmp = f"{out}/_tmp-{uuid.uuid4().hex}"
     nodes.unionByName(edges).repartition(*BY, "file").write.partitionBy(*BY, "file").text(tmp)
@@ -333,7 +326,7 @@ def save_graph(
     if not paths:
         return spark.createDataFrame([], "export_id bigint, file string, line string")
     path = F.col("_metadata.file_path")
-    return spark.read.text(paths).select(
+    return spark.read.option("lineSep", "\n").text(paths).select(
         F.element_at(F.split(path, "/"), -2).cast("bigint").alias("export_id"),
         F.element_at(F.split(path, "/"), -1).alias("file"),
         F.col("value").alias("line"),

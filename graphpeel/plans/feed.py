@@ -8,7 +8,9 @@ in both directions, and a re-delivered observation repeats its whole row
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from graphpeel.functions import check_k, distinct_edge_ends, edge_ends, utc_date
@@ -156,15 +158,24 @@ def merge_feed_into_links(spark: SparkSession, folder: str, out_dir: str | None
     """Upsert the feed's pairs into the link table and write the result as a
     table keyed by the pair.
 
-    The table is a function of its two inputs and is replaced whole, so
-    running the merge again with the same feed changes nothing, and a run
-    stopped half way is repaired by the next one.
+    The table is a function of its two inputs, so running the merge again
+    with the same feed changes nothing.  Every run writes a folder of its own
+    under ``out_dir``; the file ``_current.json`` names it only once it is
+    whole, so a failed or stopped merge leaves the table as it was
+    (:func:`merged_links` reads it).
     """
     links = load_table(spark, folder, "links").select("src", "dst")
     merged = merge_pairs(links, load_feed(spark, folder))
-    out = (out_dir or f"{fs.checkpoint_root(spark)}/graphpeel-output/merged_links").rstrip("/")
-    merged.repartition("src", "dst").write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    run = uuid.uuid4().hex[:12]
+    out = (out_dir or f"{fs.checkpoint_root(spark)}/graphpeel-output/merged_links-{run}").rstrip("/")
+    merged.repartition("src", "dst").write.parquet(f"{out}/run-{run}")
+    fs.write_json(spark, f"{out}/_current.json", f"run-{run}")
+    return merged_links(spark, out)
+
+
+def merged_links(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The table that the last finished merge into ``out_dir`` wrote."""
+    return spark.read.parquet(f"{out_dir.rstrip('/')}/{fs.read_json(spark, f'{out_dir}/_current.json')}")
 
 
 def approx_distinct_pairs_by_source(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
@@ -194,6 +205,40 @@ def approx_heavy_endpoints(spark: SparkSession, folder: str, threshold: float =
     )
 
 
+def _daily_windows(spark: SparkSession, folder: str, days: int) -> tuple[DataFrame, DataFrame]:
+    """``(day)`` for each UTC date with feed rows, and ``(day, src, dst)``: the distinct
+    pairs seen in the ``days`` days up to it."""
+    pairs = feed_pairs(load_feed(spark, folder)).select("src", "dst", utc_date(F.col("seen_at")).alias("seen"))
+    day_list = pairs.select(F.col("seen").alias("day")).distinct()
+    windows = (
+        pairs.distinct()
+        .select("src", "dst", F.explode(F.sequence(F.col("seen"), F.date_add("seen", days - 1))).alias("day"))
+        .join(day_list, "day", "left_semi")
+        .select("day", "src", "dst")
+        .distinct()
+    )
+    return day_list, windows
+
+
+def daily_window_core_changes(
+    spark: SparkSession, folder: str, k: int = DEFAULT_K, days: int = WINDOW_DAYS
+) -> DataFrame:
+    """Accounts that enter or leave the k-core of the trailing window from one day
+    with feed rows to the next: ``(day, id, change)``, the change being ``enter`` or ``leave``."""
+    check_k(k)
+    day_list, windows = _daily_windows(spark, folder, days)
+    members = k_core(windows, k, by=["day"]).edges.select("day", edge_ends().alias("id")).distinct()
+    # One row per date; the date after each is the one its members may leave on.
+    following = day_list.withColumn("next", F.lead("day").over(Window.orderBy("day"))).where("next IS NOT NULL")
+    before = members.join(following, "day").select(F.col("next").alias("day"), "id", F.lit(True).alias("was"))
+    return (
+        members.withColumn("is", F.lit(True))
+        .join(before, ["day", "id"], "full")
+        .where(F.col("is").isNull() | F.col("was").isNull())
+        .select("day", "id", F.when(F.col("is"), "enter").otherwise("leave").alias("change"))
+    )
+
+
 def daily_window_k_core(
     spark: SparkSession, folder: str, k: int = DEFAULT_K, days: int = WINDOW_DAYS
 ) -> DataFrame:
@@ -205,16 +250,7 @@ def daily_window_k_core(
     components run.
     """
     check_k(k)
-    tz = spark.conf.get("spark.sql.session.timeZone")
-    pairs = feed_pairs(load_feed(spark, folder)).select("src", "dst", utc_date(F.col("seen_at"), tz).alias("seen"))
-    seen = pairs.select("src", "dst", "seen").distinct()
-    day_list = pairs.select(F.col("seen").alias("day")).distinct()
-    windows = (
-        seen.select("src", "dst", F.explode(F.sequence(F.col("seen"), F.date_add("seen", days - 1))).alias("day"))
-        .join(day_list, "day", "left_semi")
-        .select("day", "src", "dst")
-        .distinct()
-    )
+    day_list, windows = _daily_windows(spark, folder, days)
     core = k_core(windows, k, by=["day"]).edges
     ids = core.select("day", edge_ends().alias("id")).distinct()
     labels = connected_components(ids, core, by=["day"])

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from graphpeel.functions import check_k
 from graphpeel.operators import undirected_edges
 from graphpeel.plans.big_graph import largest_k_core
-from graphpeel.sources.text import read_edge_file, read_vertex_file, save_graph
+from graphpeel.sources.text import local_stamp, read_edge_file, read_vertex_file, save_graph
 
 
 def largest_k_core_files(
@@ -25,19 +25,21 @@ def largest_k_core_files(
     out_dir: str,
     stamp: str | None = None,
     header: bool = True,
+    save_header: bool = False,
     state_dir: str | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Run the core job from text files and save its result; return
     ``(vertices, edges)`` of the largest connected component of the k-core.
 
     ``vertices_path`` and ``edges_path`` may be files or folders of files.
-    ``header=False`` keeps every line (files saved by this job have no
-    header).  With ``state_dir`` a stopped run resumes its loops.
+    ``header=False`` keeps every line of the input.  With ``save_header`` the
+    saved files begin with a header and read back whole with the defaults.  With ``state_dir`` a stopped run resumes its loops.
     """
     check_k(k)
+    stamp = stamp or local_stamp()
     edges = read_edge_file(spark, edges_path, header).select("src", "dst")
     undirected_edges(edges)
     vertices = read_vertex_file(spark, vertices_path, header)
     core_vertices, core_edges = largest_k_core(vertices, edges, k, state_dir)
-    save_graph(core_vertices, core_edges, out_dir, stamp)
+    save_graph(core_vertices, core_edges, out_dir, stamp, header=save_header)
     return core_vertices, core_edges

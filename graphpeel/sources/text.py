@@ -6,6 +6,7 @@ Readers take a file or a folder of files; writers render headerless
 
 from __future__ import annotations
 
+import datetime
 import logging
 import uuid
 
@@ -85,8 +86,8 @@ def edge_lines(edges: DataFrame) -> DataFrame:
     )
 
 
-def write_single_text(lines: DataFrame, path: str) -> str:
-    """Write one column of lines as exactly one text file at ``path``.
+def write_single_text(lines: DataFrame, path: str, header: str | None = None) -> str:
+    """Write one column of lines as exactly one text file at ``path``, after ``header`` if given.
 
     The upstream plan stays parallel; only the final write runs as one task.
     A file of the same name is replaced; if the new file cannot be moved into
@@ -94,7 +95,13 @@ def write_single_text(lines: DataFrame, path: str) -> str:
     """
     spark = lines.sparkSession
     tmp = f"{path}.{uuid.uuid4().hex}.tmp"
-    lines.select(F.col(lines.columns[0]).alias("value")).repartition(1).write.text(tmp)
+    rows = lines.select(F.col(lines.columns[0]).alias("value"))
+    if header is None:
+        rows = rows.repartition(1)
+    else:
+        first = spark.createDataFrame([(header, 0)], "value string, part int")
+        rows = first.unionByName(rows.withColumn("part", F.lit(1))).repartition(1).sortWithinPartitions("part").drop("part")
+    rows.write.text(tmp)
     parts = [n for n in fs.list_names(spark, tmp) if n.startswith("part-")]
     if len(parts) != 1:
         fs.delete(spark, tmp)
@@ -106,50 +113,63 @@ def write_single_text(lines: DataFrame, path: str) -> str:
     return path
 
 
-def write_vertices(vertices: DataFrame, path: str, single_file: bool = True) -> DataFrame:
-    """Write headerless ``id,name`` lines; return the ids left out for their names.
+def write_vertices(
+    vertices: DataFrame, path: str, single_file: bool = True, header: bool = False
+) -> DataFrame:
+    """Write ``id,name`` lines; return the vertices left out for their names.
 
     A name that is null or holds a comma, CR or LF cannot be written as one
-    field; such vertices are logged and returned instead of written.
+    field.  All such vertices go to a table beside the file, which is
+    returned; the log names it.  ``header`` adds the first line ``Id,name``.
     """
     lines, rejected = vertex_lines(vertices)
     if single_file:
-        write_single_text(lines, path)
+        write_single_text(lines, path, "Id,name" if header else None)
     else:
         lines.select(F.col("line").alias("value")).write.mode("overwrite").text(path)
-    bad = rejected.count()
-    if bad:
-        log.warning("%d vertices not written to %s: unwritable names, e.g. ids %s",
-                    bad, path, [r.id for r in rejected.limit(5).collect()])
+    folder, _, name = path.rpartition("/")
+    # Readers of the folder pass over names that begin with an underscore.
+    left_out = f"{folder}/_{name}-left-out-{uuid.uuid4().hex[:12]}"
+    rejected.write.parquet(left_out)
+    rejected = vertices.sparkSession.read.schema(rejected.schema).parquet(left_out)
+    if bad := rejected.count():
+        log.warning("%d vertices not written to %s: their names cannot be written; see %s", bad, path, left_out)
     return rejected
 
 
-def write_edges(edges: DataFrame, path: str, single_file: bool = True) -> None:
-    """Write headerless ``src,dst`` lines."""
+def write_edges(edges: DataFrame, path: str, single_file: bool = True, header: bool = False) -> None:
+    """Write ``src,dst`` lines; ``header`` adds the first line ``IdSrc,IdDst``."""
     lines = edge_lines(edges)
     if single_file:
-        write_single_text(lines, path)
+        write_single_text(lines, path, "IdSrc,IdDst" if header else None)
     else:
         lines.select(F.col("line").alias("value")).write.mode("overwrite").text(path)
 
 
+def local_stamp() -> str:
+    """The current local time as yyyyMMdd_HHmmss; a job takes it when it starts."""
+    return datetime.datetime.now().strftime("%Y%m%d_%H%M%S")
+
+
 def save_graph(
-    vertices: DataFrame, edges: DataFrame, out_dir: str, stamp: str | None = None, single_file: bool = True
+    vertices: DataFrame,
+    edges: DataFrame,
+    out_dir: str,
+    stamp: str | None = None,
+    single_file: bool = True,
+    header: bool = False,
 ) -> tuple[str, str, DataFrame]:
     """Save a graph as ``<out_dir>/<stamp>-nodes.csv`` and ``<stamp>-edges.csv``.
 
-    Headerless ``id,name`` and ``src,dst`` lines; same-named files are
-    replaced.  ``stamp`` defaults to the current local time as
-    yyyyMMdd_HHmmss.  With ``single_file=False`` each name is a folder of part
+    ``id,name`` and ``src,dst`` lines, with a header if asked for; same-named
+    files are replaced.  ``stamp`` defaults to the current local time as
+    yyyyMMdd_HHmmss (:func:`local_stamp`).  With ``single_file=False`` each name is a folder of part
     files, which keeps the write parallel for large results.  Returns the two
     paths and the vertices left out for their names.
     """
-    import datetime
-
-    if stamp is None:
-        stamp = datetime.datetime.now().strftime("%Y%m%d_%H%M%S")
+    stamp = stamp or local_stamp()
     out = out_dir.rstrip("/")
     nodes_path, edges_path = f"{out}/{stamp}-nodes.csv", f"{out}/{stamp}-edges.csv"
-    rejected = write_vertices(vertices, nodes_path, single_file)
-    write_edges(edges, edges_path, single_file)
+    rejected = write_vertices(vertices, nodes_path, single_file, header)
+    write_edges(edges, edges_path, single_file, header)
     return nodes_path, edges_path, rejected

@@ -28,6 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from graphpeel.functions import check_k, edge_ends
 from graphpeel.operators import k_core
 from graphpeel.operators.core import arc_table
+from graphpeel.operators.steps import ResumeError
 from graphpeel.sources import fs
 
 FEED_SCHEMA = T.StructType(
@@ -229,19 +230,23 @@ def stream_hourly_pairs(stream: DataFrame, target: str, checkpoint: str) -> Stre
     return _start(per_pair, "append", write, checkpoint, "hourly_pairs")
 
 
-def flush_hourly_pairs(spark: SparkSession, rows: DataFrame, target: str, watermark) -> None:
+def flush_hourly_pairs(spark: SparkSession, rows: DataFrame, target: str) -> None:
     """Emit the hours the stream left open at the end of its input.
 
-    ``rows`` is the whole input read as a batch and ``watermark`` the
-    stream's last event-time watermark (an aware ``datetime`` or ``None``);
-    hours ending after it were never emitted.  Written as the batch ``flush``.
+    ``rows`` is the whole input read as a batch.  Hours that a batch of the
+    stream has emitted are known from ``target`` itself, also after a restart
+    without new input, and their rows are passed over before any grouping.
+    Written as the batch ``flush``.
     """
-    kept = _kept_rows(rows).dropDuplicates(["feed_id", "seen_at"])
-    per_pair = kept.groupBy(F.window("seen_at", "1 hour").alias("w"), "src", "dst").agg(
-        F.count(F.lit(1)).alias("n")
-    ).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "src", "dst", "n")
-    if watermark is not None:
-        per_pair = per_pair.where(F.col("window_end") > F.lit(watermark))
+    batches = [f"{target}/batch={b}" for b in _batches(spark, target)]
+    closed = spark.read.schema(HOURLY_SCHEMA).parquet(*batches) if batches else spark.createDataFrame([], HOURLY_SCHEMA)
+    kept = (
+        _kept_rows(rows)
+        .withColumn("window_start", F.window("seen_at", "1 hour").start)
+        .join(closed.select("window_start").distinct(), "window_start", "left_anti")
+        .dropDuplicates(["feed_id", "seen_at"])
+    )
+    per_pair = kept.groupBy("window_start", "src", "dst").agg(F.count(F.lit(1)).alias("n"))
     _hour_totals(per_pair).write.mode("overwrite").parquet(f"{target}/batch=flush")
 
 
@@ -252,6 +257,7 @@ def hourly_pairs_table(spark: SparkSession, target: str) -> DataFrame:
 
 
 CORE_SCHEMA = T.StructType([T.StructField("id", T.LongType()), T.StructField("core_degree", T.LongType())])
+ARC_SCHEMA = "a bigint, b bigint, fwd boolean, batch bigint, bucket int"
 CHANGE_SCHEMA = T.StructType(
     [
         T.StructField("batch", T.LongType()),
@@ -279,8 +285,14 @@ def stream_k_core(
     check_k(k)
     new_pairs = stream_pairs(stream).dropDuplicates(["src", "dst"]).select("src", "dst")
     spark = stream.sparkSession
-    if buckets is None:
-        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # A target keeps the number of buckets and the k that it began with.
+    layout = fs.read_json(spark, f"{target}/_layout.json")
+    if layout is None:
+        layout = {"buckets": buckets or int(spark.conf.get("spark.sql.shuffle.partitions")), "k": k}
+        fs.write_json(spark, f"{target}/_layout.json", layout)
+    if layout["k"] != k:
+        raise ResumeError(f"{target} holds the {layout['k']}-core, not the {k}-core")
+    buckets = layout["buckets"]
 
     def refresh(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
@@ -299,7 +311,7 @@ def stream_k_core(
             degree = delta.select("id", F.col("d").alias("degree"))
         degree.write.mode("overwrite").parquet(f"{target}/degrees/batch={batch_id}")
         pairs.unpersist()
-        arcs = spark.read.parquet(f"{target}/arcs").where(F.col("batch") <= batch_id)
+        arcs = spark.read.schema(ARC_SCHEMA).parquet(f"{target}/arcs").where(F.col("batch") <= batch_id)
         degrees = spark.read.schema(DEGREE_SCHEMA).parquet(f"{target}/degrees/batch={batch_id}")
         peeled = k_core(None, k, buckets=buckets, arcs=arcs, degree=degrees)
         core_degree = peeled.edges.select(edge_ends().alias("id")).groupBy("id").agg(

@@ -69,3 +69,12 @@ def test_bad_line_and_header_copies(spark, scratch):
 def test_bad_k_fails_before_reading(spark, scratch):
     with pytest.raises(ValueError):
         largest_k_core_files(spark, "/nonexistent/v", "/nonexistent/e", 0, scratch)
+
+
+def test_saved_files_with_header_read_back_whole(spark, sample, scratch):
+    v, e = sample
+    out = os.path.join(scratch, "out")
+    first = largest_k_core_files(spark, v, e, 2, out, stamp="s", save_header=True)
+    again = largest_k_core_files(spark, f"{out}/s-nodes.csv", f"{out}/s-edges.csv", 2, f"{out}/again", stamp="s")
+    for one, other in zip(first, again, strict=True):
+        assert sorted(map(tuple, one.collect())) == sorted(map(tuple, other.collect()))

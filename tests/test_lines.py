@@ -1,7 +1,9 @@
 """Parsing raw comma-separated lines: header copies, splitting and id checks."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from graphpeel.functions import csv_fields, utc_date, utc_stamp
 from graphpeel.sources.lines import drop_header, parse_edge_lines, parse_vertex_lines
 
 
@@ -65,3 +67,19 @@ def test_drop_header_uses_first_file_and_drops_every_copy(spark):
     # A variant with a trailing space is kept; a file without a header loses
     # its first line and every copy of it.
     assert kept == {(1, "1,a"), (1, "Id,name "), (2, "6,y")}
+
+
+def test_trailing_commas_go_and_a_carriage_return_stays(spark):
+    lines = spark.createDataFrame([("17,a,\r",), ("1,2,,",)], "value string")
+    assert [r[0] for r in lines.select(csv_fields()).collect()] == [["17", "a", "\r"], ["1", "2"]]
+
+
+def test_stamp_is_utc_in_the_hour_a_clock_change_leaves_out(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+    try:
+        instant = spark.range(1).select(F.timestamp_seconds(F.lit(1774751400)).alias("t"))  # 02:30 UTC, 29 March 2026
+        row = instant.select(utc_stamp(F.col("t")), utc_date(F.col("t")).cast("string")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert tuple(row) == ("20260329_023000", "2026-03-29")

@@ -51,3 +51,35 @@ def test_brand_scan_prunes_part_columns(spark, data_dir):
     scans = [line for line in text.splitlines() if "FileScan parquet" in line]
     assert any("ReadSchema: struct<p_partkey:bigint,p_brand:string>" in s for s in scans)
     assert any("ReadSchema: struct<l_orderkey:bigint,l_partkey:bigint>" in s for s in scans)
+
+
+def test_core_changes_add_up_to_each_days_core(spark, data_dir):
+    from collections import Counter
+
+    from graphpeel.plans import feed
+
+    folder = f"{data_dir}/sf0.001"
+    changes = feed.daily_window_core_changes(spark, folder).collect()
+    moved = Counter()
+    for r in changes:
+        moved[r.day] += 1 if r.change == "enter" else -1
+    size = 0
+    for r in feed.daily_window_k_core(spark, folder).orderBy("day").collect():
+        size += moved[r.day]
+        assert size == r.vertices
+    assert len({(r.day, r.id) for r in changes}) == len(changes)
+
+
+def test_peel_trace_and_profile_equal_plain_peeling(spark, data_dir):
+    from graphpeel.plans import big_graph
+    from tests import model
+
+    folder = f"{data_dir}/sf0.001"
+    links = [tuple(r) for r in spark.read.parquet(f"{folder}/links.parquet").select("src", "dst").collect()]
+    trace = big_graph.peel_trace(spark, folder, k=5).orderBy("pass").collect()
+    core_vertices, core_edges = model.k_core(links, 5)
+    assert trace[-1].removed == 0
+    assert (trace[-1].vertices_left, trace[-1].edges_left) == (len(core_vertices), len(core_edges))
+    for r in big_graph.k_core_profile(spark, folder).collect():
+        vertices, edges = model.k_core(links, r.k)
+        assert (r.vertices, r.edges) == (len(vertices), len(edges))
