@@ -25,6 +25,7 @@ from graphpeel.operators.graph import (
     vertex_count,
     vertex_names,
 )
+from graphpeel.operators.truss import k_truss
 
 __all__ = [
     "MultigraphError",
@@ -41,6 +42,7 @@ __all__ = [
     "feed_pairs",
     "graph_vertex_ids",
     "k_core",
+    "k_truss",
     "label_vertices",
     "largest_component",
     "min_degree_vertices",

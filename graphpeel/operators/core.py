@@ -38,7 +38,6 @@ from graphpeel.operators.graph import k_column
 from graphpeel.operators.steps import StepStore, observed
 
 
-
 @dataclass
 class PeelResult:
     """Edges of the k-core plus what the loop measured on the way."""
@@ -46,6 +45,8 @@ class PeelResult:
     edges: DataFrame
     passes: list[dict] = field(default_factory=list)
     store: StepStore | None = None
+    #: Removed vertices with the pass that removed them, if they were asked for.
+    removals: DataFrame | None = None
 
     def trace(self, total_vertices: int) -> list[dict]:
         """One row per peeling pass, the last one removing nothing.
@@ -92,6 +93,7 @@ def k_core(
     broadcast_rows: int = BROADCAST_ROWS,
     arcs: DataFrame | None = None,
     degree: DataFrame | None = None,
+    keep_removals: bool = False,
 ) -> PeelResult:
     """Peel a simple undirected graph to its k-core and return the core's edges.
 
@@ -112,6 +114,9 @@ def k_core(
     degrees ``(id, degree)`` can pass both as ``arcs`` and ``degree``; the
     job then neither rewrites the arcs nor counts degrees from them.  This
     form takes one graph and an integer ``k``.
+
+    With ``keep_removals`` the result also tells which pass removed each vertex
+    that has edges, ``(…by, id, pass)``.
     """
     spark = edges.sparkSession if edges is not None else arcs.sparkSession
     if buckets is None:
@@ -126,14 +131,15 @@ def k_core(
     given = arcs is not None
     if given and (degree is None or by or carry):
         raise ValueError("a given arc table needs its degrees, one graph and an integer k")
-    state = store.load_state(edges, job="k-core", k=k, by=list(by))
+    state = store.load_state(edges, job="k-core", k=k, by=list(by), removals=keep_removals)
     if state is None:
         if not given:
             _write_arcs(store, edges, by, carry, buckets)
         state = {"passes": [], "frontier": [], "done": False, "buckets": buckets}
         store.save_state(state)
     elif "core" in state:
-        return PeelResult(edges=store.read("core"), passes=state["passes"], store=store)
+        removals = store.read("removals") if keep_removals else None
+        return PeelResult(store.read("core"), state["passes"], store, removals)
     buckets = state["buckets"]  # those the arcs were written with
 
     if not given:
@@ -238,13 +244,15 @@ def k_core(
             .select(*by, *carry, F.col("a").alias("src"), F.col("b").alias("dst"))
         )
         store.write(core, "core")
+        if keep_removals:
+            store.write(cur.where(F.col("removed")).select(*keys, "pass"), "removals")
         state["core"] = "core"
         store.save_state(state)
         # The per-pass state tables are no longer read once the core is written.
         for p in range(1, len(state["passes"]) + 1):
             store.release(f"cur/pass={p}")
         store.release("arcs")
-    return PeelResult(edges=store.read("core"), passes=state["passes"], store=store)
+    return PeelResult(store.read("core"), state["passes"], store, store.read("removals") if keep_removals else None)
 
 
 def peel_once(edges: DataFrame, k: int, by: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:

@@ -28,6 +28,7 @@ from graphpeel.operators import (
     degrees as degree_table,
     graph_vertex_ids,
     k_core as peel,
+    k_truss,
     label_vertices,
     largest_component,
     peel_once,
@@ -371,34 +372,58 @@ def core_numbers(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def k_core_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """For every k from 1 to the deepest non-empty core: vertices, edges, number
-    of components and the largest component of the k-core.
+def _core_hierarchy(links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Components of every k-core ``(k, id, component)``, and the number of edges whose
+    deepest core is the ``level``-core.
 
     Core numbers come from one h-index iteration.  The k-cores are nested, so
-    each vertex and edge is repeated once per level it reaches, and a single
-    connected-components run keyed by ``k`` labels all the cores at once.
+    a single connected-components run keyed by ``k`` labels all of them at once.
     """
-    _, links = load_graph(spark, folder)
     edges = checked_edges(links).select("src", "dst")
     cores = h_index_cores(edges)
     levels = F.explode(F.sequence(F.lit(1), F.col("level"))).alias("k")
     vk = cores.where(F.col("core") >= 1).select("id", F.col("core").alias("level")).select(levels, "id")
-    ek = (
+    leveled = (
         edges.join(cores.select(F.col("id").alias("src"), F.col("core").alias("cs")), "src")
         .join(cores.select(F.col("id").alias("dst"), F.col("core").alias("cd")), "dst")
         .select("src", "dst", F.least("cs", "cd").alias("level"))
-        .where(F.col("level") >= 1)
-        .select(levels, "src", "dst")
     )
-    labels = label_components(vk, ek, by=["k"])
+    labels = label_components(vk, leveled.where("src <> dst").select(levels, "src", "dst"), by=["k"])
+    return labels, leveled.groupBy("level").agg(F.count(F.lit(1)).alias("n"))
+
+
+def k_core_component_membership(spark: SparkSession, folder: str) -> DataFrame:
+    """The nested hierarchy of dense groups: each vertex's component in every k-core that
+    holds it, ``(k, id, component)``."""
+    _, links = load_graph(spark, folder)
+    labels, _ = _core_hierarchy(links)
+    return labels.select(F.col("k").cast("int").alias("k"), "id", "component")
+
+
+def k_truss_edges(spark: SparkSession, folder: str, k: int = 4) -> DataFrame:
+    """Links that hold tight groups together: each lies in at least ``k - 2`` triangles of
+    such links.  ``(src, dst, triangles)``."""
+    _, links = load_graph(spark, folder)
+    return k_truss(checked_edges(links).select("src", "dst"), k)
+
+
+def k_core_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """For every k from 1 to the deepest non-empty core: vertices, edges, number
+    of components and the largest component of the k-core."""
+    _, links = load_graph(spark, folder)
+    labels, edge_levels = _core_hierarchy(links)
     sizes = sizes_of(labels, ["k"])
     per_k = sizes.groupBy("k").agg(
         F.sum("size").alias("vertices"),
         F.count(F.lit(1)).alias("components"),
         F.min(F.struct((-F.col("size")).alias("neg"), F.col("component").alias("c"))).alias("top"),
     )
-    edge_counts = ek.groupBy("k").agg(F.count(F.lit(1)).alias("edges"))
+    # The k-core has the edges of its own level and of all deeper ones.
+    edge_counts = (
+        edge_levels.select(F.explode(F.sequence(F.lit(1), F.col("level"))).alias("k"), "n")
+        .groupBy("k")
+        .agg(F.sum("n").alias("edges"))
+    )
     return per_k.join(edge_counts, "k", "left").select(
         F.col("k").cast("int").alias("k"),
         F.col("vertices").cast("bigint").alias("vertices"),

@@ -14,7 +14,7 @@ import hashlib
 import logging
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from graphpeel.functions import edge_ends, utc_stamp
@@ -158,13 +158,11 @@ def export_multigraph_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return parallel_edges(good_rows(edges, BY).select(*BY, "src", "dst"), BY)
 
 
-class ExportRun:
-    """Status of every export request and the core results of the good ones."""
+class ExportChecks:
+    """Outcome of the checks of every export request, and the graphs of the good ones."""
 
-    def __init__(self, spark: SparkSession, folder: str, skip: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, folder: str):
         requests = _requests(spark, folder)
-        if skip is not None:
-            requests = requests.join(skip.select(*BY), BY, "left_anti")
         vparsed, eparsed = _parsed(spark, folder)
         vbad = line_errors(vparsed).select(*BY).distinct().withColumn("_vbad", F.lit(True))
         ebad = line_errors(eparsed).select(*BY).distinct().withColumn("_ebad", F.lit(True))
@@ -186,14 +184,21 @@ class ExportRun:
             )
         )
         self.checks = status
-        ok = status.where(F.col("status") == "ok").select(*BY, "k")
-        edges = canonical_edges(erows.join(ok, BY)).select(*BY, "k", "src", "dst")
-        core = k_core(edges, "k", by=BY)
+        self.good = status.where(F.col("status") == "ok").select(*BY, "k")
+        self.graph_edges = canonical_edges(erows.join(self.good, BY)).select(*BY, "k", "src", "dst")
+        self.vertex_rows = vrows.join(self.good.select(*BY), BY, "left_semi")
+
+
+class ExportRun(ExportChecks):
+    """The checks of every export request and the core results of the good ones."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        core = k_core(self.graph_edges, "k", by=BY)
         core_edges = core.edges.select(*BY, "src", "dst")
         ids = core_edges.select(*BY, edge_ends().alias("id")).distinct()
         members, comp_edges = largest_component(ids, core_edges, by=BY)
-        vertex_rows = vrows.join(ok.select(*BY), BY, "left_semi")
-        self.vertices = label_vertices(members, vertex_rows, by=BY).select(*BY, "id", "name")
+        self.vertices = label_vertices(members, self.vertex_rows, by=BY).select(*BY, "id", "name")
         self.edges = comp_edges.select(*BY, "src", "dst")
 
     def status(self) -> DataFrame:
@@ -219,6 +224,47 @@ def export_run_status(spark: SparkSession, folder: str) -> DataFrame:
     return ExportRun(spark, folder).status()
 
 
+def export_peel_trace(spark: SparkSession, folder: str) -> DataFrame:
+    """Per good export and peeling pass: vertices removed, vertices and edges left.
+
+    Tells why an upload's core came out small or empty.  The last pass of each
+    export removes nothing.  All exports are peeled together; a vertex without
+    edges goes in the first pass.
+    """
+    run = ExportChecks(spark, folder)
+    removals = k_core(run.graph_edges, "k", by=BY, keep_removals=True).removals
+    ends = run.graph_edges.select(*BY, edge_ends().alias("id"), F.lit(True).alias("linked"))
+    vertices = (
+        ends.unionByName(run.vertex_rows.select(*BY, "id", F.lit(False).alias("linked")))
+        .groupBy(*BY, "id")
+        .agg(F.max("linked").alias("linked"))
+        .join(removals, [*BY, "id"], "left")
+        .select(*BY, F.when(F.col("linked"), F.col("pass")).otherwise(1).alias("pass"), F.lit(1).alias("v"), F.lit(0).alias("e"))
+    )
+    edges = (
+        run.graph_edges.join(removals.withColumnsRenamed({"id": "src", "pass": "p"}), [*BY, "src"], "left")
+        .join(removals.withColumnsRenamed({"id": "dst", "pass": "q"}), [*BY, "dst"], "left")
+        .select(*BY, F.least("p", "q").alias("pass"), F.lit(0).alias("v"), F.lit(1).alias("e"))
+    )
+    # One row per export and pass; what is never removed has no pass.
+    gone = vertices.unionByName(edges).groupBy(*BY, "pass").agg(F.sum("v").alias("v"), F.sum("e").alias("e"))
+    totals = gone.groupBy(*BY).agg(F.sum("v").alias("vs"), F.sum("e").alias("es"), F.max("pass").alias("last"))
+    running = Window.partitionBy(*BY).orderBy("pass")
+    return (
+        run.good.select(*BY)
+        .join(totals, BY, "left")
+        .withColumn("pass", F.explode(F.sequence(F.lit(1), F.coalesce("last", F.lit(0)) + 1)))
+        .join(gone, [*BY, "pass"], "left")
+        .select(
+            *BY,
+            "pass",
+            F.coalesce("v", F.lit(0)).alias("removed"),
+            (F.coalesce("vs", F.lit(0)) - F.coalesce(F.sum("v").over(running), F.lit(0))).alias("vertices_left"),
+            (F.coalesce("es", F.lit(0)) - F.coalesce(F.sum("e").over(running), F.lit(0))).alias("edges_left"),
+        )
+    )
+
+
 def _output_dir(spark: SparkSession, out_dir: str | None, folder: str) -> str:
     """``out_dir``, or a default folder of its own for each input folder, so a
     resumed run never takes another input's files for finished ones."""

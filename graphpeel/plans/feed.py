@@ -18,6 +18,7 @@ from graphpeel.operators import (
     build_graph_vertices,
     component_sizes,
     connected_components,
+    core_numbers,
     feed_pairs,
     k_core,
     label_vertices,
@@ -25,6 +26,7 @@ from graphpeel.operators import (
     parallel_edges as repeated_pairs,
     restrict_edges as induced_edges,
     restrict_vertices as kept_vertices,
+    undirected_edges,
 )
 from graphpeel.sources import fs, load_table
 
@@ -154,6 +156,49 @@ def merge_pairs(links: DataFrame, feed: DataFrame) -> DataFrame:
     )
 
 
+def live_pairs(links: DataFrame, feed: DataFrame, retractions: DataFrame) -> DataFrame:
+    """Pairs that still exist: in the link table or the feed, and not retracted at or
+    after their last sighting.  A retracted pair that the feed never saw is gone.
+
+    One grouped pass over the three inputs; rows with a null end are ignored.
+    """
+    never = F.lit(None).cast("timestamp")
+    ends = [F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")]
+    rows = (
+        links.select(*ends, F.lit(True).alias("known"), never.alias("seen"), never.alias("gone"))
+        .unionByName(feed.select(*ends, F.lit(True).alias("known"), F.col("seen_at").alias("seen"), never.alias("gone"))
+                     .where(feed.src.isNotNull() & feed.dst.isNotNull()))
+        .unionByName(retractions.select(*ends, F.lit(False).alias("known"), never.alias("seen"),
+                                        F.col("retracted_at").alias("gone"))
+                     .where(retractions.src.isNotNull() & retractions.dst.isNotNull()))
+    )
+    pairs = rows.groupBy("src", "dst").agg(
+        F.max("known").alias("known"), F.max("seen").alias("seen"), F.max("gone").alias("gone")
+    )
+    gone = F.col("gone").isNotNull() & (F.col("seen").isNull() | (F.col("gone") >= F.col("seen")))
+    return pairs.where(F.col("known") & ~gone).select("src", "dst")
+
+
+def core_number_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts whose core number changes when the link table is brought up to date
+    with the feed and the retractions: ``(id, core_before, core_after)``.
+
+    The updated links are written as a table, one row per pair.
+    """
+    links = undirected_edges(load_table(spark, folder, "links").select("src", "dst")).select("src", "dst")
+    retractions = load_table(spark, folder, "link_retractions").select("src", "dst", "retracted_at")
+    path = f"{fs.checkpoint_root(spark)}/graphpeel-output/live_links-{uuid.uuid4().hex[:12]}"
+    live = live_pairs(links, load_feed(spark, folder), retractions)
+    live.write.parquet(path)
+    before = core_numbers(links).withColumnRenamed("core", "core_before")
+    after = core_numbers(spark.read.schema(live.schema).parquet(path)).withColumnRenamed("core", "core_after")
+    return (
+        before.join(after, "id", "full")
+        .select("id", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("core_before", "core_after")])
+        .where("core_before <> core_after")
+    )
+
+
 def merge_feed_into_links(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Upsert the feed's pairs into the link table and write the result as a
     table keyed by the pair.
