@@ -6,13 +6,16 @@ difference of the two sizes, as a share of the compressed and of the plain
 size, and the share that is left of the text become a probability by logistic
 regression on other labelled rows.
 
-The fit reads a bounded sample of the labelled rows (``SAMPLE_ROWS`` rows of
-each label and ``SAMPLE_BYTES`` bytes); scoring reads every row.
+The fit reads a bounded sample of the labelled documents, ``SAMPLE_ROWS`` of
+each label.  From half of them the dictionaries take up to ``TEXT_BLOCKS`` blocks
+each, spread evenly over the text, so that no text crowds out others however long
+it is; the other half is compressed whole.  Scoring reads every row whole.
 
 Defined cases: null and empty texts get the score that the fit gives to no
-difference at all; without labels of both kinds every score is the share of
-good labels, 0.5 if there are none; a row whose label is null is not learned
-from, and neither are ids that have both labels.
+difference at all; without labelled documents of both kinds every score is the
+share of good labels, 0.5 if there are none, and the filter keeps all documents;
+a row whose label is null is not learned from, and neither are ids that have both
+labels; of several texts with one id the fit reads one.
 """
 
 from __future__ import annotations
@@ -28,22 +31,29 @@ from pyspark.sql import functions as F
 
 from graphpeel.sources.tables import load_table
 
-#: Labelled rows of each kind that the fit reads, picked by a hash of their id.
+#: Labelled documents of each kind that the fit reads, picked by a hash of their id.
 SAMPLE_ROWS = 3000
-#: Bytes of text of each kind that the fit reads; rows after that are left out.
-SAMPLE_BYTES = 24_000_000
 DICTIONARY_BYTES = 112_640
 #: Blocks are compressed apart, so that a long text cannot be its own dictionary.
 BLOCK_BYTES = 512
+#: Most blocks of one text that a dictionary learns from: 6 MB of each kind in all.
+TEXT_BLOCKS = 8
 LEVEL = 3
 #: Score from which a text counts as good.
 GOOD = 0.7
 
 
-def _dictionary(texts: list[bytes]) -> bytes:
-    blocks = [t[at : at + BLOCK_BYTES] for t in texts for at in range(0, len(t), BLOCK_BYTES)]
+def _spread_blocks(text: bytes) -> list[bytes]:
+    """All blocks of a short text, ``TEXT_BLOCKS`` evenly spread ones of a long text."""
+    starts = range(0, len(text), BLOCK_BYTES)
+    if len(starts) > TEXT_BLOCKS:
+        starts = [i * (len(text) - BLOCK_BYTES) // (TEXT_BLOCKS - 1) for i in range(TEXT_BLOCKS)]
+    return [text[at : at + BLOCK_BYTES] for at in starts]
+
+
+def _dictionary(blocks: list[bytes]) -> bytes:
     try:
-        return zstandard.train_dictionary(DICTIONARY_BYTES, blocks[:12_000]).as_bytes()
+        return zstandard.train_dictionary(DICTIONARY_BYTES, blocks).as_bytes()
     except zstandard.ZstdError:  # too little text to train on: use it as it is
         return b"".join(blocks)[:DICTIONARY_BYTES] or b"\n" * 8
 
@@ -108,41 +118,47 @@ def fit_quality(
     sample_rows: int = SAMPLE_ROWS,
 ) -> QualityModel:
     """Fit on the labelled rows among ``docs``; half of the sample makes the dictionaries."""
+    spark = docs.sparkSession
     kinds = (
         labels.where(F.col(label).isin(0, 1))
         .groupBy(F.col(key).alias("__key"))
         .agg(F.min(label).alias("__label"), F.max(label).alias("__other"))
         .where("__label = __other")
+        .join(docs.select(F.col(key).alias("__key")), "__key", "left_semi")
     )
-    counts = {r["__label"]: r["count"] for r in kinds.groupBy("__label").count().collect()}
+    counts = {int(r["__label"]): r["count"] for r in kinds.groupBy("__label").count().collect()}
     if len(counts) < 2:
         share = float(counts.get(1, 0) > 0) if counts else 0.5
         return QualityModel(b"", b"", (), (), (share,))
-    rows = []
+    learned, held = [], []
     for kind in (0, 1):
         some = kinds.where(F.col("__label") == kind).orderBy(F.xxhash64("__key"), "__key").limit(sample_rows)
-        found = (
-            docs.join(F.broadcast(some), F.col(key) == F.col("__key"))
-            .select(F.coalesce(F.col(text), F.lit("")).alias("t"), F.xxhash64("__key").alias("h"))
-            .withColumn("size", F.octet_length("t"))
-        )
-        # Sizes first, so that the driver never holds more text than the bound.
-        total, last = 0, None
-        for r in found.select("h", "size").orderBy("h", "size").limit(2 * sample_rows).collect():
-            total += r["size"]
-            if total > SAMPLE_BYTES:
-                break
-            last = r["h"]
-        if last is not None:
-            rows += [(kind, r["h"], r["t"].encode("utf-8", "replace")) for r in found.where(F.col("h") <= last).collect()]
-    rows.sort(key=lambda r: r[1:])
-    halves = {kind: [t for k, _, t in rows if k == kind] for kind in (0, 1)}
-    good, bad = (_dictionary(halves[kind][::2]) for kind in (1, 0))
-    sizes = _Sizes(good, bad)
-    held = [(kind, t) for kind in (0, 1) for t in (halves[kind][1::2] or halves[kind])]
-    x, y = np.array([sizes.features(t) for _, t in held]).reshape(-1, 3), np.array([float(kind) for kind, _ in held])
-    if len(set(y)) < 2:
-        return QualityModel(b"", b"", (), (), (counts[1] / sum(counts.values()),))
+        rows = [(r["__key"], kind) for r in some.select("__key").collect()]
+        learned += rows[::2]
+        held += rows[1::2] or rows
+
+    def read(sample: list[tuple], value: Column) -> list:
+        """Label and ``value`` of each document of the sample, in a fixed order."""
+        chosen = spark.createDataFrame(sample, f"__key {kinds.schema['__key'].dataType.simpleString()}, __label int")
+        found = docs.join(F.broadcast(chosen), F.col(key) == F.col("__key")).select("__key", "__label", value.alias("value"))
+        return found.groupBy("__key", "__label").agg(F.min("value").alias("value")).orderBy("__label", "__key").collect()
+
+    @F.pandas_udf("array<binary>")
+    def blocks(texts: pd.Series) -> pd.Series:
+        return pd.Series([_spread_blocks((t or "").encode("utf-8", "replace")) for t in texts])
+
+    parts = read(learned, blocks(F.col(text)))
+    good, bad = (_dictionary([bytes(b) for r in parts if r["__label"] == kind for b in r["value"]]) for kind in (1, 0))
+    shared = spark.sparkContext.broadcast((good, bad))
+
+    @F.pandas_udf("array<double>")
+    def features(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        sizes = _Sizes(*shared.value)
+        for texts in batches:
+            yield pd.Series([list(sizes.features((t or "").encode("utf-8", "replace"))) for t in texts])
+
+    measured = read(held, features(F.col(text)))
+    x, y = np.array([r["value"] for r in measured]), np.array([float(r["__label"]) for r in measured])
     mean, scale = x.mean(0), x.std(0) + 1e-9
     w = _logistic((x - mean) / scale, y)
     # The sample holds both kinds about equally; the corpus does not.
@@ -163,7 +179,9 @@ def score_quality(docs: DataFrame, model: QualityModel, text: str = "text", colu
 
 
 def keep_good(docs: DataFrame, model: QualityModel, text: str = "text", least: float = GOOD) -> DataFrame:
-    """The documents whose score is at least ``least``, with all their columns."""
+    """The documents whose score is at least ``least``, with all their columns; all if the model learned nothing."""
+    if not model.good:
+        return docs
     return score_quality(docs, model, text, "__score").where(F.col("__score") >= least).drop("__score")
 
 

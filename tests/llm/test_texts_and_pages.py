@@ -115,6 +115,20 @@ def test_quality_on_held_out_rows(spark):
     assert all(0 <= r.score <= 1 for r in odd)
     unlabelled = quality.fit_quality(docs, labels.limit(0))
     assert {r.score for r in quality.score_quality(docs.limit(3), unlabelled).collect()} == {0.5}
+    assert quality.keep_good(docs, unlabelled).count() == docs.count()
+    # One very long text, the first that the fit reads of its label, does not hide the others.
+    first = labels.where("quality = 0").selectExpr("min_by(doc_id, xxhash64(doc_id))").first()[0]
+    long = docs.selectExpr("doc_id", f"if(doc_id = {first}, repeat(text, 30000), text) text")
+    assert long.selectExpr("max(length(text))").first()[0] > 24_000_000
+    held = quality.score_quality(docs.where("doc_id >= 400"), quality.fit_quality(long, labels)).collect()
+    assert np.mean([(r.score >= quality.GOOD) == (r.doc_id % 5 > 0) for r in held]) > 0.97
+
+
+def test_dictionaries_see_all_of_a_long_text():
+    text = bytes(range(256)) * 1000 + b"the end"
+    blocks = quality._spread_blocks(text)
+    assert len(blocks) == quality.TEXT_BLOCKS and text.startswith(blocks[0]) and text.endswith(blocks[-1])
+    assert b"".join(quality._spread_blocks(text[:4000])) == text[:4000] and quality._spread_blocks(b"") == []
 
 
 def plain_spans(text):
