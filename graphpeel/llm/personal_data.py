@@ -9,8 +9,8 @@ entity e and N documents in all, the term leaves -log2(n(t, e) / n(t)) bits of
 doubt about e, and tells log2(n(t, e) N / (n(t) n(e))) bits.  Terms that leave
 little doubt are marked to be removed, those that leave some to be generalised.
 
-Copies of a text are no evidence: a term needs ``CONTEXTS`` different
-surroundings of the same entity.
+Copies of a text are no evidence: a term needs ``DIFFERENT`` documents of
+different text next to the same entity.  A footer that many documents share is.
 
 Defined cases: null and empty texts have no spans; spans count code points,
 their end is exclusive; each kind is searched from left to right without
@@ -20,6 +20,7 @@ spans of different kinds may overlap.
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Iterator
 from itertools import chain
@@ -30,12 +31,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphpeel.llm.tables import keep
-from graphpeel.llm.words import PUNCTUATION, code_points, hash_words, in_groups, mix, texts_of
+from graphpeel.llm.words import PUNCTUATION, code_points, hash_words, in_groups, texts_of
 from graphpeel.sources.tables import load_table
 
 KINDS = ("email", "ip", "card", "phone", "remove", "generalise")
-#: Different surroundings in which a term must stand next to an entity.
-CONTEXTS = 3
+#: Documents of different text in which a term must stand next to an entity.
+DIFFERENT = 3
 #: Words on either side of an entity that count as next to it.
 NEAR = 5
 #: Bits of doubt up to which a term is removed, or generalised.
@@ -103,7 +104,7 @@ def _covered(starts: np.ndarray, ends: np.ndarray, spans: list[tuple[int, int, i
 
 
 def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``entity``, ``term`` and ``context`` for the words around each entity, once per document.
+    """``entity``, ``term`` and ``content`` (a digest of the text) for the words around each entity, once per document.
 
     The term 0 stands for the entity itself.
     """
@@ -112,20 +113,20 @@ def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for text in texts_of(batch.column(0)):
             if not text or not (spans := base_spans(text)):
                 continue
-            words = hash_words([text.encode("utf-8", "replace")], PUNCTUATION)
+            data = text.encode("utf-8", "replace")
+            content = int.from_bytes(hashlib.blake2b(data, digest_size=8).digest(), "little")
+            words = hash_words([data], PUNCTUATION)
             starts, ends = code_points(words, 0)
             free = np.flatnonzero(~_covered(starts, ends, spans))
             entities = hash_words([_entity(kind, text[a:b]) for a, kind, b in spans], np.arange(256) == 10).hashes
-            found: dict[tuple[int, int], int] = {}
+            found = set()
             for (first, _, last), entity in zip(spans, entities.tolist(), strict=True):
                 left, right = np.searchsorted(starts[free], [first, last])
                 near = free[max(left - NEAR, 0) : right + NEAR]
-                context = int(mix(np.sort(words.hashes[near]).sum(keepdims=True, dtype=np.uint64))[0]) if len(near) else 0
-                for term in (0, *words.hashes[near].tolist()):
-                    found.setdefault((entity, term), context)
-            rows += [(*pair, context) for pair, context in found.items()]
+                found.update((entity, term) for term in (0, *words.hashes[near].tolist()))
+            rows += [(*pair, content) for pair in found]
         columns = np.array(rows, np.uint64).reshape(-1, 3).view(np.int64).T
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["entity", "term", "context"])
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["entity", "term", "content"])
 
 
 def _term_filter(terms: DataFrame) -> np.ndarray | None:
@@ -203,7 +204,7 @@ def revealing_terms(found: DataFrame, near: DataFrame) -> DataFrame:
     share = F.least(F.col("n_both") / F.col("n_term"), F.lit(1.0))
     doubt, told = -F.log2(share), F.log2(share * total / F.col("n_entity"))
     return (
-        near.where((F.col("contexts") >= CONTEXTS) & (F.col("term") != 0))
+        near.where((F.col("different") >= DIFFERENT) & (F.col("term") != 0))
         .withColumnRenamed("documents", "n_both")
         .join(terms, "term")
         .join(entities, "entity")
@@ -221,12 +222,12 @@ def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text")
     spark = docs.sparkSession
     near = keep(
         docs.select(text)
-        .mapInArrow(_surroundings, "entity long, term long, context long")
+        .mapInArrow(_surroundings, "entity long, term long, content long")
         .groupBy("entity", "term")
-        .agg(F.count(F.lit(1)).alias("documents"), F.countDistinct("context").alias("contexts")),
+        .agg(F.count(F.lit(1)).alias("documents"), F.countDistinct("content").alias("different")),
         "surroundings",
     )
-    candidates = near.where((F.col("contexts") >= CONTEXTS) & (F.col("term") != 0)).select("term").distinct()
+    candidates = near.where((F.col("different") >= DIFFERENT) & (F.col("term") != 0)).select("term").distinct()
     filter_ = spark.sparkContext.broadcast(_term_filter(candidates))
     kind = docs.schema[key].dataType.simpleString()
     span = "array<struct<first: long, kind: int, last: long>>"

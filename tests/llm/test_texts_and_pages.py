@@ -169,6 +169,17 @@ def test_revealing_words_are_removed(spark):
     assert personal_data.find_personal_data(no_documents(spark)).count() == 0
 
 
+def test_shared_footers_reveal_and_copies_do_not(spark):
+    # Made-up people and addresses.
+    footer = "our office desk has a clerk Quixby q@y.org call any day before noon"
+    docs = [f"text{i} about{i} {footer}" for i in range(6)] + ["a clerk Vexlor v@y.org call any day"] * 6
+    docs += [f"our office desk has a clerk call any day before noon {i}" for i in range(80)]
+    clean = personal_data.sanitise(spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string"))
+    texts = {r.doc_id: r.text for r in clean.collect()}
+    assert texts[3] == "text3 about3 our office desk has a clerk  [email] call any day before noon"
+    assert texts[7] == "a clerk Vexlor [email] call any day" and texts[20] == docs[20]
+
+
 def test_archive_round_trip(spark):
     pages = [(1, "u", "same"), (7, "v\r\nX: y", "same"), (7, "v", "same"), (3, None, None), (4, "w", ""), (5, "é", "<p>é\r\n\r\n")]
     df = spark.createDataFrame(pages, "page_id long, url string, html string")
