@@ -1,16 +1,16 @@
 """Find personal data, and the words that give it away.
 
 Addresses and numbers are found by pattern: e-mail, IP, payment card and
-phone.  Each distinct one is a protected entity.  A word that stands next to an
-entity in several different contexts, and hardly anywhere else, reveals it even
-where the entity itself is hidden.  How much is measured over the whole corpus:
-with ``n(t)`` documents that hold the term t, ``n(t, e)`` of them next to the
-entity e and N documents in all, the term leaves -log2(n(t, e) / n(t)) bits of
-doubt about e, and tells log2(n(t, e) N / (n(t) n(e))) bits.  Terms that leave
-little doubt are marked to be removed, those that leave some to be generalised.
+phone.  Each distinct one is a protected entity.  A word that stands in the same
+documents as an entity, and in few others, reveals it even where the entity itself
+is hidden.  How much is measured over the whole corpus: with ``n(t)`` documents
+that hold the term t, ``n(t, e)`` of them with the entity e as well and N documents
+in all, the term leaves -log2(n(t, e) / n(t)) bits of doubt about e, and tells
+log2(n(t, e) N / (n(t) n(e))) bits.  Terms that leave little doubt are marked to be
+removed, those that leave some to be generalised.
 
-Copies of a text are no evidence: a term needs ``DIFFERENT`` documents of
-different text next to the same entity.  A footer that many documents share is.
+Copies of a text are no evidence: texts that are equal but for white space count as
+one document, and a term must share ``DIFFERENT`` documents with the entity.
 
 Defined cases: null and empty texts have no spans; spans count code points,
 their end is exclusive; each kind is searched from left to right without
@@ -20,7 +20,6 @@ spans of different kinds may overlap.
 
 from __future__ import annotations
 
-import hashlib
 import re
 from collections.abc import Iterator
 from itertools import chain
@@ -30,15 +29,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from graphpeel.llm.exact_dedup import drop_exact_copies
 from graphpeel.llm.tables import keep
 from graphpeel.llm.words import PUNCTUATION, code_points, hash_words, in_groups, texts_of
 from graphpeel.sources.tables import load_table
 
 KINDS = ("email", "ip", "card", "phone", "remove", "generalise")
-#: Documents of different text in which a term must stand next to an entity.
+#: Documents of different text that a term must share with an entity.
 DIFFERENT = 3
-#: Words on either side of an entity that count as next to it.
-NEAR = 5
+#: Pairs of an entity and a term that a worker hands over together.
+PAIRS_AT_ONCE = 500_000
 #: Bits of doubt up to which a term is removed, or generalised.
 REMOVE_BITS, GENERALISE_BITS = 0.5, 1.0
 #: Bits that a term must tell at least.
@@ -103,30 +103,89 @@ def _covered(starts: np.ndarray, ends: np.ndarray, spans: list[tuple[int, int, i
     return inside
 
 
-def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``entity``, ``term`` and ``content`` (a digest of the text) for the words around each entity, once per document.
+def _entities_of(text: str, spans: list[tuple[int, int, int]]) -> np.ndarray:
+    """Hashes of the distinct entities of a text."""
+    return np.unique(hash_words([_entity(kind, text[a:b]) for a, kind, b in spans], np.arange(256) == 10).hashes)
+
+
+def _passes(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which hashes the filter lets through."""
+    slots = hashes & np.uint64(8 * len(bits) - 1)
+    return (bits[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+
+def _entities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``term``: the entities of each document, once per document."""
+    for batch in batches:
+        found = [_entities_of(t, spans) for t in texts_of(batch.column(0)) if t and (spans := base_spans(t))]
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([np.empty(0, np.uint64), *found]).view(np.int64))], ["term"])
+
+
+def _pairs(filter_):
+    """``entity`` and ``term`` for all words of the documents that hold an entity of the filter, once per document.
 
     The term 0 stands for the entity itself.
     """
-    for batch in batches:
-        rows = []
-        for text in texts_of(batch.column(0)):
+
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: list[tuple[np.ndarray, np.ndarray]] = []
+
+        def gathered() -> pa.RecordBatch:
+            columns = [np.concatenate([np.empty(0, np.uint64), *c]) for c in (zip(*found, strict=True) if found else ((), ()))]
+            found.clear()
+            return pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c in columns], ["entity", "term"])
+
+        size = 0
+        for text in chain.from_iterable(texts_of(batch.column(0)) for batch in batches):
             if not text or not (spans := base_spans(text)):
                 continue
-            data = text.encode("utf-8", "replace")
-            content = int.from_bytes(hashlib.blake2b(data, digest_size=8).digest(), "little")
-            words = hash_words([data], PUNCTUATION)
-            starts, ends = code_points(words, 0)
-            free = np.flatnonzero(~_covered(starts, ends, spans))
-            entities = hash_words([_entity(kind, text[a:b]) for a, kind, b in spans], np.arange(256) == 10).hashes
-            found = set()
-            for (first, _, last), entity in zip(spans, entities.tolist(), strict=True):
-                left, right = np.searchsorted(starts[free], [first, last])
-                near = free[max(left - NEAR, 0) : right + NEAR]
-                found.update((entity, term) for term in (0, *words.hashes[near].tolist()))
-            rows += [(*pair, content) for pair in found]
-        columns = np.array(rows, np.uint64).reshape(-1, 3).view(np.int64).T
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["entity", "term", "content"])
+            entities = _entities_of(text, spans)
+            entities = entities[_passes(filter_.value, entities)]
+            if not len(entities):
+                continue
+            words = hash_words([text.encode("utf-8", "replace")], PUNCTUATION)
+            terms = np.unique(np.append(words.hashes[~_covered(*code_points(words, 0), spans)], np.uint64(0)))
+            for entity in entities:
+                found.append((np.full(len(terms), entity), terms))
+                size += len(terms)
+                if size >= PAIRS_AT_ONCE:
+                    yield gathered()
+                    size = 0
+        yield gathered()
+
+    return pairs
+
+
+def _holders(filter_):
+    """``term`` and ``documents``: how many texts of a group hold each term of the filter.
+
+    The term 0 stands for all texts.
+    """
+
+    def holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column(0).to_pylist()
+            at = 0
+            for words in in_groups(texts, PUNCTUATION):
+                size = len(words.bounds) - 1
+                hit = _passes(filter_.value, words.hashes)
+                for i in range(size):
+                    if spans := base_spans(texts[at + i] or ""):
+                        hit[words.bounds[i] : words.bounds[i + 1]] &= ~_covered(*code_points(words, i), spans)
+                places = np.flatnonzero(hit)
+                owner, terms = np.searchsorted(words.bounds, places, "right") - 1, words.hashes[places]
+                order = np.lexsort((owner, terms))
+                owner, terms = owner[order], terms[order]
+                new = np.ones(len(terms), bool)  # once per document
+                new[1:] = (terms[1:] != terms[:-1]) | (owner[1:] != owner[:-1])
+                terms, documents = np.unique(terms[new], return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.append(terms, np.uint64(0)).view(np.int64)), pa.array(np.append(documents, size), pa.int64())],
+                    ["term", "documents"],
+                )
+                at += size
+
+    return holders
 
 
 def _term_filter(terms: DataFrame) -> np.ndarray | None:
@@ -156,8 +215,7 @@ def _find(filter_):
             places: list[list[tuple]] = [[] for _ in texts]
             at = 0
             for words in in_groups(texts, PUNCTUATION) if bits is not None else ():
-                slots = words.hashes & np.uint64(8 * len(bits) - 1)
-                hits = np.flatnonzero(bits[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8) & 1)
+                hits = np.flatnonzero(_passes(bits, words.hashes))
                 texts_hit = np.searchsorted(words.bounds, hits, "right") - 1
                 for text in np.unique(texts_hit).tolist():
                     own = hits[texts_hit == text] - words.bounds[text]
@@ -194,23 +252,34 @@ def _joined(spans: str):
     return F.expr(f"concat_ws(',', transform({spans}, s -> concat_ws(':', array({names})[s.kind], s.first, s.last)))")
 
 
-def revealing_terms(found: DataFrame, near: DataFrame) -> DataFrame:
-    """Terms that give an entity away: ``term`` and what to do (``kind``)."""
-    entities = near.where("term = 0").select("entity", F.col("documents").alias("n_entity"))
-    terms = found.select("row", F.explode(F.array_distinct("places.term")).alias("term")).groupBy("term").agg(
-        F.count(F.lit(1)).alias("n_term")
-    )
-    total = found.count()
-    share = F.least(F.col("n_both") / F.col("n_term"), F.lit(1.0))
+def revealing_terms(docs: DataFrame, key: str, text: str) -> DataFrame | None:
+    """Terms that give an entity away: ``term`` and what to do (``kind``); null if no entity is in enough documents."""
+    spark = docs.sparkSession
+    documents = F.count(F.lit(1)).alias("documents")
+    entities = docs.select(text).mapInArrow(_entities, "term long").groupBy("term").agg(documents)
+    repeated = _term_filter(keep(entities.where(F.col("documents") >= DIFFERENT), "repeated-entities"))
+    if repeated is None:
+        return None
+    distinct = drop_exact_copies(docs.select(key, text), key, text).select(text)
+    pairs = distinct.mapInArrow(_pairs(spark.sparkContext.broadcast(repeated)), "entity long, term long")
+    both = keep(pairs.groupBy("entity", "term").agg(documents).where(F.col("documents") >= DIFFERENT), "shared-documents")
+    candidates = _term_filter(both.where("term != 0").select("term").distinct())
+    if candidates is None:
+        return None
+    holders = distinct.mapInArrow(_holders(spark.sparkContext.broadcast(candidates)), "term long, documents long")
+    terms = keep(holders.groupBy("term").agg(F.sum("documents").alias("n_term")), "term-documents")
+    total = terms.where("term = 0").first()["n_term"]
+    share = F.col("documents") / F.col("n_term")
     doubt, told = -F.log2(share), F.log2(share * total / F.col("n_entity"))
-    return (
-        near.where((F.col("different") >= DIFFERENT) & (F.col("term") != 0))
-        .withColumnRenamed("documents", "n_both")
+    return keep(
+        both.where("term != 0")
         .join(terms, "term")
-        .join(entities, "entity")
-        .where((doubt <= GENERALISE_BITS) & (told >= TOLD_BITS))
+        .where(doubt <= GENERALISE_BITS)
+        .join(both.where("term = 0").select("entity", F.col("documents").alias("n_entity")), "entity")
+        .where(told >= TOLD_BITS)
         .groupBy("term")
-        .agg(F.min(F.when(doubt <= REMOVE_BITS, KINDS.index("remove")).otherwise(KINDS.index("generalise"))).alias("kind"))
+        .agg(F.min(F.when(doubt <= REMOVE_BITS, KINDS.index("remove")).otherwise(KINDS.index("generalise"))).alias("kind")),
+        "revealing-terms",
     )
 
 
@@ -220,15 +289,8 @@ def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text")
     Spans are arrays of ``(first, kind, last)``; the kind counts in ``KINDS``.
     """
     spark = docs.sparkSession
-    near = keep(
-        docs.select(text)
-        .mapInArrow(_surroundings, "entity long, term long, content long")
-        .groupBy("entity", "term")
-        .agg(F.count(F.lit(1)).alias("documents"), F.countDistinct("content").alias("different")),
-        "surroundings",
-    )
-    candidates = near.where((F.col("different") >= DIFFERENT) & (F.col("term") != 0)).select("term").distinct()
-    filter_ = spark.sparkContext.broadcast(_term_filter(candidates))
+    terms = revealing_terms(docs, key, text)
+    filter_ = spark.sparkContext.broadcast(None if terms is None else _term_filter(terms))
     kind = docs.schema[key].dataType.simpleString()
     span = "array<struct<first: long, kind: int, last: long>>"
     found = keep(
@@ -241,7 +303,8 @@ def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text")
         .withColumn("row", F.monotonically_increasing_id()),
         "spans",
     )
-    terms = keep(revealing_terms(found, near), "revealing-terms")
+    if terms is None:
+        terms = spark.createDataFrame([], "term long, kind int")
     marks = (
         found.select("row", F.inline("places"))
         .join(terms, "term")

@@ -180,6 +180,17 @@ def test_shared_footers_reveal_and_copies_do_not(spark):
     assert texts[7] == "a clerk Vexlor [email] call any day" and texts[20] == docs[20]
 
 
+def test_words_far_from_an_entity_reveal_it(spark):
+    # Made-up people and numbers.
+    filler = "one two three four five six seven eight"
+    docs = [f"{i} Quixby {filler if i > 3 else ''} +49 30 1234567 {filler}" for i in range(10)]
+    docs += [f"{filler} {i}" for i in range(100)]
+    clean = personal_data.sanitise(spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string"))
+    texts = {r.doc_id: r.text for r in clean.collect()}
+    assert texts[2] == f"2   [phone] {filler}" and texts[7] == f"7  {filler} [phone] {filler}"
+    assert texts[50] == docs[50]
+
+
 def test_archive_round_trip(spark):
     pages = [(1, "u", "same"), (7, "v\r\nX: y", "same"), (7, "v", "same"), (3, None, None), (4, "w", ""), (5, "é", "<p>é\r\n\r\n")]
     df = spark.createDataFrame(pages, "page_id long, url string, html string")
