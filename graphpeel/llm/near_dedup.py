@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from graphpeel.llm.repeats import RepeatFilter
 from graphpeel.llm.shingles import shingle_sets
 from graphpeel.llm.tables import keep
-from graphpeel.llm.words import in_groups, mix, texts_of
+from graphpeel.llm.words import in_groups, mix, new_seed, texts_of
 from graphpeel.operators.components import connected_components
 from graphpeel.sources.tables import load_table
 
@@ -60,13 +60,13 @@ def signature(hashes: np.ndarray) -> np.ndarray:
     return low
 
 
-def _sign(docs: DataFrame, key: str, text: str, size: int) -> DataFrame:
+def _sign(docs: DataFrame, key: str, text: str, size: int, seed: int) -> DataFrame:
     """Per row: ``id``, ``content`` (hash of the text), ``n_shingles``, ``digest`` of the set, ``numbers``."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts, digests, numbers = [], [], []
-            for words in in_groups(texts_of(batch.column("text"))):
+            for words in in_groups(texts_of(batch.column("text")), seed=seed):
                 for own in shingle_sets(words, size):
                     counts.append(len(own))
                     digests.append(hashlib.blake2b(own.tobytes(), digest_size=16).digest())
@@ -172,7 +172,7 @@ def link_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return component
 
 
-def _confirm(size: int, percent: int):
+def _confirm(size: int, percent: int, seed: int):
     """Links within each cluster of a partition sorted by cluster and block."""
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -186,7 +186,7 @@ def _confirm(size: int, percent: int):
 
         for batch in batches:
             keys = zip(*[batch.column(c).to_pylist() for c in ("cluster", "low", "high", "node")], strict=True)
-            texts = (s for words in in_groups(texts_of(batch.column("text"))) for s in shingle_sets(words, size))
+            texts = (s for words in in_groups(texts_of(batch.column("text")), seed=seed) for s in shingle_sets(words, size))
             for (*group, node), own in zip(keys, texts, strict=True):
                 if group != current:
                     if nodes:
@@ -205,7 +205,8 @@ def group_near_copies(
     docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80
 ) -> DataFrame:
     """One row per document: ``key``, ``n_shingles``, ``component_id`` and ``kept``."""
-    rows = keep(_sign(docs, key, text, words), "signatures")
+    seed = new_seed()
+    rows = keep(_sign(docs, key, text, words, seed), "signatures")
     order = F.struct(F.col("id").isNull().alias("unnamed"), "id", "row", "content")
     classes = keep(
         rows.where("n_shingles > 0")
@@ -254,7 +255,7 @@ def group_near_copies(
         .select("cluster", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "node", "text")
         .repartition("cluster", "low", "high")
         .sortWithinPartitions("cluster", "low", "high", "node")
-        .mapInArrow(_confirm(words, percent), "src long, dst long")
+        .mapInArrow(_confirm(words, percent, seed), "src long, dst long")
         .where("src <> dst")
         .distinct(),
         "links",

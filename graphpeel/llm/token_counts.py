@@ -51,7 +51,7 @@ def _trees(tokenizer_file: str):
         encoder = WordEncoder.of(tokenizer_file)
         for batch in batches:
             segments, sums = [], []
-            for words in in_groups(texts_of(batch.column("text"))):
+            for words in in_groups(texts_of(batch.column("text")), seed=encoder.seed):
                 before = np.concatenate([[0], np.cumsum(encoder.encode(words)[1])])
                 for at, (first, last) in enumerate(zip(words.bounds[:-1], words.bounds[1:], strict=True)):
                     cuts = np.arange(first + WORDS, last, WORDS)  # words that begin a segment, but for the first

@@ -16,7 +16,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 from tokenizers import Tokenizer
 
-from graphpeel.llm.words import Words, in_groups
+from graphpeel.llm.words import Words, in_groups, new_seed
 
 #: Words a worker remembers; it starts anew beyond that.
 MAX_WORDS = 1_500_000
@@ -96,6 +96,8 @@ class WordEncoder:
         vocabulary = self.tokenizer.get_vocab()
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
+        #: Words must be hashed with this seed.
+        self.seed = new_seed()
         self._forget()
 
     @staticmethod
@@ -167,7 +169,7 @@ class WordEncoder:
 
 def encode_texts(encoder: WordEncoder, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
     """All ids of each text, in order, as unsigned 32-bit integers; none for null."""
-    for words in in_groups(texts):
+    for words in in_groups(texts, seed=encoder.seed):
         ids, lengths = encoder.encode(words)
         ends = np.concatenate([[0], np.cumsum(lengths)])[words.bounds]
         yield from np.split(ids, ends[1:-1])

@@ -1,13 +1,18 @@
 """Words of many texts at once, as 64-bit hashes, with numpy alone.
 
 A word is the longest run of bytes other than space and 0x09-0x0D, with A-Z
-in lower case.  The hash is a polynomial in an odd number, modulo 2^64,
-taken from running sums over the whole buffer, so no word becomes a Python
-object.
+in lower case.  The hash of a short word is a polynomial in an odd number,
+modulo 2^64, taken from running sums over the whole buffer, so it does not
+become a Python object.  Polynomials of long words can agree whatever the
+number is, so words over ``SHORT`` bytes get a keyed digest.  Both depend on a
+seed.  Jobs that take equal hashes for equal words draw it anew for each run
+(:func:`new_seed`), so no text can be written to collide.
 """
 
 from __future__ import annotations
 
+import hashlib
+import os
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -15,7 +20,9 @@ import numpy as np
 import pyarrow as pa
 
 BASE = 0x9E3779B97F4A7C15 | 1
-_powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]  # of BASE and of its inverse
+#: Bytes of the longest word whose hash is a polynomial.
+SHORT = 32
+_powers: dict[int, list[np.ndarray]] = {}  # of a base and of its inverse
 #: Which bytes stand between words.
 SPACES = np.zeros(256, bool)
 SPACES[[0x20, *range(0x09, 0x0E)]] = True
@@ -23,13 +30,24 @@ SPACES[[0x20, *range(0x09, 0x0E)]] = True
 PUNCTUATION = np.array([i < 128 and not chr(i).isalnum() for i in range(256)])
 
 
-def power_tables(size: int) -> list[np.ndarray]:
-    if len(_powers[0]) < size:
-        for i, base in enumerate((BASE, pow(BASE, -1, 2**64))):
-            steps = np.full(max(size, 1 << 20), base, np.uint64)
+def new_seed() -> int:
+    """A seed for one run of a job; its tasks must all get the same."""
+    return int.from_bytes(os.urandom(8), "little")
+
+
+def power_tables(size: int, base: int = BASE) -> list[np.ndarray]:
+    """Powers of ``base`` and of its inverse; a process remembers those of its last few bases."""
+    tables = _powers.pop(base, None)
+    if tables is None or len(tables[0]) < size:
+        tables = []
+        for factor in (base, pow(base, -1, 2**64)):
+            steps = np.full(max(size, 1 << 20), factor, np.uint64)
             steps[0] = 1
-            _powers[i] = np.cumprod(steps)
-    return _powers
+            tables.append(np.cumprod(steps))
+    _powers[base] = tables
+    if len(_powers) > 3:
+        del _powers[next(iter(_powers))]
+    return tables
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -53,16 +71,20 @@ class Words:
     offsets: np.ndarray
 
 
-def hash_words(texts: list[bytes], between: np.ndarray = SPACES) -> Words:
+def hash_words(texts: list[bytes], between: np.ndarray = SPACES, seed: int = 0) -> Words:
     """All words of ``texts``; ``between`` tells which bytes separate them."""
     data = (b"\n".join([b"", *texts, b""])).lower()
     values = np.frombuffer(data, np.uint8)
     space = between[values]
     edges = np.flatnonzero(space[1:] != space[:-1]) + 1  # data starts and ends with white space
     starts, ends = edges[::2], edges[1::2]
-    powers, inverses = power_tables(len(data) + 1)
+    powers, inverses = power_tables(len(data) + 1, BASE ^ seed | 1)
     running = np.cumsum((values.astype(np.uint64) + np.uint64(1)) * powers[: len(data)])
     hashes = mix((running[ends - 1] - running[starts - 1]) * inverses[starts])
+    key = seed.to_bytes(8, "little")
+    for at in np.flatnonzero(ends - starts > SHORT).tolist():
+        word = data[starts[at] : ends[at]]
+        hashes[at] = int.from_bytes(hashlib.blake2b(word, digest_size=8, key=key).digest(), "little")
     offsets = 1 + np.concatenate([[0], np.cumsum([len(t) + 1 for t in texts], dtype=np.int64)])
     return Words(data, starts, ends, hashes, np.searchsorted(starts, offsets), offsets[:-1])
 
@@ -86,7 +108,7 @@ def texts_of(column: pa.Array, rows_at_once: int = 256) -> Iterator[str | None]:
 
 
 def in_groups(
-    texts: Iterable[str | None], between: np.ndarray = SPACES, bytes_at_once: int = 2_000_000
+    texts: Iterable[str | None], between: np.ndarray = SPACES, bytes_at_once: int = 2_000_000, seed: int = 0
 ) -> Iterator[Words]:
     """The words of all texts, in groups of bounded size; a longer text is a group of its own."""
     group: list[bytes] = []
@@ -94,9 +116,9 @@ def in_groups(
     for text in texts:
         own = (text or "").encode("utf-8", "replace")
         if group and size + len(own) > bytes_at_once:
-            yield hash_words(group, between)
+            yield hash_words(group, between, seed)
             group, size = [], 0
         group.append(own)
         size += len(own)
     if group:
-        yield hash_words(group, between)
+        yield hash_words(group, between, seed)
