@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from graphpeel.llm.exact_dedup import drop_exact_copies
 from graphpeel.llm.tables import keep
-from graphpeel.llm.words import PUNCTUATION, code_points, hash_words, in_groups, texts_of
+from graphpeel.llm.words import PUNCTUATION, code_points, hash_words, in_groups, new_seed, texts_of
 from graphpeel.sources.tables import load_table
 
 KINDS = ("email", "ip", "card", "phone", "remove", "generalise")
@@ -103,9 +103,9 @@ def _covered(starts: np.ndarray, ends: np.ndarray, spans: list[tuple[int, int, i
     return inside
 
 
-def _entities_of(text: str, spans: list[tuple[int, int, int]]) -> np.ndarray:
+def _entities_of(text: str, spans: list[tuple[int, int, int]], seed: int) -> np.ndarray:
     """Hashes of the distinct entities of a text."""
-    return np.unique(hash_words([_entity(kind, text[a:b]) for a, kind, b in spans], np.arange(256) == 10).hashes)
+    return np.unique(hash_words([_entity(kind, text[a:b]) for a, kind, b in spans], np.arange(256) == 10, seed).hashes)
 
 
 def _passes(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -114,17 +114,21 @@ def _passes(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (bits[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
-def _entities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _entities(seed: int):
     """``term``: the entities of each document, once per document."""
-    for batch in batches:
-        found = [_entities_of(t, spans) for t in texts_of(batch.column(0)) if t and (spans := base_spans(t))]
-        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([np.empty(0, np.uint64), *found]).view(np.int64))], ["term"])
+
+    def entities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [_entities_of(t, spans, seed) for t in texts_of(batch.column(0)) if t and (spans := base_spans(t))]
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([np.empty(0, np.uint64), *found]).view(np.int64))], ["term"])
+
+    return entities
 
 
-def _pairs(filter_):
+def _pairs(filter_, seed: int):
     """``entity`` and ``term`` for all words of the documents that hold an entity of the filter, once per document.
 
-    The term 0 stands for the entity itself.
+    The term 0 stands for the entity itself, and the entity 0 for any of them.
     """
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,13 +143,13 @@ def _pairs(filter_):
         for text in chain.from_iterable(texts_of(batch.column(0)) for batch in batches):
             if not text or not (spans := base_spans(text)):
                 continue
-            entities = _entities_of(text, spans)
+            entities = _entities_of(text, spans, seed)
             entities = entities[_passes(filter_.value, entities)]
             if not len(entities):
                 continue
-            words = hash_words([text.encode("utf-8", "replace")], PUNCTUATION)
+            words = hash_words([text.encode("utf-8", "replace")], PUNCTUATION, seed)
             terms = np.unique(np.append(words.hashes[~_covered(*code_points(words, 0), spans)], np.uint64(0)))
-            for entity in entities:
+            for entity in (np.uint64(0), *entities):
                 found.append((np.full(len(terms), entity), terms))
                 size += len(terms)
                 if size >= PAIRS_AT_ONCE:
@@ -156,34 +160,45 @@ def _pairs(filter_):
     return pairs
 
 
-def _holders(filter_):
-    """``term`` and ``documents``: how many texts of a group hold each term of the filter.
+def _holders(filter_, seed: int):
+    """``term`` and ``documents``: how many of a task's texts hold each term of the filter.
 
     The term 0 stands for all texts.
     """
 
     def holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        terms, documents = np.zeros(1, np.uint64), np.zeros(1, np.int64)
+        new: list[np.ndarray] = []  # each term once per document
+
+        def summed() -> tuple[np.ndarray, np.ndarray]:
+            every, places = np.unique(np.concatenate([terms, *new]), return_inverse=True)
+            counts = np.bincount(places[len(terms) :], minlength=len(every))
+            counts[places[: len(terms)]] += documents
+            new.clear()
+            return every, counts
+
         for batch in batches:
             texts = batch.column(0).to_pylist()
             at = 0
-            for words in in_groups(texts, PUNCTUATION):
+            for words in in_groups(texts, PUNCTUATION, seed=seed):
                 size = len(words.bounds) - 1
                 hit = _passes(filter_.value, words.hashes)
                 for i in range(size):
                     if spans := base_spans(texts[at + i] or ""):
                         hit[words.bounds[i] : words.bounds[i + 1]] &= ~_covered(*code_points(words, i), spans)
                 places = np.flatnonzero(hit)
-                owner, terms = np.searchsorted(words.bounds, places, "right") - 1, words.hashes[places]
-                order = np.lexsort((owner, terms))
-                owner, terms = owner[order], terms[order]
-                new = np.ones(len(terms), bool)  # once per document
-                new[1:] = (terms[1:] != terms[:-1]) | (owner[1:] != owner[:-1])
-                terms, documents = np.unique(terms[new], return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.append(terms, np.uint64(0)).view(np.int64)), pa.array(np.append(documents, size), pa.int64())],
-                    ["term", "documents"],
-                )
+                owner, own = np.searchsorted(words.bounds, places, "right") - 1, words.hashes[places]
+                order = np.lexsort((owner, own))
+                owner, own = owner[order], own[order]
+                first = np.ones(len(own), bool)
+                first[1:] = (own[1:] != own[:-1]) | (owner[1:] != owner[:-1])
+                new.append(own[first])
+                documents[0] += size  # 0 is the smallest of the terms
+                if sum(map(len, new)) >= PAIRS_AT_ONCE:
+                    terms, documents = summed()
                 at += size
+        terms, documents = summed()
+        yield pa.RecordBatch.from_arrays([pa.array(terms.view(np.int64)), pa.array(documents)], ["term", "documents"])
 
     return holders
 
@@ -204,7 +219,7 @@ def _term_filter(terms: DataFrame) -> np.ndarray | None:
     return bits.reshape(-1)
 
 
-def _find(filter_):
+def _find(filter_, seed: int):
     """Base spans of every text, and the places of the words that pass the filter."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -214,7 +229,7 @@ def _find(filter_):
             spans = [base_spans(t or "") for t in texts]
             places: list[list[tuple]] = [[] for _ in texts]
             at = 0
-            for words in in_groups(texts, PUNCTUATION) if bits is not None else ():
+            for words in in_groups(texts, PUNCTUATION, seed=seed) if bits is not None else ():
                 hits = np.flatnonzero(_passes(bits, words.hashes))
                 texts_hit = np.searchsorted(words.bounds, hits, "right") - 1
                 for text in np.unique(texts_hit).tolist():
@@ -252,27 +267,31 @@ def _joined(spans: str):
     return F.expr(f"concat_ws(',', transform({spans}, s -> concat_ws(':', array({names})[s.kind], s.first, s.last)))")
 
 
-def revealing_terms(docs: DataFrame, key: str, text: str) -> DataFrame | None:
+def revealing_terms(docs: DataFrame, key: str, text: str, seed: int) -> DataFrame | None:
     """Terms that give an entity away: ``term`` and what to do (``kind``); null if no entity is in enough documents."""
     spark = docs.sparkSession
     documents = F.count(F.lit(1)).alias("documents")
-    entities = docs.select(text).mapInArrow(_entities, "term long").groupBy("term").agg(documents)
+    entities = docs.select(text).mapInArrow(_entities(seed), "term long").groupBy("term").agg(documents)
     repeated = _term_filter(keep(entities.where(F.col("documents") >= DIFFERENT), "repeated-entities"))
     if repeated is None:
         return None
     distinct = drop_exact_copies(docs.select(key, text), key, text).select(text)
-    pairs = distinct.mapInArrow(_pairs(spark.sparkContext.broadcast(repeated)), "entity long, term long")
+    pairs = distinct.mapInArrow(_pairs(spark.sparkContext.broadcast(repeated), seed), "entity long, term long")
     both = keep(pairs.groupBy("entity", "term").agg(documents).where(F.col("documents") >= DIFFERENT), "shared-documents")
-    candidates = _term_filter(both.where("term != 0").select("term").distinct())
+    # A term in more documents than this leaves too much doubt about every
+    # entity; those that hold any entity are enough to rule out common words.
+    most = F.max(F.when(F.col("entity") != 0, F.col("documents"))) * 2**GENERALISE_BITS
+    here = F.max(F.when(F.col("entity") == 0, F.col("documents")))
+    candidates = _term_filter(keep(both.where("term != 0").groupBy("term").agg((here <= most).alias("rare")).where("rare"), "rare-terms"))
     if candidates is None:
         return None
-    holders = distinct.mapInArrow(_holders(spark.sparkContext.broadcast(candidates)), "term long, documents long")
+    holders = distinct.mapInArrow(_holders(spark.sparkContext.broadcast(candidates), seed), "term long, documents long")
     terms = keep(holders.groupBy("term").agg(F.sum("documents").alias("n_term")), "term-documents")
     total = terms.where("term = 0").first()["n_term"]
     share = F.col("documents") / F.col("n_term")
     doubt, told = -F.log2(share), F.log2(share * total / F.col("n_entity"))
     return keep(
-        both.where("term != 0")
+        both.where("term != 0 AND entity != 0")
         .join(terms, "term")
         .where(doubt <= GENERALISE_BITS)
         .join(both.where("term = 0").select("entity", F.col("documents").alias("n_entity")), "entity")
@@ -289,14 +308,15 @@ def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text")
     Spans are arrays of ``(first, kind, last)``; the kind counts in ``KINDS``.
     """
     spark = docs.sparkSession
-    terms = revealing_terms(docs, key, text)
+    seed = new_seed()
+    terms = revealing_terms(docs, key, text, seed)
     filter_ = spark.sparkContext.broadcast(None if terms is None else _term_filter(terms))
     kind = docs.schema[key].dataType.simpleString()
     span = "array<struct<first: long, kind: int, last: long>>"
     found = keep(
         docs.select(key, text)
         .mapInArrow(
-            _find(filter_),
+            _find(filter_, seed),
             f"id {kind}, n_email long, n_ip long, n_card long, n_phone long, base {span}, "
             "places array<struct<term: long, first: long, last: long>>",
         )
