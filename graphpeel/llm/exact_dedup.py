@@ -63,27 +63,28 @@ def drop_exact_copies(docs: DataFrame, key: str = "doc_id", text: str = "text")
 
     Texts that occur once never leave their partition.
     """
-    rows = docs.withColumn("__digest", text_digest(F.col(text)))
-    digests = keep(rows.select(F.col(key).alias("id"), F.col("__digest").alias("digest")), "digests")
-    filter_ = RepeatFilter(digests, "digest", digests.count())
-    marked = filter_.mark(rows, "__digest", "__suspect")
-    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id")).alias("first")
-    winners = keep(
-        filter_.mark(digests, "digest", "suspect")
-        .where("suspect")
-        .groupBy(F.col("digest").alias("__digest"))
-        .agg(first)
-        .select("__digest", F.col("first.id").alias("__first")),
-        "winners",
+    content = F.xxhash64(text)
+    digests = keep(
+        docs.select(F.col(key).alias("id"), text_digest(F.col(text)).alias("digest"), content.alias("content")), "digests"
     )
-    # Rows that repeat the key as well as the text are still several here.
+    marked = RepeatFilter(digests, "digest", digests.count()).mark(digests, "digest", "suspect")
+    suspects = marked.where("suspect").select("id", "digest", "content")
+    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "content")).alias("first")
+    groups = keep(suspects.groupBy("digest").agg(first, F.count(F.lit(1)).alias("n")).where("n > 1"), "groups")
+    stays = F.col("id").eqNullSafe(F.col("first.id")) & (F.col("content") == F.col("first.content"))
+    repeated = keep(suspects.join(groups, "digest").select("id", "content", stays.alias("stays")), "repeated")
+    # From here on a row is known by its key and a hash of its text, which cost
+    # less than its digest.  Those that stay are here too: they may be repeated.
+    rows = RepeatFilter(repeated, "content", repeated.count(), times=1).mark(
+        docs.withColumn("__content", content), "__content", "__suspect"
+    )
+    gone = repeated.where("NOT stays").select(F.col("id").alias("__id"), F.col("content").alias("__c"))
     staying = (
-        marked.where("__suspect")
-        .join(winners, "__digest")
-        .where(F.col(key).eqNullSafe(F.col("__first")))
-        .dropDuplicates(["__digest"])
+        rows.where("__suspect")
+        .join(gone, F.col(key).eqNullSafe(F.col("__id")) & (F.col("__content") == F.col("__c")), "left_anti")
+        .dropDuplicates([key, "__content"])
     )
-    return marked.where("NOT __suspect").select(*docs.columns).unionByName(staying.select(*docs.columns))
+    return rows.where("NOT __suspect").select(*docs.columns).unionByName(staying.select(*docs.columns))
 
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -109,9 +109,16 @@ def _entities_of(text: str, spans: list[tuple[int, int, int]], seed: int) -> np.
 
 
 def _passes(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """Which hashes the filter lets through."""
-    slots = hashes & np.uint64(8 * len(bits) - 1)
-    return (bits[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+    """Which hashes the filter lets through: those whose two bits are set."""
+
+    def is_set(slots: np.ndarray) -> np.ndarray:
+        slots = slots & np.uint64(8 * len(bits) - 1)
+        return (bits[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+    passed = is_set(hashes)
+    some = np.flatnonzero(passed)
+    passed[some] = is_set(hashes[some] >> np.uint64(32))
+    return passed
 
 
 def _entities(seed: int):
@@ -125,6 +132,20 @@ def _entities(seed: int):
     return entities
 
 
+def _holding(filter_, seed: int):
+    """The documents that hold an entity of the filter: ``id`` and ``text``."""
+
+    def holding(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            held = [
+                bool(t and (spans := base_spans(t)) and _passes(filter_.value, _entities_of(t, spans, seed)).any())
+                for t in texts_of(batch.column(1))
+            ]
+            yield batch.filter(pa.array(held, pa.bool_())).rename_columns(["id", "text"])
+
+    return holding
+
+
 def _pairs(filter_, seed: int):
     """``entity`` and ``term`` for all words of the documents that hold an entity of the filter, once per document.
 
@@ -208,10 +229,12 @@ def _term_filter(terms: DataFrame) -> np.ndarray | None:
     count = terms.count()
     if not count:
         return None
-    size = min(MAX_FILTER_BITS, max(2**15, 2 ** int(np.ceil(np.log2(16 * count)))))
-    slot = F.col("term").bitwiseAND(F.lit(size - 1))
-    blocks = terms.groupBy(F.shiftright(slot, 15).alias("block")).agg(
-        F.bitmap_construct_agg(slot.bitwiseAND(F.lit(2**15 - 1))).alias("bits")
+    # Few words pass by chance, so what tasks hand on grows with the terms' own places.
+    size = min(MAX_FILTER_BITS, max(2**20, 2 ** int(np.ceil(np.log2(512 * count)))))
+    both = F.array("term", F.shiftrightunsigned("term", 32))
+    slots = terms.select(F.explode(both).alias("slot")).select(F.col("slot").bitwiseAND(F.lit(size - 1)).alias("slot"))
+    blocks = slots.groupBy(F.shiftright("slot", 15).alias("block")).agg(
+        F.bitmap_construct_agg(F.col("slot").bitwiseAND(F.lit(2**15 - 1))).alias("bits")
     )
     bits = np.zeros((size >> 15, 4096), np.uint8)
     for row in blocks.toLocalIterator():  # at most MAX_FILTER_BITS in all
@@ -275,8 +298,10 @@ def revealing_terms(docs: DataFrame, key: str, text: str, seed: int) -> DataFram
     repeated = _term_filter(keep(entities.where(F.col("documents") >= DIFFERENT), "repeated-entities"))
     if repeated is None:
         return None
-    distinct = drop_exact_copies(docs.select(key, text), key, text).select(text)
-    pairs = distinct.mapInArrow(_pairs(spark.sparkContext.broadcast(repeated), seed), "entity long, term long")
+    filter_ = spark.sparkContext.broadcast(repeated)
+    kind = docs.schema[key].dataType.simpleString()
+    holding = keep(docs.select(key, text).mapInArrow(_holding(filter_, seed), f"id {kind}, text string"), "holding-entities")
+    pairs = drop_exact_copies(holding, "id", "text").select("text").mapInArrow(_pairs(filter_, seed), "entity long, term long")
     both = keep(pairs.groupBy("entity", "term").agg(documents).where(F.col("documents") >= DIFFERENT), "shared-documents")
     # A term in more documents than this leaves too much doubt about every
     # entity; those that hold any entity are enough to rule out common words.
@@ -285,6 +310,7 @@ def revealing_terms(docs: DataFrame, key: str, text: str, seed: int) -> DataFram
     candidates = _term_filter(keep(both.where("term != 0").groupBy("term").agg((here <= most).alias("rare")).where("rare"), "rare-terms"))
     if candidates is None:
         return None
+    distinct = drop_exact_copies(docs.select(key, text), key, text).select(text)
     holders = distinct.mapInArrow(_holders(spark.sparkContext.broadcast(candidates), seed), "term long, documents long")
     terms = keep(holders.groupBy("term").agg(F.sum("documents").alias("n_term")), "term-documents")
     total = terms.where("term = 0").first()["n_term"]
