@@ -9,6 +9,7 @@ from graphpeel.operators.components import (
     top_component,
 )
 from graphpeel.operators.core import PeelResult, core_degrees, core_numbers, k_core, peel_once
+from graphpeel.operators.departure import core_dependents
 from graphpeel.operators.graph import (
     MultigraphError,
     build_graph_vertices,
@@ -37,6 +38,7 @@ __all__ = [
     "component_vertices",
     "connected_components",
     "core_degrees",
+    "core_dependents",
     "core_numbers",
     "degrees",
     "feed_pairs",

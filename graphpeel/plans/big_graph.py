@@ -24,6 +24,7 @@ from graphpeel.operators import (
     component_edges as edges_of,
     component_sizes as sizes_of,
     connected_components as label_components,
+    core_dependents,
     core_numbers as h_index_cores,
     degrees as degree_table,
     graph_vertex_ids,
@@ -344,6 +345,12 @@ def k_core_component_sizes(spark: SparkSession, folder: str, k: int = DEFAULT_K)
     )
 
 
+def core_departure_impact(spark: SparkSession, folder: str, k: int = DEFAULT_K) -> DataFrame:
+    """Per account of the k-core, how many others would drop out if it left: ``(id, dependents)``."""
+    _, links = load_graph(spark, folder)
+    return core_dependents(k_core_graph(links, k).edges, k)
+
+
 def largest_k_core_vertices(
     spark: SparkSession, folder: str, k: int = DEFAULT_K, state_dir: str | None = None
 ) -> DataFrame:
