@@ -6,6 +6,7 @@ from graphpeel.operators.components import (
     component_vertices,
     connected_components,
     largest_component,
+    nearest_group,
     top_component,
 )
 from graphpeel.operators.core import PeelResult, core_degrees, core_numbers, k_core, peel_once
@@ -48,6 +49,7 @@ __all__ = [
     "label_vertices",
     "largest_component",
     "min_degree_vertices",
+    "nearest_group",
     "parallel_edges",
     "peel_once",
     "restrict_edges",

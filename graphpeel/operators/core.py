@@ -29,11 +29,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from graphpeel.functions import check_k, edge_ends
+from graphpeel.operators.arcs import arc_bucket, arc_table
 from graphpeel.operators.graph import k_column
 from graphpeel.operators.steps import StepStore, observed
 
@@ -80,10 +81,6 @@ class PeelResult:
 BROADCAST_ROWS = 2_000_000
 
 
-def _bucket(by: Sequence[str], col: str, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(*[F.col(c) for c in by], F.col(col)), F.lit(buckets)).cast("int")
-
-
 def k_core(
     edges: DataFrame,
     k: int | str,
@@ -171,7 +168,7 @@ def k_core(
                 F.count(F.when(removed, 1)).alias("low"),
                 F.coalesce(F.sum("degree"), F.lit(0)).alias("ends"),
                 F.coalesce(F.sum(F.when(removed, F.col("degree"))), F.lit(0)).alias("reach"),
-                F.collect_set(F.when(removed, _bucket(by, "id", buckets))).alias("frontier"),
+                F.collect_set(F.when(removed, arc_bucket("id", buckets, by))).alias("frontier"),
             ]
             measured = deg
             rows = deg.observe(obs, *metrics).select(
@@ -206,7 +203,7 @@ def k_core(
             metrics = [
                 F.count(F.when(now, 1)).alias("low"),
                 F.coalesce(F.sum(F.when(now, F.col("deg0"))), F.lit(0)).alias("reach"),
-                F.collect_set(F.when(now, _bucket(by, "id", buckets))).alias("frontier"),
+                F.collect_set(F.when(now, arc_bucket("id", buckets, by))).alias("frontier"),
                 # Edges lost in the previous pass: those between two vertices it
                 # removed (seen from both ends) and those to a surviving neighbour.
                 F.coalesce(F.sum(F.when(just_removed, F.col("d"))), F.lit(0)).alias("inner"),
@@ -285,16 +282,6 @@ def core_degrees(core_edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def arc_table(edges: DataFrame, buckets: int, by: Sequence[str] = (), carry: Sequence[str] = ()) -> DataFrame:
-    """Both directions of every edge, ``(…by, a, b, fwd, bucket)``: ``fwd`` marks the
-    input's own direction and ``bucket`` hashes the first end."""
-    e = edges.select(*by, *carry, "src", "dst")
-    arcs = e.select(*by, *carry, F.col("src").alias("a"), F.col("dst").alias("b"), F.lit(True).alias("fwd"))
-    return arcs.unionByName(
-        e.select(*by, *carry, F.col("dst").alias("a"), F.col("src").alias("b"), F.lit(False).alias("fwd"))
-    ).withColumn("bucket", _bucket(by, "a", buckets))
-
-
 def _write_arcs(store: StepStore, edges: DataFrame, by: Sequence[str], carry: list[str], buckets: int) -> None:
     arcs = arc_table(edges, buckets, by, carry)
     # Range partitioning on (bucket, a, b) keeps each write task to a run of
@@ -360,7 +347,7 @@ def core_numbers(
                 .select(F.col("b").alias("a"))
                 .distinct()
                 # The bucket is a partition of the arcs: only those in use are read.
-                .withColumn("bucket", _bucket([], "a", buckets))
+                .withColumn("bucket", arc_bucket("a", buckets))
             )
             if state["reach"] <= broadcast_rows:
                 active = F.broadcast(active)
@@ -383,7 +370,7 @@ def core_numbers(
         metrics = [
             F.count(F.when(moved, 1)).alias("changed"),
             F.coalesce(F.sum(F.when(moved, F.col("deg"))), F.lit(0)).alias("reach"),
-            F.collect_set(F.when(moved, _bucket([], "id", buckets))).alias("frontier"),
+            F.collect_set(F.when(moved, arc_bucket("id", buckets))).alias("frontier"),
         ]
         name = f"est-{r:05d}"
         store.write(

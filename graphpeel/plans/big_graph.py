@@ -32,6 +32,7 @@ from graphpeel.operators import (
     k_truss,
     label_vertices,
     largest_component,
+    nearest_group,
     peel_once,
     top_component as top_of,
     undirected_edges as checked_edges,
@@ -345,6 +346,18 @@ def k_core_component_sizes(spark: SparkSession, folder: str, k: int = DEFAULT_K)
     )
 
 
+def nearest_core_group(spark: SparkSession, folder: str, k: int = DEFAULT_K) -> DataFrame:
+    """Every account with the component of the k-core that is closest to it: ``(id, core_group, distance)``.
+
+    Both are null for an account that no path leads to one.
+    """
+    nodes, links = load_graph(spark, folder)
+    core = k_core_graph(links, k)
+    groups = label_components(core.ids, core.edges).select("id", F.col("component").alias("group"))
+    found = nearest_group(links, groups)
+    return graph_vertex_ids(nodes, links).join(found, "id", "left").select("id", F.col("group").alias("core_group"), "distance")
+
+
 def core_departure_impact(spark: SparkSession, folder: str, k: int = DEFAULT_K) -> DataFrame:
     """Per account of the k-core, how many others would drop out if it left: ``(id, dependents)``."""
     _, links = load_graph(spark, folder)

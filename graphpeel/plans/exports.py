@@ -10,9 +10,7 @@ graphs at once, and one bad export never stops the others.
 
 from __future__ import annotations
 
-import hashlib
 import logging
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,7 +23,7 @@ from graphpeel.operators import (
     largest_component,
     parallel_edges,
 )
-from graphpeel.sources import fs, load_table
+from graphpeel.sources import load_table
 from graphpeel.sources.lines import (
     drop_header as drop_header_lines,
     good_rows,
@@ -53,8 +51,16 @@ def _requests(spark: SparkSession, folder: str) -> DataFrame:
     return load_table(spark, folder, "exports").select("export_id", "tenant", "k", "requested_at")
 
 
+def load_queue(spark: SparkSession, folder: str) -> list[DataFrame]:
+    """``[requests, node_lines, edge_lines]``: what an export run reads."""
+    return [_requests(spark, folder), *load_lines(spark, folder)]
+
+
 def _parsed(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    nodes, edges = load_lines(spark, folder)
+    return _parse(*load_lines(spark, folder))
+
+
+def _parse(nodes: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     return (
         parse_vertex_lines(drop_header_lines(nodes, BY)),
         parse_edge_lines(drop_header_lines(edges, BY)),
@@ -159,11 +165,14 @@ def export_multigraph_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 class ExportChecks:
-    """Outcome of the checks of every export request, and the graphs of the good ones."""
+    """Outcome of the checks of every export request, and the graphs of the good ones.
+
+    The queue is that of ``folder``, or given as ``tables`` (:func:`load_queue`).
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        requests = _requests(spark, folder)
-        vparsed, eparsed = _parsed(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str = "", tables: list[DataFrame] | None = None):
+        requests, *lines = tables or load_queue(spark, folder)
+        vparsed, eparsed = _parse(*lines)
         vbad = line_errors(vparsed).select(*BY).distinct().withColumn("_vbad", F.lit(True))
         ebad = line_errors(eparsed).select(*BY).distinct().withColumn("_ebad", F.lit(True))
         vrows = good_rows(vparsed, BY).select(*BY, "id", "name")
@@ -192,8 +201,8 @@ class ExportChecks:
 class ExportRun(ExportChecks):
     """The checks of every export request and the core results of the good ones."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str = "", tables: list[DataFrame] | None = None):
+        super().__init__(spark, folder, tables)
         core = k_core(self.graph_edges, "k", by=BY)
         core_edges = core.edges.select(*BY, "src", "dst")
         ids = core_edges.select(*BY, edge_ends().alias("id")).distinct()
@@ -265,120 +274,6 @@ def export_peel_trace(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _output_dir(spark: SparkSession, out_dir: str | None, folder: str) -> str:
-    """``out_dir``, or a default folder of its own for each input folder, so a
-    resumed run never takes another input's files for finished ones."""
-    if out_dir:
-        return out_dir.rstrip("/")
-    key = hashlib.sha1(folder.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return f"{fs.checkpoint_root(spark)}/graphpeel-output/exports/{key}"
-
-
-def _finished(spark: SparkSession, out: str, stamps: dict[int, str]) -> list[int]:
-    done = []
-    for export_id, stamp in stamps.items():
-        names = set(fs.list_names(spark, f"{out}/{export_id}"))
-        if {f"{stamp}-nodes.csv", f"{stamp}-edges.csv"} <= names:
-            done.append(export_id)
-    return done
-
-
-def _save_run(spark: SparkSession, run: ExportRun, out: str, resume: bool) -> list[str]:
-    """Write ``<out>/<export_id>/<stamp>-nodes.csv`` and ``-edges.csv`` for every
-    good export of ``run``; with ``resume``, exports whose two files are already
-    in place are not written again.  Returns the paths of all good exports' files.
-
-    All exports are written by one partitioned write (one task per export and
-    file) and then moved into place; a file that cannot be moved raises.  An
-    empty result gets two empty files.
-    """
-    # One row per export request: a bounded list of stamps.
-    stamps = {r.export_id: r.stamp for r in run.checks.where(F.col("status") == "ok")
-              .select(*BY, "stamp").collect()}
-    done = set(_finished(spark, out, stamps)) if resume else set()
-    todo = {e: st for e, st in stamps.items() if e not in done}
-    paths = [f"{out}/{e}/{st}-{kind}.csv" for e, st in stamps.items() for kind in ("nodes", "edges")]
-    if not todo:
-        return paths
-    ok = spark.createDataFrame(list(todo.items()), "export_id bigint, stamp string")
-    named = run.vertices.join(ok, BY)
-    # Names come from single fields of lines, so only a CR can be in them; it is
-    # written as it is.
-    nodes = named.where(F.col("name").isNotNull()).select(
-        *BY,
-        F.concat(F.col("stamp"), F.lit("-nodes.csv")).alias("file"),
-        F.concat_ws(",", F.col("id").cast("string"), F.col("name")).alias("value"),
-    )
-    edges = run.edges.join(ok, BY).select(
-        *BY,
-        F.concat(F.col("stamp"), F.lit("-edges.csv")).alias("file"),
-        F.concat_ws(",", F.col("src").cast("string"), F.col("dst").cast("string")).alias("value"),
-    )
-
-    tmp = f"{out}/_tmp-{uuid.uuid4().hex}"
-    nodes.unionByName(edges).repartition(*BY, "file").write.partitionBy(*BY, "file").text(tmp)
-    for export_id, stamp in todo.items():
-        fs.mkdirs(spark, f"{out}/{export_id}")
-        for kind in ("nodes", "edges"):
-            name = f"{stamp}-{kind}.csv"
-            final = f"{out}/{export_id}/{name}"
-            part_dir = f"{tmp}/export_id={export_id}/file={name}"
-            parts = [p for p in fs.list_names(spark, part_dir) if p.startswith("part-")]
-            if fs.exists(spark, final):
-                fs.delete(spark, final)
-            if parts:
-                fs.rename(spark, f"{part_dir}/{parts[0]}", final)
-            else:
-                fs.touch(spark, final)
-    fs.delete(spark, tmp)
-    return paths
-
-
-def export_core_vertices(
-    spark: SparkSession, folder: str, out_dir: str | None = None, resume: bool = True
-) -> DataFrame:
-    """Per good export: labelled vertices of the largest connected component of its k-core.
-
-    Each good export's result is also saved as its two headerless files
-    (see :func:`save_graph`); a rerun does not write again the exports whose
-    files are already in place.  Failed exports write nothing.
-    """
-    run = ExportRun(spark, folder)
-    _save_run(spark, run, _output_dir(spark, out_dir, folder), resume)
-    return run.vertices
-
-
-def export_core_edges(
-    spark: SparkSession, folder: str, out_dir: str | None = None, resume: bool = True
-) -> DataFrame:
-    """Per good export: canonical edges of the largest connected component of its k-core,
-    saved with the vertices as in :func:`export_core_vertices`."""
-    run = ExportRun(spark, folder)
-    _save_run(spark, run, _output_dir(spark, out_dir, folder), resume)
-    return run.edges
-
-
-def save_graph(
-    spark: SparkSession, folder: str, out_dir: str | None = None, resume: bool = False
-) -> DataFrame:
-    """Save each good export's result as ``<out>/<export_id>/<stamp>-nodes.csv``
-    and ``<stamp>-edges.csv`` (headerless, one file each) and list the lines
-    written: ``(export_id, file, line)``.
-
-    Same-named files are replaced.  With ``resume``, exports whose two files
-    already exist are not written again, so a stopped run does not redo them.
-    """
-    paths = _save_run(spark, ExportRun(spark, folder), _output_dir(spark, out_dir, folder), resume)
-    if not paths:
-        return spark.createDataFrame([], "export_id bigint, file string, line string")
-    path = F.col("_metadata.file_path")
-    return spark.read.option("lineSep", "\n").text(paths).select(
-        F.element_at(F.split(path, "/"), -2).cast("bigint").alias("export_id"),
-        F.element_at(F.split(path, "/"), -1).alias("file"),
-        F.col("value").alias("line"),
-    )
-
-
 # ---------------------------------------------------------------------------
 # Expected-result SQL (DuckDB) over the tables registered as views ``exports``,
 # ``node_lines`` and ``edge_lines``.  Tests compare the jobs above with these.

@@ -179,6 +179,36 @@ def live_pairs(links: DataFrame, feed: DataFrame, retractions: DataFrame) -> Dat
     return pairs.where(F.col("known") & ~gone).select("src", "dst")
 
 
+def link_periods(feed: DataFrame, retractions: DataFrame) -> DataFrame:
+    """Unbroken periods of every pair: ``(src, dst, valid_from, valid_to, observations)``.
+
+    A sighting belongs to the period that the next retraction at or after it ends,
+    so a running value from the latest report back tells each sighting its period.
+    Reports at one moment are counted first, and a pair's are sorted, never gathered.
+    """
+    never = F.lit(None).cast("timestamp")
+    seen = feed_pairs(feed).select("feed_id", "src", "dst", F.col("seen_at").alias("at")).distinct()
+    seen = seen.groupBy("src", "dst", "at").agg(F.count(F.lit(1)).alias("n")).withColumn("gone", never)
+    gone = feed_pairs(retractions).select("src", "dst", F.col("retracted_at").alias("at")).distinct()
+    gone = gone.select("src", "dst", "at", F.lit(0).cast("bigint").alias("n"), F.col("at").alias("gone"))
+    back = Window.partitionBy("src", "dst").orderBy(F.desc("at"), F.col("gone").isNull()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    return (
+        seen.unionByName(gone)
+        .withColumn("valid_to", F.last("gone", ignorenulls=True).over(back))
+        .where("n > 0")
+        .groupBy("src", "dst", "valid_to")
+        .agg(F.min("at").alias("valid_from"), F.sum("n").alias("observations"))
+        .select("src", "dst", "valid_from", "valid_to", "observations")
+    )
+
+
+def link_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Dated history of every link, from which the network of any moment can be rebuilt."""
+    return link_periods(load_feed(spark, folder), load_table(spark, folder, "link_retractions"))
+
+
 def core_number_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Accounts whose core number changes when the link table is brought up to date
     with the feed and the retractions: ``(id, core_before, core_after)``.
@@ -329,6 +359,18 @@ SELECT src, dst, count(DISTINCT feed_id) AS observations, min(seen_at) AS first_
 FROM fp GROUP BY src, dst
 """
 )
+LINK_HISTORY_SQL = (
+    "WITH " + _FP + """,
+gone AS (
+  SELECT DISTINCT least(src, dst) AS src, greatest(src, dst) AS dst, retracted_at AS at
+  FROM link_retractions WHERE src IS NOT NULL AND dst IS NOT NULL),
+seen AS (SELECT DISTINCT feed_id, src, dst, seen_at FROM fp),
+ended AS (
+  SELECT s.feed_id, s.src, s.dst, s.seen_at, min(g.at) AS valid_to
+  FROM seen s LEFT JOIN gone g ON g.src = s.src AND g.dst = s.dst AND g.at >= s.seen_at GROUP BY ALL)
+SELECT src, dst, min(seen_at) AS valid_from, valid_to, count(*) AS observations FROM ended GROUP BY src, dst, valid_to
+"""
+)
 PARALLEL_EDGES_SQL = (
     "WITH " + _FP + "SELECT src, dst, count(*) AS multiplicity FROM fp GROUP BY src, dst HAVING count(*) > 1"
 )

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from graphpeel.functions import check_k
 from graphpeel.operators import undirected_edges
 from graphpeel.plans.big_graph import largest_k_core
-from graphpeel.sources.text import local_stamp, read_edge_file, read_vertex_file, save_graph
+from graphpeel.plans.feed import live_pairs
+from graphpeel.sources.text import local_stamp, read_edge_file, read_report_file, read_vertex_file, save_graph
 
 
 def largest_k_core_files(
@@ -43,3 +44,22 @@ def largest_k_core_files(
     core_vertices, core_edges = largest_k_core(vertices, edges, k, state_dir)
     save_graph(core_vertices, core_edges, out_dir, stamp, header=save_header)
     return core_vertices, core_edges
+
+
+def live_core_files(
+    spark: SparkSession, vertices_path: str, links_path: str, sightings_path: str, retractions_path: str, k: int, out_dir: str
+) -> tuple[str, str]:
+    """Rebuild the current network from text dumps and save its largest connected k-core component.
+
+    Links are ``src,dst`` lines; sightings and retractions are ``src,dst,time`` lines in
+    folders of any name and depth.  A pair is current unless it was retracted at or after its last
+    sighting.  Returns the paths of the two saved files, which begin with a header.
+    """
+    check_k(k)
+    stamp = local_stamp()
+    links = undirected_edges(read_edge_file(spark, links_path).select("src", "dst"))
+    seen = read_report_file(spark, sightings_path, "seen_at")
+    gone = read_report_file(spark, retractions_path, "retracted_at")
+    nodes = read_vertex_file(spark, vertices_path)
+    vertices, edges = largest_k_core(nodes, live_pairs(links, seen, gone), k)
+    return save_graph(vertices, edges, out_dir, stamp, header=True)[:2]

@@ -8,11 +8,14 @@ from __future__ import annotations
 
 import datetime
 import logging
+import re
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from graphpeel.functions.columns import csv_fields, field
 from graphpeel.sources import fs
 from graphpeel.sources.lines import parse_edge_lines, parse_vertex_lines
 
@@ -29,7 +32,8 @@ class LineError(ValueError):
 
 
 def _lines(spark: SparkSession, path: str, header: bool) -> DataFrame:
-    lines = spark.read.text(path).select(
+    # Folders may lie in folders, whatever their names.
+    lines = spark.read.option("recursiveFileLookup", True).text(path).select(
         "value", F.col("_metadata.file_path").alias("file_name")
     )
     if not header:
@@ -39,7 +43,8 @@ def _lines(spark: SparkSession, path: str, header: bool) -> DataFrame:
     first_file = lines.agg(F.min("file_name")).first()[0]
     if first_file is None:
         return lines
-    first = spark.read.text(first_file).first()
+    # The name comes as a URL, and reading takes it as a pattern.
+    first = spark.read.text(re.sub(r"([\\\[\]{}*?])", r"\\\1", unquote(first_file))).first()
     if first is None:
         return lines
     return lines.where(F.col("value") != F.lit(first[0]))
@@ -65,6 +70,20 @@ def read_edge_file(spark: SparkSession, path: str, header: bool = True) -> DataF
     return parsed.select("src", "dst", "rel")
 
 
+def read_report_file(spark: SparkSession, path: str, time: str, header: bool = True) -> DataFrame:
+    """``(src, dst, <time>)`` rows from ``src,dst,time`` lines; raise :class:`LineError` on a bad line.
+
+    Times are in UTC unless they say otherwise.
+    """
+    parsed = parse_edge_lines(_lines(spark, path, header))
+    text = field(csv_fields("value"), 2)
+    has_zone = text.rlike(r"([+-][0-9]{2}:?[0-9]{2}|Z|UTC)$")
+    stamp = F.when(has_zone, text).otherwise(F.concat(text, F.lit("Z"))).try_cast("timestamp")
+    parsed = parsed.withColumn(time, stamp)
+    reason = F.coalesce(F.col("reason"), F.when(F.col(time).isNull(), F.lit("bad_time")))
+    return _checked(parsed.withColumn("reason", reason), path).select("src", "dst", time)
+
+
 def writable_name(name) -> "F.Column":
     """True when a label can be written as one unquoted CSV field."""
     col = F.col(name) if isinstance(name, str) else name

@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from graphpeel.functions import check_k, edge_ends
 from graphpeel.operators import k_core
-from graphpeel.operators.core import arc_table
+from graphpeel.operators.arcs import arc_table
 from graphpeel.operators.steps import ResumeError
 from graphpeel.sources import fs
 

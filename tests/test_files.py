@@ -5,7 +5,7 @@ import os
 import pytest
 
 from graphpeel.operators import MultigraphError
-from graphpeel.plans.files import largest_k_core_files
+from graphpeel.plans.files import largest_k_core_files, live_core_files
 from graphpeel.sources.text import LineError, read_edge_file, read_vertex_file
 
 from tests.test_samples import EDGES, VERTICES
@@ -78,3 +78,31 @@ def test_saved_files_with_header_read_back_whole(spark, sample, scratch):
     again = largest_k_core_files(spark, f"{out}/s-nodes.csv", f"{out}/s-edges.csv", 2, f"{out}/again", stamp="s")
     for one, other in zip(first, again, strict=True):
         assert sorted(map(tuple, one.collect())) == sorted(map(tuple, other.collect()))
+
+
+def test_folders_of_any_name_are_read(spark, scratch):
+    folder = os.path.join(scratch, "links of 100% [new]", "day 1")
+    os.makedirs(folder)
+    write(os.path.join(folder, "e d+ges.csv"), "IdSrc,IdDst", [(1, 2), (2, 3)])
+    assert {(r.src, r.dst) for r in read_edge_file(spark, os.path.join(scratch, "links of 100% \\[new\\]")).collect()} == {(1, 2), (2, 3)}
+
+
+def test_current_network_from_dated_dumps(spark, scratch):
+    # Made-up dumps: a triangle, of which one side was given up and seen again, and a link that is gone.
+    for name, header, rows in (
+        ("nodes", "Id,name", [(1, "a"), (2, "b")]),
+        ("links", "src,dst", [(1, 2), (3, 1), (3, 4), (4, 1)]),
+        ("seen/dump 2026-01-01 100%", "src,dst,time", [(3, 2, "2026-01-01 10:00:00.5"), (2, 1, "2026-01-01 10:00:00")]),
+        ("seen/dump 2026-01-03 100%", "src,dst,time", [(2, 3, "2026-01-03 10:00:00.000001")]),
+        ("gone/dump 2026-01-02 100%", "src,dst,time", [(2, 3, "2026-01-03 10:00:00"), (4, 3, "2026-01-01 00:00:00")]),
+    ):
+        os.makedirs(os.path.join(scratch, name))
+        write(os.path.join(scratch, name, "part 1.csv"), header, rows)
+    paths = [os.path.join(scratch, name) for name in ("nodes", "links", "seen", "gone")]
+    saved = live_core_files(spark, *paths, 2, os.path.join(scratch, "out"))
+    assert [sorted(open(p).read().splitlines()) for p in saved] == [
+        ["1,a", "2,b", "3,default", "Id,name"], ["1,2", "1,3", "2,3", "IdSrc,IdDst"]
+    ]
+    write(os.path.join(scratch, "gone/dump 2026-01-02 100%", "part 2.csv"), "src,dst,time", [(2, 3, "soon")])
+    with pytest.raises(LineError):
+        live_core_files(spark, *paths, 2, os.path.join(scratch, "out"))

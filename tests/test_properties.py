@@ -4,7 +4,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from graphpeel.operators import connected_components, core_numbers, k_core
+from graphpeel.operators import connected_components, core_numbers, k_core, nearest_group
 
 from tests import model
 
@@ -49,3 +49,21 @@ def test_core_numbers_match_repeated_peeling(spark, edges):
     e = spark.createDataFrame(sorted(edges), "src bigint, dst bigint")
     got = {r.id: r.core for r in core_numbers(e).collect()}
     assert got == model.core_numbers(edges)
+
+
+@SETTINGS
+@given(edges=graphs, members=st.dictionaries(ids, st.sampled_from([1, 2, 3]), max_size=5))
+def test_nearest_groups_match_a_search_from_each(spark, edges, members):
+    e = spark.createDataFrame(sorted(edges), "src bigint, dst bigint")
+    groups = spark.createDataFrame(list(members.items()), 'id bigint, `group` bigint')
+    want = {v: (0, g) for v, g in members.items()}
+    step = dict(want)
+    while step:
+        reached = {}
+        for a, b in [*edges, *[(b, a) for a, b in edges]]:
+            if a in step and b not in want:
+                found = step[a][0] + 1, step[a][1]
+                reached[b] = min(reached.get(b, found), found)
+        want |= reached
+        step = reached
+    assert {r.id: (r.distance, r.group) for r in nearest_group(e, groups).collect()} == want

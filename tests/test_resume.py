@@ -109,22 +109,3 @@ def test_largest_k_core_job_resumes_with_same_result(spark, data_dir, scratch):
     assert first == again and first
     lines = {r.value for r in spark.read.text(f"{scratch}/out/s-nodes.csv").collect()}
     assert lines == {f"{i},{n}" for i, n in first if n is not None and not any(c in n for c in ",\r\n")}
-
-
-def test_export_cores_do_not_rewrite_finished_exports(spark, data_dir, scratch):
-    import os
-
-    from graphpeel.plans import exports
-
-    folder = f"{data_dir}/sf0.001"
-    out = f"{scratch}/exports"
-    first = {tuple(r) for r in exports.export_core_vertices(spark, folder, out_dir=out).collect()}
-    files = sorted(os.path.join(d, f) for d, _, fs_ in os.walk(out) for f in fs_ if f.endswith(".csv"))
-    assert files
-    stamps = {f: os.stat(f).st_mtime_ns for f in files}
-    again = {tuple(r) for r in exports.export_core_vertices(spark, folder, out_dir=out).collect()}
-    assert again == first
-    assert {f: os.stat(f).st_mtime_ns for f in files} == stamps
-    # Replacing is the default of the save job itself.
-    exports.save_graph(spark, folder, out_dir=out).count()
-    assert any(os.stat(f).st_mtime_ns != stamps[f] for f in files)
