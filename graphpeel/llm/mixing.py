@@ -13,7 +13,8 @@ source's target is reached, and only that range is sorted.
 
 Defined cases: a null text has size 0; a null source is a source of its own,
 ordered last; a document without words is taken 0 words; keys come from a
-hash of the document's key and a seed, so reruns agree.
+hash of the document's key and a seed, so reruns agree; a quality weight that is null or below
+``LEAST_WEIGHT`` counts as that.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from graphpeel.llm.quality import fit_quality, score_quality
 from graphpeel.llm.tables import WORD, keep
 from graphpeel.sources.tables import load_table
 
@@ -30,6 +32,7 @@ SOURCE_WEIGHTS = (5, 2, 1)
 SHARE = 1.5
 #: No source is taken more often than this.
 MAX_EPOCHS = 2
+LEAST_WEIGHT = 0.01
 #: Key ranges per source; one of them is sorted.
 RANGES = 4096
 
@@ -80,29 +83,25 @@ def source_targets(
     )
 
 
-def mix_sources(
-    docs: DataFrame,
-    key: str = "doc_id",
-    text: str = "text",
-    source: str = "source",
-    weights: tuple = SOURCE_WEIGHTS,
-    share: float = SHARE,
-    seed: int = 17,
-) -> DataFrame:
-    """One row per document: how many of its words the mix takes.
+def _draw(key: str, text: str, size: Column, weight: str | None, seed: int) -> Column:
+    """A document's sampling key: the smaller, the sooner it is taken."""
+    uniform = (F.shiftrightunsigned(F.xxhash64(key, F.lit(seed)), 11) + 0.5) / float(2**53)
+    if weight is None:
+        return -F.log(uniform) / quality_weight(F.coalesce(text, F.lit("")), size)
+    return -F.log(uniform) / F.greatest(F.nanvl(F.col(weight).cast("double"), F.lit(0.0)), F.lit(LEAST_WEIGHT))
 
-    Columns: ``key``, ``size``, ``source_size``, ``target`` (the last two of its
-    source) and ``taken``: its size times the complete epochs of its source,
-    once more if the sample holds it.
-    """
+
+def _sampled(
+    docs: DataFrame, key: str, text: str, source: str, weights: tuple, share: float, seed: int, weight: str | None
+) -> DataFrame:
+    """Every document with what its source takes and whether the sample holds it."""
     size = word_count(F.col(text))
-    uniform = (F.shiftrightunsigned(F.xxhash64("id", F.lit(seed)), 11) + 0.5) / float(2**53)
     sized = keep(
-        docs.select(F.col(key).alias("id"), F.col(source).alias("source"), size.alias("size"), F.col(text).alias("t"))
-        .withColumn("draw", -F.log(uniform) / quality_weight(F.coalesce("t", F.lit("")), F.col("size")))
+        docs.select(
+            F.col(key).alias("id"), F.col(source).alias("source"), size.alias("size"), _draw(key, text, size, weight, seed).alias("draw")
+        )
         # A monotone map of the key to (0, 1), cut into ranges.
-        .withColumn("range", F.floor((1 - F.exp(-F.col("draw"))) * RANGES).cast("int"))
-        .drop("t"),
+        .withColumn("range", F.floor((1 - F.exp(-F.col("draw"))) * RANGES).cast("int")),
         "sizes",
     )
     ranges = sized.groupBy("source", "range").agg(F.sum("size").alias("words"))
@@ -131,7 +130,27 @@ def mix_sources(
         "sampled", F.col("before") + F.sum("size").over(in_order) - F.col("size") / 2 <= F.col("rest")
     )
     elsewhere = placed.where(~cut).withColumn("sampled", F.col("before") + F.col("words") <= F.col("rest"))
-    return at_cut.unionByName(elsewhere).select(
+    return at_cut.unionByName(elsewhere)
+
+
+def mix_sources(
+    docs: DataFrame,
+    key: str = "doc_id",
+    text: str = "text",
+    source: str = "source",
+    weights: tuple = SOURCE_WEIGHTS,
+    share: float = SHARE,
+    seed: int = 17,
+    weight: str | None = None,
+) -> DataFrame:
+    """One row per document: how many of its words the mix takes.
+
+    Columns: ``key``, ``size``, ``source_size``, ``target`` (the last two of its
+    source) and ``taken``: its size times the complete epochs of its source,
+    once more if the sample holds it.  ``weight`` names the column of quality
+    weights; without it, texts of unusual words weigh less.
+    """
+    return _sampled(docs, key, text, source, weights, share, seed, weight).select(
         F.col("id").alias(key),
         "size",
         "source_size",
@@ -140,23 +159,43 @@ def mix_sources(
     )
 
 
-def take_mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source", **options) -> DataFrame:
+def take_mix(
+    docs: DataFrame,
+    key: str = "doc_id",
+    text: str = "text",
+    source: str = "source",
+    weights: tuple = SOURCE_WEIGHTS,
+    share: float = SHARE,
+    seed: int = 17,
+    weight: str | None = None,
+) -> DataFrame:
     """The mix itself: every document as often as :func:`mix_sources` takes it.
 
-    Rows that share a key are taken equally often, as often as the largest
-    number for that key.
+    The sample of a source ends at one sampling key, so every document is told
+    by its own key how often it is taken, and no text is shuffled.  Rows that
+    repeat a document are taken equally often.
     """
-    mix = mix_sources(docs, key, text, source, **options)
-    copies = mix.groupBy(F.col(key).alias("__key")).agg(
-        F.max(F.when(F.col("size") > 0, F.col("taken") / F.col("size")).otherwise(0)).cast("int").alias("__copies")
+    place = F.struct("draw", "id", "size")
+    ends = keep(
+        _sampled(docs, key, text, source, weights, share, seed, weight)
+        .groupBy(F.col("source").alias("__source"))
+        .agg(F.max("epochs").alias("__epochs"), F.max(F.when(F.col("sampled"), place)).alias("__end")),
+        "sample-ends",
     )
+    size = word_count(F.col(text))
+    own = F.struct(_draw(key, text, size, weight, seed).alias("draw"), F.col(key).alias("id"), size.alias("size"))
+    more = F.coalesce((own <= F.col("__end")).cast("long"), F.lit(0))
     return (
-        docs.join(copies.where("__copies > 0"), F.col(key).eqNullSafe(F.col("__key")))
+        docs.join(ends, F.col(source).eqNullSafe(F.col("__source")))
+        .withColumn("__copies", F.when(size > 0, F.col("__epochs") + more).otherwise(0).cast("int"))
+        .where("__copies > 0")
         .withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies"))))
         .select(*docs.columns)
     )
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """The mix of all ``documents``."""
-    return mix_sources(load_table(spark, folder, "documents"))
+    """The mix of all ``documents``, better ones first, as a classifier learned from ``labels`` sees them."""
+    docs = load_table(spark, folder, "documents")
+    scored = score_quality(docs, fit_quality(docs, load_table(spark, folder, "labels")))
+    return mix_sources(scored, weight="score")

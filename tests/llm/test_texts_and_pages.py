@@ -93,11 +93,24 @@ def test_mix_meets_its_targets(spark):
     again = Counter(mixing.mix_sources(docs.repartition(5)).collect())
     assert again == Counter(found)
     assert mixing.take_mix(docs).count() == sum(r.taken // r.size for r in found if r.size)
+    copies = Counter(r.doc_id for r in mixing.take_mix(docs).collect())
+    assert copies == Counter({r.doc_id: r.taken // r.size for r in found if r.taken})
     odd = odd_documents(spark)
     assert mixing.mix_sources(odd).count() == odd.count()
+    assert mixing.take_mix(odd).columns == odd.columns
     assert mixing.mix_sources(no_documents(spark)).count() == 0
 
 
+def test_better_texts_are_drawn_more_often(spark):
+    rows = [(i, "some words", "ab"[i % 2], [0.9, 0.1, None][i % 3]) for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, good double")
+    taken = Counter()
+    for r in mixing.mix_sources(docs, share=0.1, weight="good").collect():
+        taken[rows[r.doc_id][3]] += r.taken
+    assert taken[0.9] > 3 * taken[0.1] > 3 * taken[None]
+    assert mixing.take_mix(docs, share=0.1, weight="good").groupBy("good").count().where("good = 0.9").first()["count"] * 2 == taken[0.9]
+
+
 def test_quality_on_held_out_rows(spark):
     rng = random.Random(4)
     syllables = ["an", "re", "tion", "the", "ou", "is", "men", "la"]
