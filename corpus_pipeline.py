@@ -32,8 +32,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents as often as their sources' target weights ask for."""
-    return mixing.take_mix(docs)
+    """Documents as often as their sources' target weights ask for, better ones first."""
+    model = quality.fit_quality(docs, load_table(spark, folder, "labels"))
+    return mixing.take_mix(quality.score_quality(docs, model, column="__quality"), weight="__quality").drop("__quality")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
