@@ -173,21 +173,20 @@ def take_mix(
 
     The sample of a source ends at one sampling key, so every document is told
     by its own key how often it is taken, and no text is shuffled.  Rows that
-    repeat a document are taken equally often.
+    repeat a key are taken equally often.
     """
-    place = F.struct("draw", "id", "size")
+    place = F.struct("draw", "id")
     ends = keep(
         _sampled(docs, key, text, source, weights, share, seed, weight)
         .groupBy(F.col("source").alias("__source"))
         .agg(F.max("epochs").alias("__epochs"), F.max(F.when(F.col("sampled"), place)).alias("__end")),
         "sample-ends",
     )
-    size = word_count(F.col(text))
-    own = F.struct(_draw(key, text, size, weight, seed).alias("draw"), F.col(key).alias("id"), size.alias("size"))
+    own = F.struct(_draw(key, text, word_count(F.col(text)), weight, seed).alias("draw"), F.col(key).alias("id"))
     more = F.coalesce((own <= F.col("__end")).cast("long"), F.lit(0))
     return (
         docs.join(ends, F.col(source).eqNullSafe(F.col("__source")))
-        .withColumn("__copies", F.when(size > 0, F.col("__epochs") + more).otherwise(0).cast("int"))
+        .withColumn("__copies", F.when(F.col(text).rlike(WORD), F.col("__epochs") + more).otherwise(0).cast("int"))
         .where("__copies > 0")
         .withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies"))))
         .select(*docs.columns)

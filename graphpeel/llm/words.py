@@ -36,7 +36,7 @@ def new_seed() -> int:
 
 
 def power_tables(size: int, base: int = BASE) -> list[np.ndarray]:
-    """Powers of ``base`` and of its inverse; a process remembers those of its last few bases."""
+    """Powers of ``base`` and of its inverse; a process remembers those of its last base."""
     tables = _powers.pop(base, None)
     if tables is None or len(tables[0]) < size:
         tables = []
@@ -44,9 +44,8 @@ def power_tables(size: int, base: int = BASE) -> list[np.ndarray]:
             steps = np.full(max(size, 1 << 20), factor, np.uint64)
             steps[0] = 1
             tables.append(np.cumprod(steps))
+    _powers.clear()
     _powers[base] = tables
-    if len(_powers) > 3:
-        del _powers[next(iter(_powers))]
     return tables
 
 
