@@ -20,15 +20,17 @@ labels; of several texts with one id the fit reads one.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from graphpeel.llm.words import texts_of
 from graphpeel.sources.tables import load_table
 
 #: Labelled documents of each kind that the fit reads, picked by a hash of their id.
@@ -90,9 +92,9 @@ class QualityModel:
     scale: tuple
     weights: tuple
 
-    def scores(self, texts: list[bytes]) -> np.ndarray:
+    def scores(self, texts: Iterable[bytes]) -> np.ndarray:
         if not self.good:
-            return np.full(len(texts), self.weights[0])
+            return np.array([self.weights[0] for _ in texts], float)
         sizes = _Sizes(self.good, self.bad)
         x = np.array([sizes.features(t) for t in texts]).reshape(-1, 3)
         z = ((x - self.mean) / self.scale) @ np.array(self.weights[1:]) + self.weights[0]
@@ -170,10 +172,11 @@ def score_quality(docs: DataFrame, model: QualityModel, text: str = "text", colu
     """``docs`` with the probability that a text is good."""
     shared = docs.sparkSession.sparkContext.broadcast(model)  # two dictionaries: under 1 MB
 
-    @F.pandas_udf("double")
-    def score(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("double")
+    def score(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in texts:
-            yield pd.Series(shared.value.scores([(t or "").encode("utf-8", "replace") for t in batch]))
+            # Few texts are Python objects at a time.
+            yield pa.array(shared.value.scores((t or "").encode("utf-8", "replace") for t in texts_of(batch)), pa.float64())
 
     return docs.withColumn(column, score(F.col(text)))
 
