@@ -41,7 +41,7 @@ def power_tables(size: int, base: int = BASE) -> list[np.ndarray]:
     if tables is None or len(tables[0]) < size:
         tables = []
         for factor in (base, pow(base, -1, 2**64)):
-            steps = np.full(max(size, 1 << 20), factor, np.uint64)
+            steps = np.full(max(size, 1 << 19), factor, np.uint64)
             steps[0] = 1
             tables.append(np.cumprod(steps))
     _powers.clear()
@@ -107,7 +107,7 @@ def texts_of(column: pa.Array, rows_at_once: int = 256) -> Iterator[str | None]:
 
 
 def in_groups(
-    texts: Iterable[str | None], between: np.ndarray = SPACES, bytes_at_once: int = 2_000_000, seed: int = 0
+    texts: Iterable[str | None], between: np.ndarray = SPACES, bytes_at_once: int = 500_000, seed: int = 0
 ) -> Iterator[Words]:
     """The words of all texts, in groups of bounded size; a longer text is a group of its own."""
     group: list[bytes] = []
