@@ -27,6 +27,7 @@ from graphpeel.operators.graph import (
     vertex_count,
     vertex_names,
 )
+from graphpeel.operators.suggestions import suggest_links
 from graphpeel.operators.truss import k_truss
 
 __all__ = [
@@ -54,6 +55,7 @@ __all__ = [
     "peel_once",
     "restrict_edges",
     "restrict_vertices",
+    "suggest_links",
     "top_component",
     "undirected_edges",
     "vertex_count",

@@ -34,6 +34,7 @@ from graphpeel.operators import (
     largest_component,
     nearest_group,
     peel_once,
+    suggest_links,
     top_component as top_of,
     undirected_edges as checked_edges,
     vertex_count as count_vertices,
@@ -364,6 +365,13 @@ def core_departure_impact(spark: SparkSession, folder: str, k: int = DEFAULT_K)
     return core_dependents(k_core_graph(links, k).edges, k)
 
 
+def link_suggestions(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    """Per account, the ``n`` accounts it isn't linked to that share the most neighbours with
+    it: ``(id, rank, suggested, shared)``."""
+    _, links = load_graph(spark, folder)
+    return suggest_links(checked_edges(links).select("src", "dst"), n)
+
+
 def largest_k_core_vertices(
     spark: SparkSession, folder: str, k: int = DEFAULT_K, state_dir: str | None = None
 ) -> DataFrame:
@@ -640,6 +648,16 @@ JOIN degree a ON a.id = e.src JOIN degree b ON b.id = e.dst
 WHERE a.degree >= 5 AND b.degree >= 5
 """
 )
+LINK_SUGGESTIONS_SQL = """
+WITH arcs AS (SELECT src AS a, dst AS b FROM links WHERE src <> dst UNION SELECT dst, src FROM links WHERE src <> dst),
+pairs AS (
+  SELECT x.b AS id, y.b AS suggested, count(*) AS shared FROM arcs x JOIN arcs y ON x.a = y.a AND x.b <> y.b
+  GROUP BY x.b, y.b HAVING count(*) >= 2),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY shared DESC, suggested) AS rank
+  FROM pairs ANTI JOIN arcs ON arcs.a = pairs.id AND arcs.b = pairs.suggested)
+SELECT id, CAST(rank AS INTEGER) AS rank, suggested, shared FROM ranked WHERE rank <= 10
+"""
 K_CORE_VERTICES_SQL = (
     "WITH RECURSIVE " + _GRAPH + "," + _CORE.format(k=5)
     + "SELECT v.id, v.name FROM vertices v WHERE v.id IN (SELECT a FROM core)"
