@@ -27,6 +27,7 @@ from graphpeel.operators.graph import (
     vertex_count,
     vertex_names,
 )
+from graphpeel.operators.retention import retention_picks
 from graphpeel.operators.suggestions import suggest_links
 from graphpeel.operators.truss import k_truss
 
@@ -55,6 +56,7 @@ __all__ = [
     "peel_once",
     "restrict_edges",
     "restrict_vertices",
+    "retention_picks",
     "suggest_links",
     "top_component",
     "undirected_edges",

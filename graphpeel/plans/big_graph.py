@@ -34,6 +34,7 @@ from graphpeel.operators import (
     largest_component,
     nearest_group,
     peel_once,
+    retention_picks,
     suggest_links,
     top_component as top_of,
     undirected_edges as checked_edges,
@@ -365,6 +366,15 @@ def core_departure_impact(spark: SparkSession, folder: str, k: int = DEFAULT_K)
     return core_dependents(k_core_graph(links, k).edges, k)
 
 
+def core_retention_picks(spark: SparkSession, folder: str, k: int = DEFAULT_K, n: int = 10) -> DataFrame:
+    """The ``n`` accounts outside the k-core that are most worth holding in the network, one
+    after another: ``(step, id, gained)``."""
+    check_k(k)
+    _, links = load_graph(spark, folder)
+    picks = retention_picks(checked_edges(links).select("src", "dst"), k, n)
+    return spark.createDataFrame(picks, "step int, id bigint, gained bigint")
+
+
 def link_suggestions(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     """Per account, the ``n`` accounts it isn't linked to that share the most neighbours with
     it: ``(id, rank, suggested, shared)``."""
