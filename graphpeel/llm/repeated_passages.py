@@ -31,7 +31,7 @@ from math import ceil, log2
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from graphpeel.llm.repeats import RepeatFilter
@@ -173,6 +173,18 @@ def _repeated_bits(slot_bits: int):
     return bits
 
 
+def _distinct(hashes: np.ndarray, anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that puts equal windows together, and where each begins in it.
+
+    64 bits are too few to tell the windows of a large corpus apart; with those of the anchor
+    they are enough.
+    """
+    order = np.lexsort((anchors, hashes))
+    new = np.ones(len(order), bool)
+    new[1:] = (hashes[order[1:]] != hashes[order[:-1]]) | (anchors[order[1:]] != anchors[order[:-1]])
+    return order, np.flatnonzero(new)
+
+
 def _suspects(runs: Runs, bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Runs whose anchor may be repeated, and hashes of their windows."""
     slots = runs.anchors >> np.uint64(64 - int(log2(8 * len(bits))))
@@ -194,8 +206,7 @@ def _windows(shared, bucket_bits: int):
                 if not len(which):
                     continue
                 owner = ids[at + runs.texts[which]]
-                order = np.argsort(hashes)
-                new = np.flatnonzero(np.append(True, np.diff(hashes[order]) != 0))
+                order, new = _distinct(hashes, runs.anchors[which])
                 low, high = np.minimum.reduceat(owner[order], new), np.maximum.reduceat(owner[order], new)
                 one, hashes = which[order[new]], hashes[order[new]]
                 buckets = (runs.anchors[one] >> np.uint64(64 - bucket_bits)).astype(np.int64)
@@ -204,7 +215,11 @@ def _windows(shared, bucket_bits: int):
                 rows = [
                     (
                         bucket,
-                        pack(np.stack([hashes[p].view(np.int64), low[p], high[p], lengths[p]]).astype("<i8").tobytes()),
+                        pack(
+                            np.stack(
+                                [hashes[p].view(np.int64), runs.anchors[one[p]].view(np.int64), low[p], high[p], lengths[p]]
+                            ).astype("<i8").tobytes()
+                        ),
                         pack(runs.data[_gather(runs.first[one[p]], lengths[p])].tobytes()),
                     )
                     for bucket, p in _split(np.argsort(buckets, kind="stable"), buckets)
@@ -274,12 +289,11 @@ def _earlier_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """``window``, and runs ``first`` to ``last`` of its strings that stand in document ``earlier``."""
     unpack = zstandard.ZstdDecompressor().decompress
     for _, rows in _by_bucket(batches):
-        about = np.concatenate([np.frombuffer(unpack(r["about"]), "<i8").reshape(4, -1) for r in rows], axis=1)
+        about = np.concatenate([np.frombuffer(unpack(r["about"]), "<i8").reshape(5, -1) for r in rows], axis=1)
         data = np.frombuffer(b"".join(unpack(r["text"]) for r in rows), np.uint8)
         del rows
-        hashes, low, high, lengths = about
-        order = np.argsort(hashes, kind="stable")
-        new = np.flatnonzero(np.append(True, np.diff(hashes[order]) != 0))
+        hashes, anchors, low, high, lengths = about
+        order, new = _distinct(hashes, anchors)
         low, high = np.minimum.reduceat(low[order], new), np.maximum.reduceat(high[order], new)
         one = order[new]
         data = data[_gather((np.cumsum(lengths) - lengths)[one], lengths[one])]
@@ -294,13 +308,13 @@ def _earlier_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         at, last = at[useful], last[useful]
         base = (np.cumsum(count) - count)[window[at]]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(hashes[one][window[at]]), pa.array(at - base), pa.array(last - base), pa.array(smallest[at])],
-            ["window", "first", "last", "earlier"],
+            [pa.array(c) for c in (hashes[one][window[at]], anchors[one][window[at]], at - base, last - base, smallest[at])],
+            ["window", "anchor", "first", "last", "earlier"],
         )
 
 
 def _places(shared):
-    """Where the suspect windows stand: ``id``, ``content``, ``start``, ``window``."""
+    """Where the suspect windows stand: ``id``, ``content``, ``start``, ``window``, ``anchor``."""
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -310,9 +324,10 @@ def _places(shared):
                 text = runs.texts[which]
                 rows = pa.array(at + text)
                 start = runs.first[which] - runs.offsets[text]
+                marks = [pa.array(marks.view(np.int64)) for marks in (hashes, runs.anchors[which])]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(rows), batch.column(2).take(rows), pa.array(start), pa.array(hashes.view(np.int64))],
-                    ["id", "content", "start", "window"],
+                    [batch.column(0).take(rows), batch.column(2).take(rows), pa.array(start), *marks],
+                    ["id", "content", "start", "window", "anchor"],
                 )
 
     return places
@@ -340,10 +355,14 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per document: ``key``, ``n_bytes``, ``n_removed``, ``n_spans`` and the bytes that are ``kept``."""
-    spark = docs.sparkSession
-    rows = docs.select(F.col(key).alias("id"), F.col(text).alias("text"), F.xxhash64(text).alias("content"))
+def _with_content(docs: DataFrame, key: str, text: str) -> DataFrame:
+    return docs.select(F.col(key).alias("id"), F.col(text).alias("text"), F.xxhash64(text).alias("content"))
+
+
+def _earlier_strings(rows: DataFrame) -> DataFrame:
+    """Bytes ``first`` to ``last`` of each document that also stand in ``earlier``, a document with a
+    smaller key: ``(id, content, first, last, earlier)``.  Overlapping ones may have the same source."""
+    spark = rows.sparkSession
     ranked = rows.select(F.coalesce(F.col("id").cast("long"), F.lit(NO_KEY)).alias("id"), "text", "content")
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bucket_bits = min(24, max(2, ceil(log2(max(total, 1) / BUCKET + 1))))
@@ -362,18 +381,53 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
 
     windows = ranked.mapInArrow(_windows(shared, bucket_bits), "bucket int, about binary, text binary")
     runs = keep(
-        in_buckets(windows).mapInArrow(_earlier_runs, "window long, first long, last long, earlier long"), "earlier-runs"
+        in_buckets(windows).mapInArrow(_earlier_runs, "window long, anchor long, first long, last long, earlier long"),
+        "earlier-runs",
     )
-    spans = keep(
-        ranked.mapInArrow(_places(shared), "id long, content long, start long, window long")
-        .join(runs, "window")
+    return (
+        ranked.mapInArrow(_places(shared), "id long, content long, start long, window long, anchor long")
+        .join(runs, ["window", "anchor"])
         .where("earlier < id")
-        .groupBy("id", "content")
-        .agg(
-            F.collect_set(  # spans of one document
-                F.struct((F.col("start") + F.col("first")).alias("first"), (F.col("start") + F.col("last") + LENGTH).alias("last"))
-            ).alias("spans")
-        ),
+        .select(
+            "id", "content", (F.col("start") + F.col("first")).alias("first"),
+            (F.col("start") + F.col("last") + LENGTH).alias("last"), "earlier",
+        )
+    )
+
+
+def find_passage_sources(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Which earlier document holds each passage that :func:`remove_repeated_passages` cuts.
+
+    One row per passage and source: ``key``, its place ``first_byte`` and ``n_bytes``, and
+    ``source``, the smallest key that has every string of ``LENGTH`` bytes in it.  Together the
+    rows of a document cover just the bytes that it loses.  Neighbouring passages of different
+    sources overlap where strings of ``LENGTH`` bytes from both cover the same bytes.
+    The source may have lost part of the passage to a document before it; its own rows tell.
+    Null keys stay null; rows that are equal in key and text are named once.
+    """
+    own = Window.partitionBy("id", "content", "earlier").orderBy("first", "last")
+    furthest = F.max("last").over(own.rowsBetween(Window.unboundedPreceding, -1))
+    strings = _earlier_strings(_with_content(docs, key, text)).withColumn("new", F.coalesce(F.col("first") > furthest, F.lit(True)))
+    passages = (
+        strings.withColumn("passage", F.sum(F.col("new").cast("long")).over(own.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("id", "content", "earlier", "passage")
+        .agg(F.min("first").alias("first_byte"), F.max("last").alias("end"))
+    )
+    kind = docs.schema[key].dataType
+    return passages.select(
+        F.when(F.col("id") != NO_KEY, F.col("id")).cast(kind).alias(key),
+        "first_byte",
+        (F.col("end") - F.col("first_byte")).alias("n_bytes"),
+        F.col("earlier").cast(kind).alias("source"),
+    )
+
+
+def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """One row per document: ``key``, ``n_bytes``, ``n_removed``, ``n_spans`` and the bytes that are ``kept``."""
+    rows = _with_content(docs, key, text)
+    spans = keep(
+        _earlier_strings(rows).groupBy("id", "content")
+        .agg(F.collect_set(F.struct("first", "last")).alias("spans")),  # spans of one document
         "repeated-spans",
     )
     touched = RepeatFilter(spans, "content", spans.count(), times=1).mark(rows, "content", "touched")
@@ -398,3 +452,8 @@ def unrepeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of all ``documents`` when each passage stays in its first document only."""
     left = remove_repeated_passages(load_table(spark, folder, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def passage_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Per passage that :func:`unrepeated_passages` removes from ``documents``, the earlier document that holds it."""
+    return find_passage_sources(load_table(spark, folder, "documents"))

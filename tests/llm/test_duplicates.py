@@ -101,6 +101,37 @@ def test_repeated_passages(spark):
     assert got == cut_passages(docs.collect(), repeated_passages.LENGTH)
 
 
+def sources_of_passages(rows, length):
+    texts = {(r.doc_id if r.doc_id is not None else 2**63, (r.text or "").encode()) for r in rows}
+    first = {}
+    for i, t in texts:
+        for at in range(len(t) - length + 1):
+            s = t[at : at + length]
+            first[s] = min(first.get(s, i), i)
+    out = Counter()
+    for i, t in texts:
+        held = defaultdict(lambda size=len(t): np.zeros(size + 1, int))
+        for at in range(len(t) - length + 1):
+            if first[t[at : at + length]] < i:
+                held[first[t[at : at + length]]][at : at + length] = 1
+        for source, covered in held.items():
+            edges = np.flatnonzero(np.diff(covered, prepend=0))
+            out.update((i if i < 2**63 else None, a, b - a, source) for a, b in edges.reshape(-1, 2).tolist())
+    return out
+
+
+def test_sources_of_repeated_passages(spark):
+    docs = odd_documents(spark)
+    want = sources_of_passages(docs.collect(), repeated_passages.LENGTH)
+    assert want and Counter(tuple(r) for r in repeated_passages.find_passage_sources(docs).collect()) == want
+
+
+def test_windows_with_equal_hashes_are_told_apart_by_their_anchors():
+    hashes, anchors = np.array([5, 5, 1, 5], np.uint64), np.array([2, 9, 2, 2], np.uint64)
+    order_, new = repeated_passages._distinct(hashes, anchors)
+    assert [sorted(part.tolist()) for part in np.split(order_, new[1:])] == [[2], [0, 3], [1]]
+
+
 def test_shards_meet_by_binary_search(monkeypatch):
     rng = np.random.default_rng(3)
     base = rng.integers(97, 100, 400).astype(np.uint8)
@@ -128,3 +159,4 @@ def test_empty_tables(spark):
     assert exact_dedup.group_exact_copies(docs).count() == exact_dedup.drop_exact_copies(docs).count() == 0
     assert near_dedup.group_near_copies(docs).count() == near_dedup.drop_near_copies(docs).count() == 0
     assert repeated_passages.remove_repeated_passages(docs).count() == 0
+    assert repeated_passages.find_passage_sources(docs).count() == 0
