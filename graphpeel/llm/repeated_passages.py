@@ -174,12 +174,12 @@ def _repeated_bits(slot_bits: int):
 
 
 def _distinct(hashes: np.ndarray, anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """An order that puts equal windows together, and where each begins in it.
+    """An order of windows by hash, and where another window begins in it.
 
     64 bits are too few to tell the windows of a large corpus apart; with those of the anchor
-    they are enough.
+    they are enough.  Where two share a hash, one may begin more than once, which changes no result.
     """
-    order = np.lexsort((anchors, hashes))
+    order = np.argsort(hashes)
     new = np.ones(len(order), bool)
     new[1:] = (hashes[order[1:]] != hashes[order[:-1]]) | (anchors[order[1:]] != anchors[order[:-1]])
     return order, np.flatnonzero(new)

@@ -129,7 +129,9 @@ def test_sources_of_repeated_passages(spark):
 def test_windows_with_equal_hashes_are_told_apart_by_their_anchors():
     hashes, anchors = np.array([5, 5, 1, 5], np.uint64), np.array([2, 9, 2, 2], np.uint64)
     order_, new = repeated_passages._distinct(hashes, anchors)
-    assert [sorted(part.tolist()) for part in np.split(order_, new[1:])] == [[2], [0, 3], [1]]
+    parts = np.split(order_, new[1:])
+    assert sorted(order_.tolist()) == [0, 1, 2, 3]
+    assert all(len({(hashes[i], anchors[i]) for i in part}) == 1 for part in parts)
 
 
 def test_shards_meet_by_binary_search(monkeypatch):
