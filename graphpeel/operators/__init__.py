@@ -9,7 +9,8 @@ from graphpeel.operators.components import (
     nearest_group,
     top_component,
 )
-from graphpeel.operators.core import PeelResult, core_degrees, core_numbers, k_core, peel_once
+from graphpeel.operators.core import PeelResult, core_degrees, k_core, peel_once
+from graphpeel.operators.coreness import core_numbers
 from graphpeel.operators.departure import core_dependents
 from graphpeel.operators.graph import (
     MultigraphError,
