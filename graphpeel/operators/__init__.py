@@ -28,11 +28,13 @@ from graphpeel.operators.graph import (
     vertex_count,
     vertex_names,
 )
+from graphpeel.operators.hierarchy import CoreHierarchy, core_hierarchy
 from graphpeel.operators.retention import retention_picks
 from graphpeel.operators.suggestions import suggest_links
 from graphpeel.operators.truss import k_truss
 
 __all__ = [
+    "CoreHierarchy",
     "MultigraphError",
     "PeelResult",
     "build_graph_vertices",
@@ -43,6 +45,7 @@ __all__ = [
     "connected_components",
     "core_degrees",
     "core_dependents",
+    "core_hierarchy",
     "core_numbers",
     "degrees",
     "feed_pairs",
