@@ -30,7 +30,7 @@ HUB_EDGES = 100_000
 TASK_ROWS = 2_000_000
 
 
-def _dealt(rows: DataFrame, n: int, *keys: str) -> DataFrame:
+def deal_rows(rows: DataFrame, n: int, *keys: str) -> DataFrame:
     """Deal about ``n`` rows by ``keys`` to tasks that can hold a group for each of theirs.
 
     Grouping them where they are read would keep nearly every row in memory, since few
@@ -52,7 +52,7 @@ def _smallest_neighbours(edges: DataFrame, n: int, by: Sequence[str], obs: Obser
     )
     low = F.col("b") < F.col("a")
     return (
-        _dealt(arcs, 2 * n, *by, "a").groupBy(*by, "a")
+        deal_rows(arcs, 2 * n, *by, "a").groupBy(*by, "a")
         .agg(
             F.min("b").alias("mb"),
             F.count(F.when(low, 1)).alias("n_lo"),
@@ -84,7 +84,7 @@ def _large_star(edges: DataFrame, n: int, best: DataFrame, by: Sequence[str]) ->
     """Join every larger neighbour of a vertex to the vertex's smallest neighbour."""
     arcs = edges.select(*by, F.col("lo").alias("a"), F.col("hi").alias("b"))
     joined = join_groups(arcs, best, [*by, "a"]).select(*by, F.col("b").alias("hi"), F.col("m").alias("lo"))
-    return _dealt(joined, n, *by, "hi", "lo").distinct()
+    return deal_rows(joined, n, *by, "hi", "lo").distinct()
 
 
 def _unsettled(edges: DataFrame, by: Sequence[str]) -> int:
@@ -107,7 +107,7 @@ def _small_star(edges: DataFrame, n: int, best: DataFrame, by: Sequence[str]) ->
         *by, F.col("lo").alias("hi"), F.col("m").alias("lo")
     )
     centre = joined.select(*by, "hi", F.col("m").alias("lo"))
-    return _dealt(moved.unionByName(centre), 2 * n, *by, "hi", "lo").distinct()
+    return deal_rows(moved.unionByName(centre), 2 * n, *by, "hi", "lo").distinct()
 
 
 def connected_components(
@@ -129,7 +129,7 @@ def connected_components(
         start = edges.where(F.col("src") != F.col("dst")).select(
             *by, F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo")
         )
-        start = _dealt(start, start.count(), *by, "hi", "lo").distinct()
+        start = deal_rows(start, start.count(), *by, "hi", "lo").distinct()
         store.write(start, "stars-00000")
         state = {"edges": "stars-00000", "step": 0, "done": False}
         store.save_state(state)
@@ -144,7 +144,7 @@ def connected_components(
         prev = name = state["edges"]
         if unsettled:
             large = store.write(_large_star(cur, n, best, by), f"stars-{step:05d}")
-            lowest = _dealt(large, n, *by, "hi").groupBy(*by, "hi").agg(F.min("lo").alias("m"), F.count(F.lit(1)).alias("n"))
+            lowest = deal_rows(large, n, *by, "hi").groupBy(*by, "hi").agg(F.min("lo").alias("m"), F.count(F.lit(1)).alias("n"))
             lowest = store.write(lowest, f"lowest-{step:05d}")
             name = f"stars-{step + 1:05d}"
             store.write(_small_star(large, n, lowest, by), name)

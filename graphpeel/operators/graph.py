@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphpeel.functions import DEFAULT_LABEL, check_k, edge_ends, high_end, low_end
+from graphpeel.operators.components import deal_rows
 
 
 class MultigraphError(ValueError):
@@ -146,13 +147,13 @@ def build_graph_vertices(
 
 
 def graph_vertex_ids(nodes: DataFrame, edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Distinct vertex ids of the graph: vertex rows and both edge ends."""
-    return (
-        nodes.where(F.col("id").isNotNull())
-        .select(*by, "id")
-        .unionByName(edges.select(*by, edge_ends().alias("id")))
-        .distinct()
-    )
+    """Distinct vertex ids of the graph: vertex rows and both edge ends.
+
+    Ids are dealt to tasks before repeats are removed, so a task that reads many edges
+    doesn't keep all of their ends.
+    """
+    ids = nodes.where(F.col("id").isNotNull()).select(*by, "id").unionByName(edges.select(*by, edge_ends().alias("id")))
+    return deal_rows(ids, nodes.count() + 2 * edges.count(), *by, "id").distinct()
 
 
 def label_vertices(

@@ -1,4 +1,4 @@
-from graphpeel.operators import components, connected_components
+from graphpeel.operators import components, connected_components, graph_vertex_ids
 
 
 def test_rows_per_task_stay_bounded_and_hubs_are_joined_in_place(spark, monkeypatch):
@@ -21,3 +21,12 @@ def test_rows_per_task_stay_bounded_and_hubs_are_joined_in_place(spark, monkeypa
     assert got == {v: 1 if v < 100 else 200 if v < 300 else 500 for v in got}
     assert len(got) == 131
     assert parts == [(len(star) + len(path)) // 10]
+
+
+def test_ids_are_dealt_to_tasks_before_repeats_are_removed(spark, monkeypatch):
+    monkeypatch.setattr(components, "TASK_ROWS", 10)
+    nodes = spark.createDataFrame([(v,) for v in [None, 7, 7, 500]], "id bigint")
+    edges = spark.createDataFrame([(1, v) for v in range(2, 100)], "src bigint, dst bigint")
+    ids = graph_vertex_ids(nodes, edges)
+    assert ids.rdd.getNumPartitions() == (4 + 2 * 98) // 10
+    assert sorted(r.id for r in ids.collect()) == [*range(1, 100), 500]
