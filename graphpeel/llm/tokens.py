@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 from graphpeel.llm.words import Words, in_groups, new_seed
 
 #: Words a worker remembers; it starts anew beyond that.
-MAX_WORDS = 1_500_000
+MAX_WORDS = 300_000
 #: Punctuation that is always cut from the letters before it.
 TAIL = string.punctuation.replace("'", "").encode()
 LETTERS = re.compile("[a-zß-öø-ÿ]+")
@@ -57,11 +57,14 @@ class Ragged:
 class Places:
     """Map from 64-bit hashes to 0, 1, 2, … in the order they were added (open addressing)."""
 
-    def __init__(self, most: int):
-        self.mask = np.uint64(2 ** int(np.ceil(np.log2(most * 2))) - 1)
-        self.keys = np.zeros(int(self.mask) + 1, np.uint64)
-        self.values = np.full(int(self.mask) + 1, -1, np.int32)
+    def __init__(self):
         self.count = 0
+        self._clear(1 << 16)
+
+    def _clear(self, slots: int) -> None:
+        self.mask = np.uint64(slots - 1)
+        self.keys = np.zeros(slots, np.uint64)
+        self.values = np.full(slots, -1, np.int32)
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """Place of each hash, -1 where it is unknown."""
@@ -75,9 +78,17 @@ class Places:
         return found
 
     def add(self, hashes: np.ndarray) -> None:
-        """Add hashes that are distinct and unknown."""
+        """Add hashes that are distinct and unknown; at most half of the slots are ever taken."""
         places = np.arange(self.count, self.count + len(hashes), dtype=np.int32)
         self.count += len(hashes)
+        if 2 * self.count > len(self.keys):
+            taken = self.values >= 0
+            known, at = self.keys[taken], self.values[taken]
+            self._clear(1 << (2 * self.count - 1).bit_length())
+            self._put(known, at)
+        self._put(hashes, places)
+
+    def _put(self, hashes: np.ndarray, places: np.ndarray) -> None:
         slots = hashes & self.mask
         while len(hashes):
             free = np.flatnonzero(self.values[slots] < 0)
@@ -109,7 +120,7 @@ class WordEncoder:
     def _forget(self) -> None:
         # Parts are letters, or what else a word holds: encoding a word's parts
         # is encoding the word.
-        self.places, self.words, self.parts = Places(MAX_WORDS), Ragged(), Ragged()
+        self.places, self.words, self.parts = Places(), Ragged(), Ragged()
         self.part_places: dict[bytes, int] = {b"": 0}
         self.parts.append(np.empty(0, np.uint32), np.zeros(1, np.int64))
 

@@ -1,9 +1,10 @@
 """Words that polynomials of their letters cannot tell apart."""
 
+import numpy as np
 from tokenizers import Tokenizer
 
 from graphpeel.llm import near_dedup, packing
-from graphpeel.llm.tokens import WordEncoder, encode_texts
+from graphpeel.llm.tokens import Places, WordEncoder, encode_texts
 from graphpeel.llm.words import hash_words, new_seed
 
 
@@ -33,3 +34,14 @@ def test_such_words_do_not_link_documents(spark):
     docs = spark.createDataFrame([(1, " ".join([a] * 9)), (2, " ".join([b] * 9)), (3, " ".join([a] * 9))], "doc_id long, text string")
     found = {r.doc_id: r.component_id for r in near_dedup.group_near_copies(docs).collect()}
     assert found == {1: 1, 2: 2, 3: 1}
+
+
+def test_the_table_of_known_words_grows_with_them():
+    places = Places()
+    small = len(places.keys)
+    hashes = np.random.default_rng(1).integers(0, 2**64, 70_000, np.uint64)
+    for at in range(0, len(hashes), 7_000):
+        places.add(hashes[at : at + 7_000])
+    assert places.find(hashes).tolist() == list(range(len(hashes)))
+    assert (places.find(~hashes) == -1).all()
+    assert small < 100_000 < len(places.keys) < 300_000
