@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from graphpeel.operators import retention_picks
+from graphpeel.operators import retention, retention_picks
 
 
 def held_core(edges, k, held):
@@ -39,6 +39,18 @@ def test_picks_equal_peeling_with_each_vertex_held(spark, seed, size, links, k,
     assert retention_picks(table, k, n) == picks(edges, k, n)
 
 
+def test_large_pieces_give_the_same_picks(spark):
+    rng = random.Random(5)
+    edges = sorted({tuple(sorted((rng.randrange(40), rng.randrange(40)))) for _ in range(62)})
+    assert retention_picks(spark.createDataFrame(edges, "src bigint, dst bigint"), 3, 3, piece_edges=12) == picks(edges, 3, 3)
+
+
+def test_small_pieces_are_not_followed_step_by_step(spark, monkeypatch):
+    monkeypatch.setattr(retention, "_in_reach", None)
+    edges = [(i, i + d) for i in range(8) for d in (1, 2)]
+    assert retention_picks(spark.createDataFrame(edges, "src bigint, dst bigint"), 3, 2) == picks(edges, 3, 2)
+
+
 def test_nothing_to_hold_where_all_are_in_the_core(spark):
     assert retention_picks(spark.createDataFrame([(1, 2), (2, 3)], "src bigint, dst bigint"), 1) == []
     assert retention_picks(spark.createDataFrame([], "src bigint, dst bigint"), 2) == []
