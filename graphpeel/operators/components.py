@@ -68,22 +68,26 @@ def _smallest_neighbours(edges: DataFrame, n: int, by: Sequence[str], obs: Obser
     )
 
 
-def join_groups(edges: DataFrame, best: DataFrame, keys: Sequence[str]) -> DataFrame:
+def join_groups(edges: DataFrame, best: DataFrame, keys: Sequence[str], rows: int = 0) -> DataFrame:
     """Join ``best``, ``(…keys, m, n)`` with one row per key, to the ``n`` rows of each key.
 
     Rows of a key with many, such as the edges of a hub, stay in the tasks that read
     them; only others are shuffled, so no task holds all edges of a large component's root.
+    With the number of ``rows`` given, more than one task should sort are dealt to as many
+    tasks as they need.
     """
     keys = list(keys)
     hubs = F.broadcast(best.where(F.col("n") > HUB_EDGES).drop("n"))
-    others = edges.join(hubs.select(*keys), keys, "left_anti").join(best.where(F.col("n") <= HUB_EDGES).drop("n"), keys)
-    return edges.join(hubs, keys).unionByName(others)
+    others = edges.join(hubs.select(*keys), keys, "left_anti")
+    if rows > TASK_ROWS:
+        others = deal_rows(others, rows, *keys)
+    return edges.join(hubs, keys).unionByName(others.join(best.where(F.col("n") <= HUB_EDGES).drop("n"), keys))
 
 
 def _large_star(edges: DataFrame, n: int, best: DataFrame, by: Sequence[str]) -> DataFrame:
     """Join every larger neighbour of a vertex to the vertex's smallest neighbour."""
     arcs = edges.select(*by, F.col("lo").alias("a"), F.col("hi").alias("b"))
-    joined = join_groups(arcs, best, [*by, "a"]).select(*by, F.col("b").alias("hi"), F.col("m").alias("lo"))
+    joined = join_groups(arcs, best, [*by, "a"], n).select(*by, F.col("b").alias("hi"), F.col("m").alias("lo"))
     return deal_rows(joined, n, *by, "hi", "lo").distinct()
 
 
@@ -102,7 +106,7 @@ def _unsettled(edges: DataFrame, by: Sequence[str]) -> int:
 def _small_star(edges: DataFrame, n: int, best: DataFrame, by: Sequence[str]) -> DataFrame:
     """Join a vertex and all its smaller neighbours to the smallest of them
     (``best``, written like that of :func:`_large_star`)."""
-    joined = join_groups(edges, best, [*by, "hi"])
+    joined = join_groups(edges, best, [*by, "hi"], n)
     moved = joined.where(F.col("lo") != F.col("m")).select(
         *by, F.col("lo").alias("hi"), F.col("m").alias("lo")
     )
@@ -157,10 +161,11 @@ def connected_components(
         if name != prev:
             store.release(prev)
 
-    stars = store.read(state["edges"])
+    roots = store.read(state["edges"]).select(*by, F.col("hi").alias("id"), F.col("lo").alias("root"))
+    if (n := roots.count()) > TASK_ROWS:
+        roots = deal_rows(roots, n, *by, "id")
     labels = (
-        vertices.select(*by, "id")
-        .join(stars.select(*by, F.col("hi").alias("id"), F.col("lo").alias("root")), [*by, "id"], "left")
+        vertices.select(*by, "id").join(roots, [*by, "id"], "left")
         .select(*by, "id", F.coalesce(F.col("root"), F.col("id")).alias("component"))
     )
     # Written once: callers size, rank and filter the same labels.

@@ -30,3 +30,12 @@ def test_ids_are_dealt_to_tasks_before_repeats_are_removed(spark, monkeypatch):
     ids = graph_vertex_ids(nodes, edges)
     assert ids.rdd.getNumPartitions() == (4 + 2 * 98) // 10
     assert sorted(r.id for r in ids.collect()) == [*range(1, 100), 500]
+
+
+def test_joined_edges_are_dealt_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(components, "TASK_ROWS", 10)
+    edges = spark.createDataFrame([(v % 50, v) for v in range(300)], "a bigint, b bigint")
+    best = spark.createDataFrame([(v, v, 6) for v in range(50)], "a bigint, m bigint, n bigint")
+    joined = components.join_groups(edges, best, ["a"], 300)
+    assert joined.rdd.getNumPartitions() >= 300 // 10
+    assert sorted((r.a, r.b, r.m) for r in joined.collect()) == sorted((v % 50, v, v % 50) for v in range(300))
