@@ -10,6 +10,7 @@ import datetime
 import logging
 import re
 import uuid
+from collections.abc import Callable
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -98,13 +99,6 @@ def vertex_lines(vertices: DataFrame) -> tuple[DataFrame, DataFrame]:
     return lines, rejected
 
 
-def edge_lines(edges: DataFrame) -> DataFrame:
-    """``src,dst`` lines with ``src <= dst``."""
-    return edges.select(
-        F.concat_ws(",", F.least("src", "dst").cast("string"), F.greatest("src", "dst").cast("string")).alias("line")
-    )
-
-
 def write_single_text(lines: DataFrame, path: str, header: str | None = None) -> str:
     """Write one column of lines as exactly one text file at ``path``, after ``header`` if given.
 
@@ -112,15 +106,19 @@ def write_single_text(lines: DataFrame, path: str, header: str | None = None) ->
     A file of the same name is replaced; if the new file cannot be moved into
     place the call raises and the old file is gone, as with any replace.
     """
-    spark = lines.sparkSession
-    tmp = f"{path}.{uuid.uuid4().hex}.tmp"
     rows = lines.select(F.col(lines.columns[0]).alias("value"))
     if header is None:
         rows = rows.repartition(1)
     else:
-        first = spark.createDataFrame([(header, 0)], "value string, part int")
+        first = lines.sparkSession.createDataFrame([(header, 0)], "value string, part int")
         rows = first.unionByName(rows.withColumn("part", F.lit(1))).repartition(1).sortWithinPartitions("part").drop("part")
-    rows.write.text(tmp)
+    return _as_one_file(lines.sparkSession, path, rows.write.text)
+
+
+def _as_one_file(spark: SparkSession, path: str, write: Callable[[str], None]) -> str:
+    """Move the one part file that ``write`` leaves in a folder to ``path``."""
+    tmp = f"{path}.{uuid.uuid4().hex}.tmp"
+    write(tmp)
     parts = [n for n in fs.list_names(spark, tmp) if n.startswith("part-")]
     if len(parts) != 1:
         fs.delete(spark, tmp)
@@ -145,7 +143,10 @@ def write_vertices(
     if single_file:
         write_single_text(lines, path, "Id,name" if header else None)
     else:
-        lines.select(F.col("line").alias("value")).write.mode("overwrite").text(path)
+        rows = lines.select(F.col("line").alias("value"))
+        if header:  # in the first file
+            rows = lines.sparkSession.createDataFrame([("Id,name",)], "value string").coalesce(1).unionByName(rows)
+        rows.write.mode("overwrite").text(path)
     folder, _, name = path.rpartition("/")
     # Readers of the folder pass over names that begin with an underscore.
     left_out = f"{folder}/_{name}-left-out-{uuid.uuid4().hex[:12]}"
@@ -157,12 +158,16 @@ def write_vertices(
 
 
 def write_edges(edges: DataFrame, path: str, single_file: bool = True, header: bool = False) -> None:
-    """Write ``src,dst`` lines; ``header`` adds the first line ``IdSrc,IdDst``."""
-    lines = edge_lines(edges)
+    """Write ``src,dst`` lines with ``src <= dst``; ``header`` adds the first line ``IdSrc,IdDst``
+    to each file.
+
+    For a single file the ids are gathered as numbers, which take much less room than lines.
+    """
+    ends = edges.select(F.least("src", "dst").alias("IdSrc"), F.greatest("src", "dst").alias("IdDst"))
     if single_file:
-        write_single_text(lines, path, "IdSrc,IdDst" if header else None)
+        _as_one_file(edges.sparkSession, path, ends.repartition(1).write.option("header", header).csv)
     else:
-        lines.select(F.col("line").alias("value")).write.mode("overwrite").text(path)
+        ends.write.mode("overwrite").option("header", header).csv(path)
 
 
 def local_stamp() -> str:

@@ -6,7 +6,7 @@ import pytest
 
 from graphpeel.operators import MultigraphError
 from graphpeel.plans.files import largest_k_core_files, live_core_files
-from graphpeel.sources.text import LineError, read_edge_file, read_vertex_file
+from graphpeel.sources.text import LineError, read_edge_file, read_vertex_file, write_edges, write_vertices
 
 from tests.test_samples import EDGES, VERTICES
 
@@ -106,3 +106,11 @@ def test_current_network_from_dated_dumps(spark, scratch):
     write(os.path.join(scratch, "gone/dump 2026-01-02 100%", "part 2.csv"), "src,dst,time", [(2, 3, "soon")])
     with pytest.raises(LineError):
         live_core_files(spark, *paths, 2, os.path.join(scratch, "out"))
+
+
+def test_folders_with_headers_read_back_whole(spark, scratch):
+    edges = spark.createDataFrame([(2, 1), (3, 2), (3, 1)], "src bigint, dst bigint").repartition(3)
+    write_edges(edges, f"{scratch}/edges", single_file=False, header=True)
+    write_vertices(spark.createDataFrame([(1, "A"), (2, "B")], "id bigint, name string").repartition(2), f"{scratch}/nodes", single_file=False, header=True)
+    assert sorted((r.src, r.dst) for r in read_edge_file(spark, f"{scratch}/edges").collect()) == [(1, 2), (1, 3), (2, 3)]
+    assert sorted((r.id, r.name) for r in read_vertex_file(spark, f"{scratch}/nodes").collect()) == [(1, "A"), (2, "B")]
