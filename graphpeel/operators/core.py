@@ -36,7 +36,7 @@ from pyspark.sql import types as T
 from graphpeel.functions import check_k, edge_ends
 from graphpeel.operators.arcs import arc_bucket, arc_table
 from graphpeel.operators.graph import k_column
-from graphpeel.operators.steps import StepStore, observed
+from graphpeel.operators.steps import BROADCAST_ROWS, StepStore, observed
 
 
 @dataclass
@@ -76,11 +76,6 @@ class PeelResult:
         return rows
 
 
-# Largest frontier, in rows, that a pass broadcasts to every task: the
-# vertices the previous pass removed, and the neighbour counts they give.
-BROADCAST_ROWS = 2_000_000
-
-
 def k_core(
     edges: DataFrame,
     k: int | str,
@@ -182,20 +177,22 @@ def k_core(
             if state["passes"][-1]["low"] <= broadcast_rows:
                 prev = F.broadcast(prev)
             out_arcs = arcs.where(F.col("bucket").isin(state["frontier"])).join(prev, [*by, "a"], "left_semi")
+            # Used once: every further use would read the arcs again.
             dec = out_arcs.groupBy(*by, F.col("b").alias("id")).agg(F.count(F.lit(1)).alias("d"))
-            wanted = dec.select(*keys)
             if state["reach"] <= broadcast_rows:
-                wanted = F.broadcast(wanted)
+                dec = F.broadcast(dec)
             latest = (
-                cur.join(wanted, keys, "left_semi")
+                cur.join(dec, keys)
                 .groupBy(*keys)
-                .agg(F.max_by(F.struct("_k", "degree", "deg0", "removed", "pass"), F.col("pass")).alias("s"))
+                .agg(
+                    F.max("d").alias("d"),
+                    F.max_by(F.struct("_k", "degree", "deg0", "removed", "pass"), F.col("pass")).alias("s"),
+                )
             )
             alive = ~F.col("removed")
             just_removed = F.col("removed") & (F.col("pass") == p - 1)
             joined = (
-                dec.join(latest, keys)
-                .select(*keys, "d", "s.*")
+                latest.select(*keys, "d", "s.*")
                 .withColumn("new_degree", F.col("degree") - F.col("d"))
                 .withColumn("now_removed", alive & (F.col("new_degree") < F.col("_k")))
             )

@@ -18,6 +18,15 @@ from pyspark.sql import functions as F
 from graphpeel.sources import fs
 
 
+# Largest tables, in rows, that a step sends to every task.
+BROADCAST_ROWS = 4_000_000
+
+
+def sent_whole(rows: DataFrame, n: int) -> DataFrame:
+    """``rows``, ``n`` at most, for a join: sent to every task if few, so that the other side stays in place."""
+    return F.broadcast(rows) if n <= BROADCAST_ROWS else rows
+
+
 class ResumeError(ValueError):
     """A state folder holds the steps of another job, input or parameter."""
 
