@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from graphpeel.operators.arcs import arc_bucket, arc_table
-from graphpeel.operators.steps import StepStore, observed
+from graphpeel.operators.steps import StepStore, observed, sent_whole
 
 # Vertices with more edges than this are joined by broadcast; 2 * edges / HUB_EDGES
 # rows at most.
@@ -226,24 +226,24 @@ def nearest_group(edges: DataFrame, groups: DataFrame) -> DataFrame:
     """The closest group of every vertex that a path leads to: ``(id, group, distance)``.
 
     ``groups`` holds the members, ``(id, group)``, which are at distance 0; of groups at
-    the same distance the smallest is taken.  Each step reads only the arcs of the
-    vertices that the step before reached, by bucket, so all steps together read every arc
-    about once.
+    the same distance the smallest is taken.  Arcs that lead into a group are left out, and each
+    step reads only those of the vertices that the step before reached, by bucket.
     """
     spark = edges.sparkSession
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     store = StepStore(spark, "nearest-group")
     arcs = arc_table(edges.where("src <> dst").select("src", "dst"), buckets).select("a", "b", "bucket")
+    arcs = arcs.join(groups.select(F.col("id").alias("b")), "b", "left_anti")
     arcs = store.write(arcs.repartitionByRange(buckets, "bucket", "a"), "arcs", partition_by=["bucket"])
     obs = Observation()
-    used = F.collect_set(arc_bucket("id", buckets)).alias("buckets")
+    used = [F.collect_set(arc_bucket("id", buckets)).alias("buckets"), F.count(F.lit(1)).alias("n")]
     first = groups.select("id", "group", F.lit(0).alias("distance"))
-    store.write(first.observe(obs, used), "step-0", read_back=False)
-    near, step = observed(obs, lambda: first.agg(used).first().asDict())["buckets"], 0
-    while near:
+    store.write(first.observe(obs, *used), "step-0", read_back=False)
+    last, step = observed(obs, lambda: first.agg(*used).first().asDict()), 0
+    while last["n"]:
         reached = (
-            arcs.where(F.col("bucket").isin(near))
-            .join(store.read(f"step-{step}").select(F.col("id").alias("a"), "group"), "a")
+            arcs.where(F.col("bucket").isin(last["buckets"]))
+            .join(sent_whole(store.read(f"step-{step}").select(F.col("id").alias("a"), "group"), last["n"]), "a")
             .groupBy(F.col("b").alias("id")).agg(F.min("group").alias("group"))
         )
         step += 1
@@ -251,6 +251,6 @@ def nearest_group(edges: DataFrame, groups: DataFrame) -> DataFrame:
         known = store.read(*[f"step-{i}" for i in range(max(0, step - 2), step)])
         new = reached.join(known, "id", "left_anti").select("id", "group", F.lit(step).alias("distance"))
         obs = Observation()
-        store.write(new.observe(obs, used), f"step-{step}", read_back=False)
-        near = observed(obs, lambda new=new: new.agg(used).first().asDict())["buckets"]
+        store.write(new.observe(obs, *used), f"step-{step}", read_back=False)
+        last = observed(obs, lambda new=new: new.agg(*used).first().asDict())
     return store.read(*[f"step-{i}" for i in range(step + 1)])

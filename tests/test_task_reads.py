@@ -1,6 +1,6 @@
 """Steps of the graph loops read their largest table once, and leave it where it is."""
 
-from graphpeel.operators import core, k_core
+from graphpeel.operators import components, core, k_core
 
 
 def test_a_peeling_pass_reads_the_arcs_once(spark, monkeypatch):
@@ -21,3 +21,20 @@ def test_a_peeling_pass_reads_the_arcs_once(spark, monkeypatch):
     assert [p.count("bucket#") > 0 for p in plans[1:]] == [True] * 3
     # One scan of the arcs, one of the vertices removed last and one of all vertices.
     assert [p.count("Relation [") for p in plans[1:]] == [3] * 3
+
+
+def test_arcs_into_a_group_are_left_out(spark, monkeypatch):
+    arcs = []
+    write = components.StepStore.write
+
+    def kept(self, df, name, **options):
+        if name == "arcs":
+            arcs.extend((r.a, r.b) for r in df.collect())
+        return write(self, df, name, **options)
+
+    monkeypatch.setattr(components.StepStore, "write", kept)
+    edges = spark.createDataFrame([(1, 2), (2, 3), (1, 3), (3, 4), (4, 5)], "src bigint, dst bigint")
+    groups = spark.createDataFrame([(1, 1), (2, 1), (3, 1)], "id bigint, group bigint")
+    found = {tuple(r) for r in components.nearest_group(edges, groups).select("id", "group", "distance").collect()}
+    assert found == {(1, 1, 0), (2, 1, 0), (3, 1, 0), (4, 1, 1), (5, 1, 2)}
+    assert sorted(arcs) == [(3, 4), (4, 5), (5, 4)]
