@@ -195,7 +195,9 @@ def component_vertices(labels: DataFrame, component, by: Sequence[str] = ()) ->
     """Ids of one component: ``component`` is an id, or a DataFrame of
     ``(…by, component)`` rows naming one component per graph."""
     if isinstance(component, DataFrame):
-        return labels.join(component.select(*by, "component"), [*by, "component"], "left_semi")
+        chosen = component.select(*by, "component")
+        # One row for one graph; a shuffle would gather the whole component in one task.
+        return labels.join(chosen if by else F.broadcast(chosen), [*by, "component"], "left_semi")
     return labels.where(F.col("component") == F.lit(component))
 
 

@@ -24,6 +24,7 @@ from graphpeel.operators import (
     canonical_edges as canonicalize,
     component_edges as edges_of,
     component_sizes as sizes_of,
+    component_vertices as members_of,
     connected_components as label_components,
     core_dependents,
     core_hierarchy,
@@ -238,7 +239,7 @@ def component_vertices(
     nodes, links = load_graph(spark, folder)
     labels = _components(nodes, links)
     chosen = _chosen_component(labels, component, containing)
-    members = labels.join(chosen, "component", "left_semi").select("id")
+    members = members_of(labels, chosen).select("id")
     return label_vertices(members, nodes)
 
 
@@ -249,7 +250,7 @@ def component_edges(
     nodes, links = load_graph(spark, folder)
     labels = _components(nodes, links)
     chosen = _chosen_component(labels, component, containing)
-    members = labels.join(chosen, "component", "left_semi").select("id")
+    members = members_of(labels, chosen).select("id")
     return canonicalize(edges_of(links, members))
 
 

@@ -1,6 +1,6 @@
 """Steps of the graph loops read their largest table once, and leave it where it is."""
 
-from graphpeel.operators import components, core, k_core
+from graphpeel.operators import component_vertices, components, core, k_core
 
 
 def test_a_peeling_pass_reads_the_arcs_once(spark, monkeypatch):
@@ -38,3 +38,10 @@ def test_arcs_into_a_group_are_left_out(spark, monkeypatch):
     found = {tuple(r) for r in components.nearest_group(edges, groups).select("id", "group", "distance").collect()}
     assert found == {(1, 1, 0), (2, 1, 0), (3, 1, 0), (4, 1, 1), (5, 1, 2)}
     assert sorted(arcs) == [(3, 4), (4, 5), (5, 4)]
+
+
+def test_members_of_one_component_are_not_gathered(spark):
+    labels = spark.range(100).selectExpr("id", "id % 2 AS component")
+    found = component_vertices(labels, spark.createDataFrame([(1,)], "component bigint"))
+    assert found.count() == 50
+    assert "Exchange hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
